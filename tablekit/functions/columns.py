@@ -44,7 +44,7 @@ def iso_utc_timestamp(text: Column | str) -> Column:
 def strict_iso_date(text: Column | str) -> Column:
     """``yyyy-MM-dd`` text (surrounding white space ignored) that exists in the calendar, else NULL."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def utc_text_timestamp(text: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

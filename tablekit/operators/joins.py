@@ -47,23 +47,28 @@ def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | list[str], lis
 def with_parent(df: DataFrame, id_col: str, parent_col: str, cols: dict[str, str]) -> DataFrame:
     """Each row with attributes of the row its ``parent_col`` points at; roots get NULL.
 
-    ``cols`` maps parent columns to output names. Only the direct parent is looked up.
+    ``cols`` maps parent columns to output names. Only the direct parent is looked
+    up. Ids are unique, so the parent side has one row per key and a parent with a
+    large share of the children is salted rather than joined by one task.
     """
-    parents = df.select(F.col(id_col).alias("_parent_key"),
+    parents = df.select(F.col(id_col).alias(parent_col),
                         *[F.col(c).alias(alias) for c, alias in cols.items()])
-    return df.join(parents, df[parent_col] == parents["_parent_key"], "left").drop("_parent_key")
+    return join_keyed(df, parents, parent_col, "left")
 
 
 def hot_keys(df: DataFrame, keys: str | list[str], min_share: float = 0.02,
              limit: int = 64) -> list[tuple]:
-    """Key values holding at least ``min_share`` of the rows (at most ``limit`` of them).
+    """Non-NULL key values holding at least ``min_share`` of the rows (at most ``limit``).
 
     One aggregation with map-side combining; only the bounded list of hot values
     reaches the driver. Values are returned as tuples, one item per key column.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     total = df.select(F.count(F.lit(1))).scalar()
-    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    non_null = df
+    for k in keys:
+        non_null = non_null.where(F.col(k).isNotNull())
+    counts = (non_null.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") >= F.lit(min_share) * total)
               .orderBy(F.col("_n").desc()).limit(limit))
     return [tuple(r[:len(keys)]) for r in counts.collect()]
