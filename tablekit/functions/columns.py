@@ -26,19 +26,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once_per_row(expr: Column) -> Column:
+    """``expr`` as a generated column, so that it is evaluated exactly once per row.
+
+    The optimizer pushes filters below projections by copying the projected
+    expressions into them; for an expensive expression (parsing JSON or a CSV line)
+    every filter on a derived field would parse again. A generator output cannot be
+    copied that way. Use it in ``select`` (one generator per select); every input
+    row yields exactly one output row, NULL included.
+    """
+    return F.explode(F.array(expr))
+
+
 def iso_utc_timestamp(text: Column | str) -> Column:
     """ISO-8601 text read as UTC, or NULL.
 
-    Accepts ``yyyy-MM-dd``, ``T`` or a space, ``HH:mm:ss``, an optional fraction and
-    then ``Z``, ``+00:00`` or nothing. Impossible dates and any other text give NULL.
-    The zone is attached explicitly, so the result does not depend on the session
-    time zone.
+    Accepts ``yyyy-MM-dd``, ``T`` or a space, ``HH:mm:ss``, an optional fraction
+    (kept to the microsecond) and then ``Z``, ``+00:00`` or nothing. Impossible
+    dates and any other text give NULL. The fields are taken by position once the
+    shape is checked and assembled in UTC, so the result does not depend on the
+    session time zone.
     """
     t = _col(text)
-    core = F.regexp_replace(F.regexp_replace(t, r"(Z|\+00:00)$", ""), " ", "T")
-    parsed = F.try_to_timestamp(F.concat(core, F.lit("+00:00")),
-                                F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
-    return F.when(t.rlike(_ISO_TS), parsed)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).try_cast("int")
+
+    seconds = F.regexp_extract(t, r"^.{17}([0-9]{2}(\.[0-9]{1,6})?)", 1).try_cast("decimal(8,6)")
+    stamp = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds,
+                                 F.lit("UTC"))
+    return F.when(t.rlike(_ISO_TS), stamp)
 
 
 def strict_iso_date(text: Column | str) -> Column:

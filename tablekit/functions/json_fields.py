@@ -19,10 +19,10 @@ _NUMBER = r"^(BIGINT|DOUBLE|DECIMAL)"
 
 def json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one complete JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    ends_cleanly = F.rtrim(text).endswith("}")
-    return F.when(is_object & ends_cleanly, v)
+    # Text that parses as JSON and is wrapped in braces is one object; the text
+    # test is much cheaper than asking the parsed value for its schema.
+    braced = F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}")
+    return F.when(braced, F.try_parse_json(text))
 
 
 def _path(name: str) -> str:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast by default: a few narrow columns per row.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Largest lookup broadcast by default: a few narrow columns per row, tens of MB.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_bounded(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -108,15 +108,31 @@ def salted_join(big: DataFrame, other: DataFrame, on: str | list[str], hot: Sequ
 
 
 def join_keyed(df: DataFrame, keyed: DataFrame, on: str | list[str], how: str = "inner",
-               hot: Sequence | None = None, min_share: float = 0.02) -> DataFrame:
+               count_col: str | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+               min_share: float = 0.02) -> DataFrame:
     """Join rows to a table holding one row per key (such as per-group aggregates).
 
-    Keys holding at least ``min_share`` of ``df`` (found with :func:`hot_keys` unless
-    given) are salted, so a group with a third of the rows is still joined by many
-    tasks; the keyed side only repeats its few hot rows.
+    The keyed side is computed once and written to the shared checkpoint folder,
+    which also cuts its lineage. When it provably has at most
+    ``max_broadcast_rows`` rows it is broadcast, so the large side is not shuffled
+    at all and hot keys cost nothing extra. Beyond that bound the join shuffles
+    and salts the keys holding at least ``min_share`` of the rows of ``df``; their
+    row counts come from ``count_col`` of the keyed side when it has one (no
+    extra pass over ``df``).
     """
+    from tablekit.session import shared_dir
+
     keys = [on] if isinstance(on, str) else list(on)
-    if hot is None:
+    shared_dir(keyed.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
+    if keyed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return df.join(F.broadcast(keyed), keys, how)
+    if count_col:
+        total = keyed.select(F.sum(count_col)).scalar()
+        top = (keyed.where(F.col(count_col) >= F.lit(min_share) * total)
+               .orderBy(F.col(count_col).desc()).limit(64).select(*keys))
+        hot = [tuple(r) for r in top.collect()]
+    else:
         hot = hot_keys(df, keys, min_share)
     if not hot:
         return df.join(keyed, keys, how)

@@ -40,12 +40,12 @@ def rank_within(df: DataFrame, by: Sequence[str], value: str, tiebreak: str,
         (F.sum("_ties").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
         F.dense_rank().over(w).alias(names[2]),
     ).select(*by, value, (F.coalesce(F.col("_before"), F.lit(0)) + 1).cast("int").alias(names[1]),
-             F.col(names[2]).cast("int").alias(names[2]))
+             F.col(names[2]).cast("int").alias(names[2]), "_ties")
     in_tie = Window.partitionBy(*by, value).orderBy(F.col(tiebreak).asc())
     positioned = rows.withColumn("_pos", F.row_number().over(in_tie))
-    return (join_keyed(positioned, ranked_values, [*by, value])
+    return (join_keyed(positioned, ranked_values, [*by, value], count_col="_ties")
             .withColumn(names[0], (F.col(names[1]) + F.col("_pos") - 1).cast("int"))
-            .drop("_pos"))
+            .drop("_pos", "_ties"))
 
 
 def running_total_within(df: DataFrame, by: Sequence[str], value: str, tiebreak: str,
@@ -60,15 +60,17 @@ def running_total_within(df: DataFrame, by: Sequence[str], value: str, tiebreak:
     rows = df
     for c in [*by, value]:
         rows = rows.where(F.col(c).isNotNull())
-    per_value = rows.groupBy(*by, value).agg(F.sum(F.col(value).cast("double")).alias("_sum"))
+    per_value = rows.groupBy(*by, value).agg(F.sum(F.col(value).cast("double")).alias("_sum"),
+                                             F.count(F.lit(1)).alias("_ties"))
     w = Window.partitionBy(*by).orderBy(_order(value, descending)) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    before = per_value.select(*by, value, F.coalesce(F.sum("_sum").over(w), F.lit(0.0)).alias("_before"))
+    before = per_value.select(*by, value, F.coalesce(F.sum("_sum").over(w), F.lit(0.0)).alias("_before"),
+                              "_ties")
     in_tie = Window.partitionBy(*by, value).orderBy(F.col(tiebreak).asc())
     positioned = rows.withColumn("_pos", F.row_number().over(in_tie))
-    return (join_keyed(positioned, before, [*by, value])
+    return (join_keyed(positioned, before, [*by, value], count_col="_ties")
             .withColumn(name, F.col("_before") + F.col(value).cast("double") * F.col("_pos"))
-            .drop("_pos", "_before"))
+            .drop("_pos", "_before", "_ties"))
 
 
 def nth_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int = 1,
@@ -112,8 +114,8 @@ def first_position(df: DataFrame, by: str, order: Sequence[str], cond: Column,
     whole group, and nothing is sorted.
     """
     key = F.struct(*[F.col(c) for c in order])
-    first = df.groupBy(by).agg(F.min(F.when(cond, key)).alias("_first"))
-    counted = (join_keyed(df.select(by, key.alias("_key")), first, by)
+    first = df.groupBy(by).agg(F.min(F.when(cond, key)).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    counted = (join_keyed(df.select(by, key.alias("_key")), first, by, count_col="_rows")
                .groupBy(by)
                .agg(F.max("_first").alias("_first"),
                     F.count_if(F.col("_key") < F.col("_first")).alias("_before")))

@@ -52,11 +52,11 @@ def with_group_aggregate(df: DataFrame, by: Sequence[str], value: Column, name:
     join back on the group key.
     """
     by = list(by)
-    stats = df.groupBy(*by).agg(agg(value).alias(name))
     keyed = df
     for c in by:
         keyed = keyed.where(F.col(c).isNotNull())
-    return join_keyed(keyed, stats, by)
+    stats = keyed.groupBy(*by).agg(agg(value).alias(name), F.count(F.lit(1)).alias("_rows"))
+    return join_keyed(keyed, stats, by, count_col="_rows").drop("_rows")
 
 
 def compare_to_aggregate(df: DataFrame, value: str, op: str = ">", by: Sequence[str] = (),

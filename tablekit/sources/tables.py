@@ -30,3 +30,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 def read_saved(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A table written by :func:`write_table`."""
     return spark.read.format(fmt).load(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions than that.
+
+    Meant for CPU-heavy per-row work (parsing JSON or text) over inputs stored in
+    a few large files. Inputs that already arrive in enough partitions, as any
+    large table does, are returned unchanged, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
