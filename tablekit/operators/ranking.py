@@ -38,7 +38,7 @@ def rank_within(df: DataFrame, by: Sequence[str], value: str, tiebreak: str,
     ranked_values = per_value.select(
         *by, value,
         (F.sum("_ties").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-        F.dense_rank().over(w).alias(names[2]),
+        F.dense_rank().over(w).alias(names[2]), "_ties",
     ).select(*by, value, (F.coalesce(F.col("_before"), F.lit(0)) + 1).cast("int").alias(names[1]),
              F.col(names[2]).cast("int").alias(names[2]), "_ties")
     in_tie = Window.partitionBy(*by, value).orderBy(F.col(tiebreak).asc())
