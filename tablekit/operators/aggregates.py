@@ -13,14 +13,17 @@ WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
 
 def key_share(df: DataFrame, keys: str | Sequence[str], count_name: str = "rows",
-              share_name: str = "share") -> DataFrame:
+              share_name: str = "share", total: Column | None = None) -> DataFrame:
     """Rows per key value (NULL is one group) and each value's share of all rows.
 
     The per-key counts come from a partial (map-side) aggregation, so hot keys are
-    combined before the shuffle; the total is a scalar subquery over the same input.
+    combined before the shuffle; the total is a scalar subquery over the same input
+    unless ``total`` supplies a cheaper one (say, a count of the stored table that
+    ``df`` was derived from row for row).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    total = df.select(F.count(F.lit(1))).scalar()
+    if total is None:
+        total = df.select(F.count(F.lit(1))).scalar()
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
             .withColumn(share_name, F.col(count_name) / total))
 

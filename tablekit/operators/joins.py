@@ -53,7 +53,7 @@ def with_parent(df: DataFrame, id_col: str, parent_col: str, cols: dict[str, str
     """
     parents = df.select(F.col(id_col).alias(parent_col),
                         *[F.col(c).alias(alias) for c, alias in cols.items()])
-    return join_keyed(df, parents, parent_col, "left")
+    return join_keyed(df, parents, parent_col, "left", materialize=False)
 
 
 def hot_keys(df: DataFrame, keys: str | list[str], min_share: float = 0.02,
@@ -109,11 +109,12 @@ def salted_join(big: DataFrame, other: DataFrame, on: str | list[str], hot: Sequ
 
 def join_keyed(df: DataFrame, keyed: DataFrame, on: str | list[str], how: str = "inner",
                count_col: str | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-               min_share: float = 0.02) -> DataFrame:
+               min_share: float = 0.02, materialize: bool = True) -> DataFrame:
     """Join rows to a table holding one row per key (such as per-group aggregates).
 
-    The keyed side is computed once and written to the shared checkpoint folder,
-    which also cuts its lineage. When it provably has at most
+    A derived keyed side is computed once and written to the shared checkpoint
+    folder, which also cuts its lineage (``materialize=False`` skips this for a
+    keyed side that is a plain table scan). When it provably has at most
     ``max_broadcast_rows`` rows it is broadcast, so the large side is not shuffled
     at all and hot keys cost nothing extra. Beyond that bound the join shuffles
     and salts the keys holding at least ``min_share`` of the rows of ``df``; their
@@ -123,8 +124,9 @@ def join_keyed(df: DataFrame, keyed: DataFrame, on: str | list[str], how: str =
     from tablekit.session import shared_dir
 
     keys = [on] if isinstance(on, str) else list(on)
-    shared_dir(keyed.sparkSession)
-    keyed = keyed.checkpoint(eager=True)
+    if materialize:
+        shared_dir(keyed.sparkSession)
+        keyed = keyed.checkpoint(eager=True)
     if keyed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return df.join(F.broadcast(keyed), keys, how)
     if count_col:

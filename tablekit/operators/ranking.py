@@ -116,8 +116,7 @@ def first_position(df: DataFrame, by: str, order: Sequence[str], cond: Column,
     key = F.struct(*[F.col(c) for c in order])
     first = df.groupBy(by).agg(F.min(F.when(cond, key)).alias("_first"), F.count(F.lit(1)).alias("_rows"))
     counted = (join_keyed(df.select(by, key.alias("_key")), first, by, count_col="_rows")
-               .groupBy(by)
-               .agg(F.max("_first").alias("_first"),
-                    F.count_if(F.col("_key") < F.col("_first")).alias("_before")))
+               .groupBy(by, "_first")
+               .agg(F.count_if(F.col("_key") < F.col("_first")).alias("_before")))
     return counted.select(
         by, F.when(F.col("_first").isNull(), F.lit(-1)).otherwise(F.col("_before")).cast("int").alias(name))

@@ -103,7 +103,8 @@ def checkout_events(spark: SparkSession, base: str) -> DataFrame:
 def hot_user_share(spark: SparkSession, base: str) -> DataFrame:
     """Messages per user (NULL one group) and each user's share of all messages."""
     users = _decoded(_feed(spark, base), ["user_id"], keep=(), with_time=False)
-    return key_share(users, "user_id", "messages")
+    total = read_table(spark, base, FEED).select(F.count(F.lit(1))).scalar()
+    return key_share(users, "user_id", "messages", total=total)
 
 
 def events_repartition_by_user(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
@@ -111,10 +112,14 @@ def events_repartition_by_user(spark: SparkSession, base: str, partitions: int |
 
     Users holding 2% of the messages or more are additionally spread over 16
     partitions by a hash of the message position, so no partition receives a
-    whole hot user; per-user work on those users merges partial results.
+    whole hot user; per-user work on those users merges partial results. Hot users
+    are picked from a 5% sample of the messages: the choice only decides which
+    users are spread, never which rows are kept.
     """
-    events = _decoded(_feed(spark, base), ["user_id", "event_type"])
-    hot = [h[0] for h in hot_keys(events, "user_id", min_share=0.02)]
+    feed = _feed(spark, base)
+    events = _decoded(feed, ["user_id", "event_type"])
+    sample = _decoded(feed.sample(fraction=0.05, seed=17), ["user_id"], with_time=False)
+    hot = [h[0] for h in hot_keys(sample, "user_id", min_share=0.02)]
     spread = F.when(F.col("user_id").isin(hot), F.pmod(F.xxhash64("kpartition", "koffset"), F.lit(16))) \
         .otherwise(F.lit(0)) if hot else F.lit(0)
     keyed = events.withColumn("_spread", spread)

@@ -147,8 +147,8 @@ def order_enrich_dimensions(spark: SparkSession, base: str) -> DataFrame:
     territories = read_table(spark, base, "territories").select("geo_id", "region", "zone")
     out = lookup_join(f, modes, "ship_mode_id", "left", SMALL_DIMENSION_ROWS)
     out = lookup_join(out, territories, "geo_id", "left", SMALL_DIMENSION_ROWS)
-    out = join_keyed(out, products, "product_id", "left")
-    out = join_keyed(out, shoppers, "customer_id", "left")
+    out = join_keyed(out, products, "product_id", "left", materialize=False)
+    out = join_keyed(out, shoppers, "customer_id", "left", materialize=False)
     return out.select("order_id", "customer_id", "product_id", "ship_mode_id", "geo_id", "product_name",
                       "category", "customer_name", "ship_mode", "region", "zone")
 
