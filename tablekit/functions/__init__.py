@@ -12,6 +12,7 @@ from tablekit.functions.columns import (
     round_half_up,
     safe_divide,
     strict_iso_date,
+    utc_date,
     utc_text_timestamp,
     weekday_name,
 )
@@ -21,6 +22,6 @@ from tablekit.functions.udf import safe_udf
 __all__ = [
     "ENGLISH_MONTHS", "ENGLISH_WEEKDAYS", "is_decimal_text", "is_integer_text",
     "iso_utc_timestamp", "lookup", "month_name", "once_per_row", "round_half_up", "safe_divide",
-    "strict_iso_date", "utc_text_timestamp", "weekday_name", "json_field", "json_object",
+    "strict_iso_date", "utc_date", "utc_text_timestamp", "weekday_name", "json_field", "json_object",
     "json_type_ok", "safe_udf",
 ]

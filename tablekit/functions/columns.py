@@ -58,6 +58,11 @@ def iso_utc_timestamp(text: Column | str) -> Column:
     return F.when(t.rlike(_ISO_TS), stamp)
 
 
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def strict_iso_date(text: Column | str) -> Column:
     """``yyyy-MM-dd`` text (surrounding white space ignored) that exists in the calendar, else NULL."""
     t = F.trim(_col(text))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions.columns import utc_date
 from tablekit.operators.aggregates import key_share
 from tablekit.operators.joins import hot_keys
 from tablekit.operators.ranking import best_per_group, first_position
@@ -151,5 +152,40 @@ def event_user_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     """Events per user per UTC day of event time."""
     events = _decoded(_feed(spark, base), ["user_id"], keep=()).where(
         F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
-    return events.groupBy("user_id", utc_day.alias("event_day")).agg(F.count(F.lit(1)).alias("events"))
+    return events.groupBy("user_id", utc_date("event_time").alias("event_day")) \
+        .agg(F.count(F.lit(1)).alias("events"))
+
+
+# Event types that mark the steps of the checkout funnel, in order.
+FUNNEL_STEPS = {"viewed": "view", "added_to_cart": "add_to_cart", "purchased": "purchase"}
+
+
+def checkout_funnel_by_device(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions per device and UTC day that viewed, added to cart and purchased, with conversions.
+
+    Event types match exactly. Each session is first reduced to one row with a
+    flag per step (an aggregation by device, day and session, combined map-side),
+    then the flags are summed per device and day. Sessions are counted on every
+    day they have events; messages without session, device or event time are left out.
+    """
+    events = _decoded(_feed(spark, base), ["event_type", "session_id", "device"], keep=()).where(
+        F.col("session_id").isNotNull() & F.col("device").isNotNull() & F.col("event_time").isNotNull())
+    flags = [F.max((F.col("event_type") == step).cast("int")).alias(name) for name, step in FUNNEL_STEPS.items()]
+    sessions = events.groupBy("device", utc_date("event_time").alias("event_day"), "session_id").agg(*flags)
+    per_day = sessions.groupBy("device", "event_day").agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.sum(name).alias(name) for name in FUNNEL_STEPS])
+    return per_day.select(
+        "*", F.try_divide(F.col("added_to_cart"), F.col("viewed")).alias("view_to_cart"),
+        F.try_divide(F.col("purchased"), F.col("added_to_cart")).alias("cart_to_purchase"))
+
+
+def late_event_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic and hour of arrival: messages, and those arriving more than 5 minutes after
+    their event time, which a stream with a 5-minute watermark may drop."""
+    events = _decoded(_feed(spark, base), [], keep=("topic", "broker_ts"))
+    lag_micros = F.unix_micros("broker_ts") - F.unix_micros("event_time")
+    late = F.coalesce(lag_micros > F.lit(5 * 60 * 1_000_000), F.lit(False))
+    hour = F.date_trunc("hour", "broker_ts")
+    return events.groupBy("topic", hour.alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages"),
+    ).withColumn("late_share", F.col("late_messages") / F.col("messages"))

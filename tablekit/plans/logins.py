@@ -116,3 +116,36 @@ LOGIN_DEDUP_BY_ID_SQL = "SELECT DISTINCT ON (login_id) login_id, user_name, logi
 def login_dedup_by_id(spark: SparkSession, base: str) -> DataFrame:
     """One row per login id (copies are identical, so which one is kept does not matter)."""
     return _logins(spark, base).dropDuplicates(["login_id"])
+
+
+LOGIN_WEEKLY_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT user_name, CAST(date_trunc('week', login_date) AS DATE) AS week FROM logins
+           WHERE user_name IS NOT NULL),
+f AS (SELECT user_name, min(week) AS cohort_week FROM w GROUP BY user_name),
+a AS (SELECT f.cohort_week, CAST((w.week - f.cohort_week) / 7 AS INTEGER) AS week_offset,
+             count(*) AS active_users
+      FROM w JOIN f ON w.user_name = f.user_name GROUP BY 1, 2)
+SELECT a.cohort_week, a.week_offset, a.active_users, c.active_users AS cohort_users,
+       a.active_users / c.active_users AS retention
+FROM a JOIN a c ON c.cohort_week = a.cohort_week AND c.week_offset = 0
+"""
+
+
+def login_weekly_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly login retention: of the users first seen in a week (Monday start), how many
+    log in again 0, 1, 2, ... weeks later.
+
+    Logins are first reduced to distinct (user, week) pairs, so a heavy account adds
+    at most one row per week; cohorts are then a join of those pairs to each
+    user's first week and two small aggregations.
+    """
+    logins = _logins(spark, base).where(F.col("user_name").isNotNull())
+    weeks = logins.select("user_name", F.date_trunc("week", "login_date").cast("date").alias("week")).distinct()
+    first = weeks.groupBy("user_name").agg(F.min("week").alias("cohort_week"))
+    active = (weeks.join(first, "user_name")
+              .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    cohorts = active.where(F.col("week_offset") == 0).select("cohort_week", F.col("active_users").alias("cohort_users"))
+    return active.join(cohorts, "cohort_week").select(
+        "cohort_week", "week_offset", "active_users", "cohort_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))

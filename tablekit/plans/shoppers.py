@@ -96,6 +96,20 @@ def apply_shopper_batch(spark: SparkSession, base: str) -> tuple[str, DataFrame]
     return path, change_counts(shoppers, latest, KEY)
 
 
+SHOPPER_CDC_CHANGE_COUNTS_SQL = _LATEST_SQL.format(filter="") + """
+SELECT count(*) FILTER (WHERE l.operation <> 'D' AND s.customer_id IS NULL) AS inserted,
+       count(*) FILTER (WHERE l.operation <> 'D' AND s.customer_id IS NOT NULL) AS updated,
+       count(*) FILTER (WHERE l.operation = 'D' AND s.customer_id IS NOT NULL) AS deleted
+FROM l LEFT JOIN shoppers s ON l.customer_id = s.customer_id
+"""
+
+
+def shopper_cdc_change_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Keys the change batch inserts, updates and deletes when applied to the shopper master (one row)."""
+    latest = _as_rows(latest_changes(_changes(spark, base)))
+    return change_counts(_shoppers(spark, base), latest, KEY)
+
+
 def shopper_cdc_apply(spark: SparkSession, base: str) -> DataFrame:
     """Next shopper snapshot after the batch: latest change per key wins; deletes remove the key."""
     path, _ = apply_shopper_batch(spark, base)

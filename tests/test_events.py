@@ -157,3 +157,34 @@ def test_partition_profile_totals(spark, feed):
     got = events.partition_row_profile(spark, data_dir(folder)).collect()
     assert sum(r.rows for r in got) == len(rows)
     assert abs(sum(r.sum_amount or 0 for r in got) - sum(r["amount"] or 0 for r in rows)) < 1e-6
+
+
+def test_checkout_funnel_by_device(spark, feed):
+    folder, rows = feed
+    sessions = defaultdict(set)
+    for r in rows:
+        if r["session_id"] is None or r["device"] is None or r["event_time"] is None:
+            continue
+        sessions[(r["device"], r["event_time"].date(), r["session_id"])].add(r["event_type"])
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for (device, day, _), kinds in sessions.items():
+        cell = want[(device, day)]
+        cell[0] += 1
+        for i, step in enumerate(["view", "add_to_cart", "purchase"]):
+            cell[i + 1] += step in kinds
+    got = {(r.device, r.event_day): [r.sessions, r.viewed, r.added_to_cart, r.purchased]
+           for r in events.checkout_funnel_by_device(spark, data_dir(folder)).collect()}
+    assert got == dict(want)
+
+
+def test_late_event_share(spark, feed):
+    folder, rows = feed
+    want = defaultdict(lambda: [0, 0])
+    for r in rows:
+        arrival = _naive(r["broker_ts"])
+        cell = want[(r["topic"], arrival.replace(minute=0, second=0, microsecond=0))]
+        cell[0] += 1
+        cell[1] += r["event_time"] is not None and arrival - r["event_time"] > timedelta(minutes=5)
+    got = {(r.topic, _naive(r.arrival_hour)): [r.messages, r.late_messages]
+           for r in events.late_event_share(spark, data_dir(folder)).collect()}
+    assert got == dict(want)
