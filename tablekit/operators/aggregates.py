@@ -42,6 +42,19 @@ def conditional_sums(df: DataFrame, by: Sequence[str], pivot_col: str, values: d
     return df.groupBy(*by).agg(*cells)
 
 
+def pivot_table(df: DataFrame, index: Sequence[str], column: str, measure: str, agg: str = "sum",
+                values: Sequence | None = None) -> DataFrame:
+    """One output column per value of ``column`` holding ``agg(measure)``; empty cells are NULL.
+
+    Pass ``values`` whenever they are known: otherwise Spark runs an extra job to
+    find the distinct values (and refuses more than its configured maximum).
+    An absent listed value gives an all-NULL column.
+    """
+    grouped = df.groupBy(*index)
+    pivoted = grouped.pivot(column, list(values)) if values is not None else grouped.pivot(column)
+    return pivoted.agg(getattr(F, agg)(measure))
+
+
 def token_counts(df: DataFrame, text_col: str, by: Sequence[str] = (),
                  token_name: str = "token", count_name: str = "occurrences") -> DataFrame:
     """Occurrences of lower-cased, white-space-separated tokens (empty tokens dropped)."""

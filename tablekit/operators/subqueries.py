@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.operators.joins import join_keyed
+from tablekit.operators.joins import broadcast_if_bounded, join_keyed
 
 _OPS = {
     ">": lambda a, b: a > b,
@@ -18,15 +18,27 @@ _OPS = {
 }
 
 
-def where_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
-    """Rows of ``df`` whose ``col`` appears in ``other.other_col`` (each row once; NULL never matches)."""
-    keys = other.select(F.col(other_col).alias("_k"))
+def _key_list(other: DataFrame, other_col: str, max_broadcast_rows: int | None) -> DataFrame:
+    """Distinct non-NULL keys of ``other``: each map task sends a hot key once, not once per row."""
+    keys = other.select(F.col(other_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    return broadcast_if_bounded(keys, max_broadcast_rows) if max_broadcast_rows else keys
+
+
+def where_in(df: DataFrame, col: str, other: DataFrame, other_col: str,
+             max_broadcast_rows: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``col`` appears in ``other.other_col`` (each row once; NULL never matches).
+
+    With ``max_broadcast_rows`` the distinct key list is broadcast when it provably
+    fits, so ``df`` is not shuffled at all.
+    """
+    keys = _key_list(other, other_col, max_broadcast_rows)
     return df.join(keys, df[col] == keys["_k"], "left_semi")
 
 
-def where_not_exists(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
+def where_not_exists(df: DataFrame, col: str, other: DataFrame, other_col: str,
+                     max_broadcast_rows: int | None = None) -> DataFrame:
     """Rows of ``df`` with no row in ``other`` having the same key (NULL keys are kept)."""
-    keys = other.select(F.col(other_col).alias("_k"))
+    keys = _key_list(other, other_col, max_broadcast_rows)
     return df.join(keys, df[col] == keys["_k"], "left_anti")
 
 
@@ -38,9 +50,11 @@ def where_not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> D
     list, so it never degrades into a nested-loop join on large inputs.
     """
     listed = other.select(F.col(other_col).alias("_k"))
-    nulls = listed.select(F.count_if(F.col("_k").isNull())).scalar()
-    size = listed.select(F.count(F.lit(1))).scalar()
-    kept = df.join(listed.where(F.col("_k").isNotNull()), df[col] == F.col("_k"), "left_anti")
+    facts = listed.agg(F.count_if(F.col("_k").isNull()).alias("nulls"), F.count(F.lit(1)).alias("size"))
+    nulls = facts.select("nulls").scalar()
+    size = facts.select("size").scalar()
+    keys = _key_list(other, other_col, None)
+    kept = df.join(keys, df[col] == keys["_k"], "left_anti")
     return kept.where((size == 0) | ((nulls == 0) & F.col(col).isNotNull()))
 
 

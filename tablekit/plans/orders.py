@@ -14,7 +14,7 @@ from tablekit.operators.aggregates import (
     nth_largest,
     write_observed,
 )
-from tablekit.operators.joins import hot_keys, join_keyed, lookup_join, salted_join
+from tablekit.operators.joins import DEFAULT_BROADCAST_ROWS, hot_keys, join_keyed, lookup_join, salted_join
 from tablekit.operators.ranking import best_per_group, nth_per_group, top_k
 from tablekit.operators.star import date_dimension, star_report
 from tablekit.operators.subqueries import where_in, where_not_exists
@@ -228,7 +228,8 @@ WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = f.product_id)
 def orders_missing_product(spark: SparkSession, base: str) -> DataFrame:
     """Order lines whose product is NULL or missing from the product dimension."""
     f = _facts(spark, base).select("order_id", "customer_id", "product_id", "order_date", "sales")
-    return where_not_exists(f, "product_id", read_table(spark, base, "products"), "product_id")
+    return where_not_exists(f, "product_id", read_table(spark, base, "products"), "product_id",
+                            max_broadcast_rows=DEFAULT_BROADCAST_ROWS)
 
 
 PRODUCTS_NEVER_ORDERED_SQL = """

@@ -32,6 +32,17 @@ def read_saved(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Run SQL over DataFrames named in ``tables`` (registered as session views by those names).
+
+    Names resolve case-insensitively, as Spark SQL does; the optimizer plans the
+    SQL and any DataFrame code around it as one query.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over all cores when its scan yields fewer partitions than that.
 
