@@ -26,6 +26,30 @@ CHECKOUT_TYPES = ["add_to_cart", "purchase"]
 WINDOW = "10 minutes"
 WATERMARK = "5 minutes"
 
+# Decoded feed in DuckDB's dialect: strict JSON types, ISO text read as UTC.
+_DECODED_CTE = r"""
+WITH o AS (SELECT *, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                          THEN decode(value) END AS j FROM app_event_feed),
+d AS (SELECT kpartition, koffset, topic, broker_ts, msg_key, value,
+        CASE WHEN json_type(j, '$.user_id') = 'VARCHAR' THEN json_extract_string(j, '$.user_id') END AS user_id,
+        CASE WHEN json_type(j, '$.event_type') = 'VARCHAR' THEN json_extract_string(j, '$.event_type') END
+          AS event_type,
+        CASE WHEN json_type(j, '$.session_id') = 'VARCHAR' THEN json_extract_string(j, '$.session_id') END
+          AS session_id,
+        CASE WHEN json_type(j, '$.page') = 'VARCHAR' THEN json_extract_string(j, '$.page') END AS page,
+        CASE WHEN json_type(j, '$.device') = 'VARCHAR' THEN json_extract_string(j, '$.device') END AS device,
+        CASE WHEN json_type(j, '$.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+             THEN CAST(json_extract(j, '$.amount') AS DOUBLE) END AS amount,
+        CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END AS ts_text
+      FROM o),
+e AS (SELECT *, CASE WHEN regexp_full_match(ts_text,
+          '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|\+00:00)?')
+        THEN try_strptime(replace(substr(ts_text, 1, 19), ' ', 'T'), '%Y-%m-%dT%H:%M:%S')
+             + to_microseconds(CAST(rpad(regexp_extract(ts_text, '^.{19}\.([0-9]{1,6})', 1), 6, '0') AS BIGINT))
+        END AS event_time
+      FROM d)
+"""
+
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
     return spread_for_cpu(read_table(spark, base, FEED))
@@ -40,6 +64,12 @@ def _decoded(feed: DataFrame, names: list[str], keep=("kpartition", "koffset"),
     return decode_events(feed, fields, keep=list(keep), time_field="timestamp" if with_time else None)
 
 
+EVENT_PAYLOAD_DECODE_SQL = _DECODED_CTE + """
+SELECT kpartition, koffset, topic, broker_ts, user_id, event_type, event_time, session_id, page, device, amount
+FROM e
+"""
+
+
 def event_payload_decode(spark: SparkSession, base: str) -> DataFrame:
     """Every message with its JSON payload decoded into typed columns beside topic and position."""
     out = decode_events(_feed(spark, base), EVENT_FIELDS, keep=["kpartition", "koffset", "topic", "broker_ts"])
@@ -47,6 +77,11 @@ def event_payload_decode(spark: SparkSession, base: str) -> DataFrame:
                       "session_id", "page", "device", "amount")
 
 
+EVENT_STREAM_DECODE_SQL = _DECODED_CTE + """
+SELECT kpartition, koffset, user_id, event_type, event_time AS timestamp FROM e
+"""
+
+
 def event_stream_decode(spark: SparkSession, base: str) -> DataFrame:
     """Subscribe to the feed as a stream, decode user, type and time, append to a table; read it back."""
     stream = decode_events(_feed_stream(spark, base), [("user_id", "string"), ("event_type", "string")],
@@ -57,6 +92,15 @@ def event_stream_decode(spark: SparkSession, base: str) -> DataFrame:
                                                      "timestamp")
 
 
+EVENT_WINDOW_COUNTS_STREAM_SQL = _DECODED_CTE + """
+SELECT time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, event_time) + INTERVAL 10 MINUTE AS window_end, event_type, count(*) AS count
+FROM e WHERE event_time IS NOT NULL GROUP BY 1, 2, 3
+HAVING time_bucket(INTERVAL 10 MINUTE, event_time) + INTERVAL 10 MINUTE
+       <= (SELECT max(event_time) - INTERVAL 5 MINUTE FROM e)
+"""
+
+
 def event_window_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     """Events per type in 10-minute windows, finalised by a 5-minute watermark and appended once.
 
@@ -70,6 +114,13 @@ def event_window_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_saved(spark, f"{work}/table").select("window_start", "window_end", "event_type", "count")
 
 
+EVENT_WINDOW_COUNTS_COMPLETE_SQL = _DECODED_CTE + """
+SELECT time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, event_time) + INTERVAL 10 MINUTE AS window_end, event_type, count(*) AS count
+FROM e WHERE event_time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def event_window_counts_complete(spark: SparkSession, base: str) -> DataFrame:
     """Events per type in every 10-minute window, open windows included.
 
@@ -80,12 +131,25 @@ def event_window_counts_complete(spark: SparkSession, base: str) -> DataFrame:
     return windowed_counts(events, "event_time", ["event_type"], WINDOW)
 
 
+EVENT_TYPE_COUNTS_SQL = _DECODED_CTE + """
+SELECT event_type, count(*) AS messages FROM e GROUP BY event_type
+"""
+
+
 def event_type_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per decoded event type, exactly as sent (NULL is its own row)."""
     types = _decoded(_feed(spark, base), ["event_type"], keep=(), with_time=False)
     return types.groupBy("event_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
+FIRST_PURCHASE_POSITION_SQL = _DECODED_CTE + """
+, p AS (SELECT user_id, event_type, row_number() OVER (PARTITION BY user_id ORDER BY event_time, kpartition, koffset)
+               - 1 AS pos FROM e WHERE user_id IS NOT NULL AND event_time IS NOT NULL)
+SELECT user_id, CAST(coalesce(min(pos) FILTER (WHERE event_type = 'purchase'), -1) AS INTEGER) AS first_purchase_pos
+FROM p GROUP BY user_id
+"""
+
+
 def first_purchase_position(spark: SparkSession, base: str) -> DataFrame:
     """Zero-based position of each user's first purchase in time order, or -1."""
     events = _decoded(_feed(spark, base), ["user_id", "event_type"]).where(
@@ -94,6 +158,12 @@ def first_purchase_position(spark: SparkSession, base: str) -> DataFrame:
                           F.col("event_type") == "purchase", "first_purchase_pos")
 
 
+CHECKOUT_EVENTS_SQL = _DECODED_CTE + """
+SELECT kpartition, koffset, user_id, event_type, event_time, amount FROM e
+WHERE event_type IN ('add_to_cart', 'purchase')
+"""
+
+
 def checkout_events(spark: SparkSession, base: str) -> DataFrame:
     """Messages of the checkout types (exact match), redeliveries included."""
     events = _decoded(_feed(spark, base), ["user_id", "event_type", "amount"])
@@ -101,6 +171,12 @@ def checkout_events(spark: SparkSession, base: str) -> DataFrame:
         "kpartition", "koffset", "user_id", "event_type", "event_time", "amount")
 
 
+HOT_USER_SHARE_SQL = _DECODED_CTE + """
+SELECT user_id, count(*) AS messages, count(*) / (SELECT count(*) FROM app_event_feed) AS share
+FROM e GROUP BY user_id
+"""
+
+
 def hot_user_share(spark: SparkSession, base: str) -> DataFrame:
     """Messages per user (NULL one group) and each user's share of all messages."""
     users = _decoded(_feed(spark, base), ["user_id"], keep=(), with_time=False)
@@ -108,6 +184,11 @@ def hot_user_share(spark: SparkSession, base: str) -> DataFrame:
     return key_share(users, "user_id", "messages", total=total)
 
 
+EVENTS_REPARTITION_BY_USER_SQL = _DECODED_CTE + """
+SELECT kpartition, koffset, user_id, event_type, event_time FROM e
+"""
+
+
 def events_repartition_by_user(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
     """Decoded events hash-partitioned by user; the rows are unchanged.
 
@@ -135,6 +216,13 @@ def partition_row_profile(spark: SparkSession, base: str) -> DataFrame:
     return partition_profile(events, "amount")
 
 
+EVENT_REDELIVERY_DEDUP_SQL = _DECODED_CTE + """
+SELECT kpartition, koffset, broker_ts, decode(value) AS value_text FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_key, value ORDER BY broker_ts, kpartition, koffset) AS rn
+  FROM app_event_feed) WHERE rn = 1
+"""
+
+
 def event_redelivery_dedup(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct (key, value) message: its earliest arrival, value as text.
 
@@ -148,6 +236,12 @@ def event_redelivery_dedup(spark: SparkSession, base: str) -> DataFrame:
     return first.select("kpartition", "koffset", "broker_ts", F.col("value").cast("string").alias("value_text"))
 
 
+EVENT_USER_DAILY_ACTIVITY_SQL = _DECODED_CTE + """
+SELECT user_id, CAST(event_time AS DATE) AS event_day, count(*) AS events FROM e
+WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def event_user_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     """Events per user per UTC day of event time."""
     events = _decoded(_feed(spark, base), ["user_id"], keep=()).where(
@@ -160,6 +254,20 @@ def event_user_daily_activity(spark: SparkSession, base: str) -> DataFrame:
 FUNNEL_STEPS = {"viewed": "view", "added_to_cart": "add_to_cart", "purchased": "purchase"}
 
 
+CHECKOUT_FUNNEL_BY_DEVICE_SQL = _DECODED_CTE + """
+, s AS (SELECT device, CAST(event_time AS DATE) AS event_day, session_id,
+               max(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS viewed,
+               max(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS added_to_cart,
+               max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS purchased
+        FROM e WHERE session_id IS NOT NULL AND device IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2, 3)
+SELECT device, event_day, count(*) AS sessions, CAST(sum(viewed) AS BIGINT) AS viewed,
+       CAST(sum(added_to_cart) AS BIGINT) AS added_to_cart, CAST(sum(purchased) AS BIGINT) AS purchased,
+       CASE WHEN sum(viewed) > 0 THEN sum(added_to_cart) / sum(viewed) END AS view_to_cart,
+       CASE WHEN sum(added_to_cart) > 0 THEN sum(purchased) / sum(added_to_cart) END AS cart_to_purchase
+FROM s GROUP BY 1, 2
+"""
+
+
 def checkout_funnel_by_device(spark: SparkSession, base: str) -> DataFrame:
     """Sessions per device and UTC day that viewed, added to cart and purchased, with conversions.
 
@@ -179,6 +287,14 @@ def checkout_funnel_by_device(spark: SparkSession, base: str) -> DataFrame:
         F.try_divide(F.col("purchased"), F.col("added_to_cart")).alias("cart_to_purchase"))
 
 
+LATE_EVENT_SHARE_SQL = _DECODED_CTE + """
+SELECT topic, date_trunc('hour', broker_ts) AS arrival_hour, count(*) AS messages,
+       count(*) FILTER (WHERE broker_ts - event_time > INTERVAL 5 MINUTE) AS late_messages,
+       count(*) FILTER (WHERE broker_ts - event_time > INTERVAL 5 MINUTE) / count(*) AS late_share
+FROM e GROUP BY 1, 2
+"""
+
+
 def late_event_share(spark: SparkSession, base: str) -> DataFrame:
     """Per topic and hour of arrival: messages, and those arriving more than 5 minutes after
     their event time, which a stream with a 5-minute watermark may drop."""

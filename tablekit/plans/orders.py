@@ -441,6 +441,11 @@ def line_margin_ratio(spark: SparkSession, base: str) -> DataFrame:
                                       safe_divide("profit", "sales").alias("margin"))
 
 
+ORDER_EXPORT_WITH_TOTALS_SQL = """
+SELECT count(*) AS rows, sum(CAST(sales AS DOUBLE)) AS sales FROM order_facts
+"""
+
+
 def order_export_with_totals(spark: SparkSession, base: str) -> DataFrame:
     """Write every order line to a new folder; report rows and sales gathered in that same pass."""
     target = fresh_dir(spark, "order-export")

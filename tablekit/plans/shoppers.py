@@ -175,6 +175,25 @@ def shopper_insert_new(spark: SparkSession, base: str) -> DataFrame:
     return insert_unmatched(_shoppers(spark, base), latest.select(*SHOPPER_COLUMNS), KEY)
 
 
+SHOPPER_SCD2_APPLY_SQL = _LATEST_SQL.format(filter="AND operation IN ('I', 'U')") + """,
+k AS (SELECT customer_id, max(version) AS max_version, count(*) FILTER (WHERE is_current) AS n_current,
+             max(customer_name) FILTER (WHERE is_current) AS c_name, max(email) FILTER (WHERE is_current) AS c_email,
+             max(city) FILTER (WHERE is_current) AS c_city
+      FROM shopper_dim GROUP BY customer_id),
+o AS (SELECT l.customer_id, l.customer_name, l.email, l.city, k.max_version, coalesce(k.n_current, 0) AS n_current
+      FROM l LEFT JOIN k ON l.customer_id = k.customer_id
+      WHERE coalesce(k.n_current, 0) = 0 OR k.c_name IS DISTINCT FROM l.customer_name
+         OR k.c_email IS DISTINCT FROM l.email OR k.c_city IS DISTINCT FROM l.city)
+SELECT d.customer_id, d.customer_name, d.email, d.city, d.start_date,
+       CASE WHEN d.is_current AND o.n_current > 0 THEN DATE '2024-04-08' ELSE d.end_date END AS end_date,
+       CASE WHEN d.is_current AND o.n_current > 0 THEN false ELSE d.is_current END AS is_current, d.version
+FROM shopper_dim d LEFT JOIN o ON d.customer_id = o.customer_id
+UNION ALL
+SELECT customer_id, customer_name, email, city, DATE '2024-04-08', NULL, true,
+       CAST(coalesce(max_version, 0) + 1 AS INTEGER) FROM o
+"""
+
+
 def shopper_scd2_apply(spark: SparkSession, base: str) -> DataFrame:
     """Type 2 history after the batch as of 2024-04-08, written once to a new folder."""
     dim = read_table(spark, base, "shopper_dim")
@@ -265,11 +284,23 @@ def shopper_audit_log(spark: SparkSession, base: str) -> DataFrame:
     return shopper_audit_entries(spark, base)
 
 
+SHOPPER_AUDIT_SUMMARY_SQL = f"""
+SELECT operation, count(*) AS entries FROM ({SHOPPER_AUDIT_LOG_SQL}) GROUP BY operation
+"""
+
+
 def shopper_audit_summary(spark: SparkSession, base: str) -> DataFrame:
     """Audit entries per operation."""
     return audit_summary(shopper_audit_entries(spark, base))
 
 
+SHOPPER_AUDIT_TRAIL_SQL = f"""
+WITH a AS ({SHOPPER_AUDIT_LOG_SQL})
+SELECT record_id, operation, field_name, old_value, new_value, change_timestamp FROM a
+WHERE record_id = (SELECT min(record_id) FROM a WHERE operation = 'UPDATE')
+"""
+
+
 def shopper_audit_trail(spark: SparkSession, base: str, record_id: int | None = None) -> DataFrame:
     """All audit entries of one shopper; by default the smallest one with an UPDATE entry."""
     trail = audit_trail(shopper_audit_entries(spark, base), record_id)
@@ -287,6 +318,30 @@ def segments_per_country(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("shoppers"), F.count_distinct("segment").alias("segments"))
 
 
+SHOPPER_QUALITY_PROFILE_SQL = """
+WITH p AS (
+SELECT 'customer_id' AS column_name, count(*) AS total_rows, count(customer_id) AS non_null, count(*) - count(customer_id) AS nulls, CAST(NULL AS BIGINT) AS empty_or_null, CAST(min(customer_id) AS DOUBLE) AS min_value, CAST(max(customer_id) AS DOUBLE) AS max_value FROM shoppers
+UNION ALL
+SELECT 'customer_name' AS column_name, count(*) AS total_rows, count(customer_name) AS non_null, count(*) - count(customer_name) AS nulls, count(*) FILTER (WHERE customer_name IS NULL OR customer_name = '') AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
+UNION ALL
+SELECT 'email' AS column_name, count(*) AS total_rows, count(email) AS non_null, count(*) - count(email) AS nulls, count(*) FILTER (WHERE email IS NULL OR email = '') AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
+UNION ALL
+SELECT 'city' AS column_name, count(*) AS total_rows, count(city) AS non_null, count(*) - count(city) AS nulls, count(*) FILTER (WHERE city IS NULL OR city = '') AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
+UNION ALL
+SELECT 'country' AS column_name, count(*) AS total_rows, count(country) AS non_null, count(*) - count(country) AS nulls, count(*) FILTER (WHERE country IS NULL OR country = '') AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
+UNION ALL
+SELECT 'segment' AS column_name, count(*) AS total_rows, count(segment) AS non_null, count(*) - count(segment) AS nulls, count(*) FILTER (WHERE segment IS NULL OR segment = '') AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
+UNION ALL
+SELECT 'last_updated' AS column_name, count(*) AS total_rows, count(last_updated) AS non_null, count(*) - count(last_updated) AS nulls, CAST(NULL AS BIGINT) AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers)
+SELECT column_name, total_rows, non_null, nulls,
+       CASE WHEN total_rows = 0 THEN 0.0 ELSE CAST(round(CAST(nulls AS DECIMAL(38,10)) * 100 / total_rows, 2) AS DOUBLE) END AS null_pct,
+       CASE WHEN total_rows = 0 THEN 0.0
+            ELSE CAST(100 - round(CAST(nulls AS DECIMAL(38,10)) * 100 / total_rows, 2) AS DOUBLE) END AS non_null_pct,
+       empty_or_null, min_value, max_value
+FROM p
+"""
+
+
 def shopper_quality_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per-column completeness profile of the shopper master, from one pass over the table."""
     return profile(_shoppers(spark, base), SHOPPER_COLUMNS)
