@@ -194,14 +194,14 @@ def events_repartition_by_user(spark: SparkSession, base: str, partitions: int |
 
     Users holding 2% of the messages or more are additionally spread over 16
     partitions by a hash of the message position, so no partition receives a
-    whole hot user; per-user work on those users merges partial results. Hot users
-    are picked from a 5% sample of the messages: the choice only decides which
-    users are spread, never which rows are kept.
+    whole hot user; per-user work on those users merges partial results. Hot
+    users are found by counting the raw message keys (the user id bytes), which
+    needs no JSON parsing; the choice only decides which users are spread.
     """
     feed = _feed(spark, base)
     events = _decoded(feed, ["user_id", "event_type"])
-    sample = _decoded(feed.sample(fraction=0.05, seed=17), ["user_id"], with_time=False)
-    hot = [h[0] for h in hot_keys(sample, "user_id", min_share=0.02)]
+    keys = read_table(spark, base, FEED).select(F.col("msg_key").cast("string").alias("user_id"))
+    hot = [h[0] for h in hot_keys(keys, "user_id", min_share=0.02)]
     spread = F.when(F.col("user_id").isin(hot), F.pmod(F.xxhash64("kpartition", "koffset"), F.lit(16))) \
         .otherwise(F.lit(0)) if hot else F.lit(0)
     keyed = events.withColumn("_spread", spread)
