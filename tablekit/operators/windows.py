@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,7 +68,7 @@ def trend_labels(df: DataFrame, by: Sequence[str], order: Sequence[str], value:
 
 
 def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str,
-                name: str = "running_total") -> Column:
+                name: str = "running_total") -> DataFrame:
     """Cumulative sum of ``value`` over a ROWS frame (each row adds itself)."""
     w = _window(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.select("*", F.sum(value).over(w).alias(name))

@@ -1,4 +1,4 @@
-"""Plain-Python readings of feed messages and landed lines, used as brute-force references.
+"""Plain-Python readings of feed messages and landed lines, used as brute-force expectations.
 
 They state the decoding rules row by row with the standard library, independent
 of the Spark implementation under test.

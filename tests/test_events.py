@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir
-from reference_decode import decode_value, iso_utc, num_field, str_field
+from plain_readers import decode_value, iso_utc, num_field, str_field
 from tablekit.plans import events
 
 FOLDERS = ["sf0.01", "odd"]
