@@ -571,3 +571,38 @@ SELECT order_id, count(*) AS occurrences FROM order_facts GROUP BY order_id HAVI
 def duplicate_order_ids(spark: SparkSession, base: str) -> DataFrame:
     """Order ids on more than one row, with how often."""
     return find_duplicates(_facts(spark, base), ["order_id"])
+
+
+PRODUCT_MARGIN_BY_SUBCATEGORY_SQL = """
+SELECT p.category, p.sub_category, count(*) AS order_lines, sum(CAST(f.sales AS DOUBLE)) AS sales,
+       count(*) FILTER (WHERE p.cost_price IS NULL) AS lines_without_cost,
+       sum(CAST(f.quantity AS DOUBLE) * CAST(p.cost_price AS DOUBLE)) AS cost,
+       CASE WHEN sum(CAST(f.sales AS DOUBLE)) FILTER (WHERE p.cost_price IS NOT NULL) <> 0
+            THEN 1 - sum(CAST(f.quantity AS DOUBLE) * CAST(p.cost_price AS DOUBLE))
+                     / sum(CAST(f.sales AS DOUBLE)) FILTER (WHERE p.cost_price IS NOT NULL) END AS margin
+FROM order_facts f JOIN products p ON f.product_id = p.product_id
+GROUP BY 1, 2
+"""
+
+
+def product_margin_by_subcategory(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, cost and margin per category and sub-category; lines of products without a cost
+    price are counted apart and left out of the margin.
+
+    Lines are reduced to one row per product (quantity and sales) before the join,
+    so the cost of a product is its cost price times its total quantity.
+    """
+    per_product = _facts(spark, base).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("order_lines"), _money("sales").alias("sales"),
+        F.sum(F.col("quantity").cast("double")).alias("quantity"))
+    products = read_table(spark, base, "products").select("product_id", "category", "sub_category", "cost_price")
+    joined = per_product.join(products, "product_id")
+    cost = F.col("quantity") * F.col("cost_price").cast("double")
+    known = F.col("cost_price").isNotNull()
+    out = joined.groupBy("category", "sub_category").agg(
+        F.sum("order_lines").alias("order_lines"), F.sum("sales").alias("sales"),
+        F.sum(F.when(~known, F.col("order_lines")).otherwise(0)).alias("lines_without_cost"),
+        F.sum(cost).alias("cost"), F.sum(F.when(known, F.col("sales"))).alias("_costed_sales"))
+    margin = F.when(F.col("_costed_sales") != 0, F.lit(1.0) - F.col("cost") / F.col("_costed_sales"))
+    return out.select("category", "sub_category", "order_lines", "sales", "lines_without_cost", "cost",
+                      margin.alias("margin"))

@@ -345,3 +345,25 @@ FROM p
 def shopper_quality_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per-column completeness profile of the shopper master, from one pass over the table."""
     return profile(_shoppers(spark, base), SHOPPER_COLUMNS)
+
+
+SHOPPER_SEGMENT_MIGRATION_SQL = _LATEST_SQL.format(filter="") + """
+SELECT s.segment AS old_segment, l.segment AS new_segment, count(*) AS shoppers
+FROM l JOIN shoppers s ON l.customer_id = s.customer_id
+WHERE l.operation <> 'D' AND s.segment IS DISTINCT FROM l.segment
+GROUP BY 1, 2
+"""
+
+
+def shopper_segment_migration(spark: SparkSession, base: str) -> DataFrame:
+    """Shoppers moving between market segments when the change batch is applied.
+
+    One row per (old, new) segment pair with the number of existing shoppers whose
+    winning change is an upsert carrying a different segment (NULL counts as a
+    segment of its own). Both sides hold one row per shopper, so the join is even.
+    """
+    latest = latest_changes(_changes(spark, base)).where(F.col("operation") != "D")
+    current = _shoppers(spark, base).select("customer_id", F.col("segment").alias("old_segment"))
+    moved = latest.join(current, KEY).where(~F.col("old_segment").eqNullSafe(F.col("segment")))
+    return moved.groupBy("old_segment", F.col("segment").alias("new_segment")) \
+        .agg(F.count(F.lit(1)).alias("shoppers"))
