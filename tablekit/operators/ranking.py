@@ -3,7 +3,8 @@
 A plain ``Window.partitionBy(group)`` puts every row of a group into one task;
 a department or shopper holding a third of the table would then be sorted by one
 core. Ranks and running totals here are derived from a pre-aggregated table of
-distinct values per group instead, and only ties are ordered row by row.
+distinct values per group instead, and rows that tie are numbered in bounded
+id ranges (:func:`position_in_group`).
 """
 
 from __future__ import annotations
@@ -12,14 +13,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablekit.operators.joins import join_keyed
 
 
+# Width of the id ranges a tie group is cut into: no task orders more rows of one
+# group than this many distinct ids.
+TIE_BUCKET_WIDTH = 1 << 16
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
 def _order(value: str, descending: bool) -> Column:
     return F.col(value).desc() if descending else F.col(value).asc()
 
 
+def position_in_group(rows: DataFrame, keys: Sequence[str], tiebreak: str, name: str = "_pos",
+                      bucket_width: int = TIE_BUCKET_WIDTH) -> DataFrame:
+    """1-based position of each row within ``keys`` in ascending ``tiebreak`` order.
+
+    For an integral ``tiebreak`` the group is cut into id ranges of
+    ``bucket_width``: rows are numbered inside their range, and each range adds
+    the row count of the ranges before it (a prefix sum over a small table of
+    range sizes). A group holding a third of the table is thus ordered by many
+    tasks, each holding at most ``bucket_width`` distinct ids. Other tiebreak
+    types are numbered by one window per group.
+    """
+    keys = list(keys)
+    if not isinstance(rows.schema[tiebreak].dataType, _INTEGRAL):
+        w = Window.partitionBy(*keys).orderBy(F.col(tiebreak).asc())
+        return rows.withColumn(name, F.row_number().over(w))
+    bucketed = rows.withColumn("_bucket", F.floor(F.col(tiebreak) / F.lit(bucket_width)))
+    sizes = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_bucket", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(F.col(tiebreak).asc())
+    numbered = bucketed.withColumn("_inner", F.row_number().over(inner))
+    return (join_keyed(numbered, offsets, [*keys, "_bucket"], count_col="_n")
+            .withColumn(name, (F.col("_offset") + F.col("_inner")).cast("int"))
+            .drop("_bucket", "_n", "_offset", "_inner"))
+
+
 def rank_within(df: DataFrame, by: Sequence[str], value: str, tiebreak: str,
                 descending: bool = True, names=("row_num", "rnk", "dense_rnk")) -> DataFrame:
     """Row number, rank and dense rank of ``value`` within ``by`` (rows with NULLs excluded).
@@ -41,8 +76,7 @@ def rank_within(df: DataFrame, by: Sequence[str], value: str, tiebreak: str,
         F.dense_rank().over(w).alias(names[2]), "_ties",
     ).select(*by, value, (F.coalesce(F.col("_before"), F.lit(0)) + 1).cast("int").alias(names[1]),
              F.col(names[2]).cast("int").alias(names[2]), "_ties")
-    in_tie = Window.partitionBy(*by, value).orderBy(F.col(tiebreak).asc())
-    positioned = rows.withColumn("_pos", F.row_number().over(in_tie))
+    positioned = position_in_group(rows, [*by, value], tiebreak)
     return (join_keyed(positioned, ranked_values, [*by, value], count_col="_ties")
             .withColumn(names[0], (F.col(names[1]) + F.col("_pos") - 1).cast("int"))
             .drop("_pos", "_ties"))
@@ -66,8 +100,7 @@ def running_total_within(df: DataFrame, by: Sequence[str], value: str, tiebreak:
         .rowsBetween(Window.unboundedPreceding, -1)
     before = per_value.select(*by, value, F.coalesce(F.sum("_sum").over(w), F.lit(0.0)).alias("_before"),
                               "_ties")
-    in_tie = Window.partitionBy(*by, value).orderBy(F.col(tiebreak).asc())
-    positioned = rows.withColumn("_pos", F.row_number().over(in_tie))
+    positioned = position_in_group(rows, [*by, value], tiebreak)
     return (join_keyed(positioned, before, [*by, value], count_col="_ties")
             .withColumn(name, F.col("_before") + F.col(value).cast("double") * F.col("_pos"))
             .drop("_pos", "_before", "_ties"))

@@ -72,6 +72,18 @@ def test_rank_within_matches_windows(spark):
     assert _bag(got) == _bag(want)
 
 
+def test_position_in_group_with_small_buckets(spark):
+    from tablekit.operators.ranking import position_in_group
+
+    df = _random_staff(spark, n=500).where("g IS NOT NULL")
+    want = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy("id")).alias("p"))
+    got = position_in_group(df, ["g"], "id", "p", bucket_width=7).select("id", "p")
+    assert _bag(got) == _bag(want)
+    by_text = df.withColumn("sid", F.format_string("%05d", "id"))
+    got_text = position_in_group(by_text, ["g"], "sid", "p").select("id", "p")
+    assert _bag(got_text) == _bag(want)
+
+
 def test_running_total_matches_rows_frame(spark):
     df = _random_staff(spark)
     w = Window.partitionBy("g").orderBy(F.col("v").desc(), "id").rowsBetween(Window.unboundedPreceding, 0)
