@@ -56,7 +56,13 @@ def _feed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, base: str) -> DataFrame:
-    return read_feed_files(spark, base, read_table(spark, base, FEED).schema, file_glob=f"{FEED}.parquet")
+    """The stored feed as a file stream, spread over all cores when its files scan narrowly
+    (as :func:`spread_for_cpu` does for batch reads; a Kafka source would use its own
+    ``minPartitions`` option instead)."""
+    stored = read_table(spark, base, FEED)
+    stream = read_feed_files(spark, base, stored.schema, file_glob=f"{FEED}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    return stream.repartition(cores) if stored.rdd.getNumPartitions() < cores else stream
 
 
 def _decoded(feed: DataFrame, names: list[str], keep=("kpartition", "koffset"), with_time: bool = True):
@@ -301,7 +307,8 @@ def late_event_share(spark: SparkSession, base: str) -> DataFrame:
     events = _decoded(_feed(spark, base), [], keep=("topic", "broker_ts"))
     lag_micros = F.unix_micros("broker_ts") - F.unix_micros("event_time")
     late = F.coalesce(lag_micros > F.lit(5 * 60 * 1_000_000), F.lit(False))
-    hour = F.date_trunc("hour", "broker_ts")
+    hour_micros = F.lit(3_600_000_000)
+    hour = F.timestamp_micros(F.floor(F.unix_micros("broker_ts") / hour_micros).cast("long") * hour_micros)
     return events.groupBy("topic", hour.alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages"),
     ).withColumn("late_share", F.col("late_messages") / F.col("messages"))
