@@ -200,3 +200,52 @@ def test_small_functions(spark):
     got = {r.full_date: (r.week, r.day_of_week, r.month_name, r.date_id) for r in date_dimension(days, "d").collect()}
     assert got[date(2023, 1, 1)] == (52, "Sunday", "January", 20230101)
     assert got[date(2024, 12, 30)] == (1, "Monday", "December", 20241230)
+
+
+def test_cdc_batch_equals_its_ordered_parts(spark):
+    import os
+
+    from conftest import data_dir
+    from tablekit.plans.shoppers import KEY, SHOPPER_COLUMNS, _as_rows, latest_changes
+    from tablekit.functions.columns import utc_text_timestamp
+
+    base = data_dir("sf0.01")
+    shoppers = spark.read.parquet(os.path.join(base, "shoppers.parquet"))
+    changes = spark.read.parquet(os.path.join(base, "shopper_cdc.parquet")) \
+        .withColumn("change_time", utc_text_timestamp("last_updated"))
+    cut = changes.agg(F.percentile_approx("change_time", 0.5)).first()[0]
+    early, late = changes.where(F.col("change_time") <= F.lit(cut)), changes.where(F.col("change_time") > F.lit(cut))
+    assert early.count() and late.count()
+
+    def apply(target, batch):
+        return apply_changes(target, _as_rows(latest_changes(batch)), KEY).select(*SHOPPER_COLUMNS)
+
+    at_once = apply(shoppers, changes)
+    in_parts = apply(apply(shoppers, early), late)
+    assert _bag(in_parts) == _bag(at_once)
+
+
+def test_ranking_on_random_groups(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tablekit.operators.ranking import position_in_group
+
+    rows = st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, None]), st.sampled_from([5.0, 5.0, 7.0, None])),
+                    min_size=1, max_size=40)
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows)
+    def check(data):
+        df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(data)], "id long, g int, v double")
+        w = Window.partitionBy("g").orderBy(F.col("v").desc())
+        want = (df.where("g IS NOT NULL AND v IS NOT NULL")
+                .select("id", F.row_number().over(w.orderBy(F.col("v").desc(), "id")).alias("row_num"),
+                        F.rank().over(w).alias("rnk"), F.dense_rank().over(w).alias("dense_rnk")))
+        got = rank_within(df, ["g"], "v", "id").select("id", "row_num", "rnk", "dense_rnk")
+        assert _bag(got) == _bag(want)
+        pos = position_in_group(df.where("g IS NOT NULL"), ["g"], "id", "p", bucket_width=3).select("id", "p")
+        assert _bag(pos) == _bag(df.where("g IS NOT NULL").select(
+            "id", F.row_number().over(Window.partitionBy("g").orderBy("id")).alias("p")))
+
+    check()
