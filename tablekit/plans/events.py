@@ -17,7 +17,7 @@ from tablekit.operators.ranking import best_per_group, first_position
 from tablekit.operators.skew import partition_profile
 from tablekit.session import fresh_dir
 from tablekit.sources.feed import EVENT_FIELDS, decode_events
-from tablekit.sources.tables import read_saved, read_table, spread_for_cpu
+from tablekit.sources.tables import read_saved, read_table, scan_is_narrow, spread_for_cpu
 from tablekit.streaming.events import read_feed_files, run_to_completion, windowed_counts, write_append
 
 FEED = "app_event_feed"
@@ -61,8 +61,8 @@ def _feed_stream(spark: SparkSession, base: str) -> DataFrame:
     ``minPartitions`` option instead)."""
     stored = read_table(spark, base, FEED)
     stream = read_feed_files(spark, base, stored.schema, file_glob=f"{FEED}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    return stream.repartition(cores) if stored.rdd.getNumPartitions() < cores else stream
+    narrow = scan_is_narrow(stored)
+    return stream.repartition(narrow) if narrow else stream
 
 
 def _decoded(feed: DataFrame, names: list[str], keep=("kpartition", "koffset"), with_time: bool = True):

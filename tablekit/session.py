@@ -36,11 +36,18 @@ def shared_dir(spark: SparkSession) -> str:
     it gets a private folder of its own, which is also installed as the session's
     checkpoint folder so that ``DataFrame.checkpoint`` works.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None:
+        if configured and not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        configured = configured or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="tablekit-")
     sc.setCheckpointDir(folder)

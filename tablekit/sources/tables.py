@@ -52,7 +52,19 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    narrow = scan_is_narrow(df)
+    return df.repartition(narrow) if narrow else df
+
+
+def scan_is_narrow(df: DataFrame) -> int:
+    """The core count when ``df`` scans into fewer partitions than the session has cores, else 0.
+
+    Returns 0 as well where the session does not expose its partitioning (a remote
+    Spark Connect session), so callers then leave the input as it is.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return 0
+    return cores if partitions < cores else 0
