@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space a JSON text may carry around its value.
+JSON_WHITESPACE = " \t\n\r"
+
 # JSON kinds (as named by schema_of_variant) accepted for integer and number fields.
 _INTEGER = ["BIGINT"]
 _NUMBER = r"^(BIGINT|DOUBLE|DECIMAL)"
@@ -21,7 +24,8 @@ def json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one complete JSON object, else NULL."""
     # Text that parses as JSON and is wrapped in braces is one object; the text
     # test is much cheaper than asking the parsed value for its schema.
-    braced = F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}")
+    ws = F.lit(JSON_WHITESPACE)
+    braced = F.ltrim(text, ws).startswith("{") & F.rtrim(text, ws).endswith("}")
     return F.when(braced, F.try_parse_json(text))
 
 
