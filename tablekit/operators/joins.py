@@ -56,54 +56,66 @@ def with_parent(df: DataFrame, id_col: str, parent_col: str, cols: dict[str, str
     return join_keyed(df, parents, parent_col, "left", materialize=False)
 
 
-def hot_keys(df: DataFrame, keys: str | list[str], min_share: float = 0.02,
-             limit: int = 64) -> list[tuple]:
+def hot_key_counts(df: DataFrame, keys: str | list[str], min_share: float = 0.02,
+                   limit: int = 64) -> tuple[list[tuple], list[int], int]:
     """Non-NULL key values holding at least ``min_share`` of the rows (at most ``limit``).
 
-    One aggregation with map-side combining; only the bounded list of hot values
-    reaches the driver. Values are returned as tuples, one item per key column.
+    One aggregation with map-side combining; only the bounded list of hot values,
+    their row counts and the table's row count reach the driver. Values are
+    tuples, one item per key column.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = df.count()
     non_null = df
     for k in keys:
         non_null = non_null.where(F.col(k).isNotNull())
-    counts = (non_null.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= F.lit(min_share) * total)
-              .orderBy(F.col("_n").desc()).limit(limit))
-    return [tuple(r[:len(keys)]) for r in counts.collect()]
+    rows = (non_null.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= F.lit(min_share * total))
+            .orderBy(F.col("_n").desc()).limit(limit).collect())
+    return [tuple(r[:len(keys)]) for r in rows], [r["_n"] for r in rows], total
 
 
-def _is_hot(keys: list[str], hot: Sequence[tuple]) -> Column:
-    cond = F.lit(False)
-    for values in hot:
-        match = F.lit(True)
-        for k, v in zip(keys, values):
-            match = match & (F.col(k) == F.lit(v)) if v is not None else match & F.col(k).isNull()
-        cond = cond | match
-    return cond
+def hot_keys(df: DataFrame, keys: str | list[str], min_share: float = 0.02, limit: int = 64) -> list[tuple]:
+    """Non-NULL key values holding at least ``min_share`` of the rows (see :func:`hot_key_counts`)."""
+    return hot_key_counts(df, keys, min_share, limit)[0]
+
+
+def salt_buckets(rows: int, total: int, partitions: int, cap: int = 4096) -> int:
+    """Buckets for a hot key: enough that each holds about one average shuffle partition."""
+    per_partition = max(1, total // max(1, partitions))
+    return max(2, min(cap, -(-rows // per_partition)))
+
+
+def _match(keys: list[str], values: tuple) -> Column:
+    match = F.lit(True)
+    for k, v in zip(keys, values):
+        match = match & (F.col(k) == F.lit(v)) if v is not None else match & F.col(k).isNull()
+    return match
 
 
 def salted_join(big: DataFrame, other: DataFrame, on: str | list[str], hot: Sequence,
-                buckets: int = 16, how: str = "inner") -> DataFrame:
-    """Join ``big`` to ``other`` with the ``hot`` key values spread over ``buckets`` tasks.
-
-    Rows of ``big`` with a hot key get a salt from a hash of their own columns (a
-    retried task salts every row the same way again); other rows get salt 0. Only
-    the hot keys of ``other`` are replicated, once per salt, so the result equals
-    the plain join. The large side stays on the left: inner, left, left_semi and
-    left_anti joins are supported. ``hot`` holds key values (tuples for several keys).
+                buckets: int | Sequence[int] = 16, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``other`` with the ``hot`` key values spread over several tasks each.
+
+    ``buckets`` is one count for every hot key, or one per hot key (see
+    :func:`salt_buckets`). Rows of ``big`` with a hot key get a salt from a hash of
+    their own columns (a retried task salts every row the same way again); other
+    rows get salt 0. Only the hot keys of ``other`` are replicated, once per salt,
+    so the result equals the plain join. The large side stays on the left: inner,
+    left, left_semi and left_anti joins are supported. ``hot`` holds key values
+    (tuples for several keys).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError("salted_join keeps the large side on the left: inner, left, left_semi, left_anti")
     keys = [on] if isinstance(on, str) else list(on)
     hot = [h if isinstance(h, tuple) else (h,) for h in hot]
-    is_hot = _is_hot(keys, hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))) \
-        .otherwise(F.lit(0)).cast("int")
+    per_key = [buckets] * len(hot) if isinstance(buckets, int) else list(buckets)
+    count = F.lit(1)
+    for values, n in zip(hot, per_key):
+        count = F.when(_match(keys, values), F.lit(n)).otherwise(count)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), count).cast("int")
     salted_big = big.withColumn("_salt", salt)
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_other = other.withColumn("_salt", F.explode(salts))
+    salted_other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     return salted_big.join(salted_other, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -117,28 +129,32 @@ def join_keyed(df: DataFrame, keyed: DataFrame, on: str | list[str], how: str =
     keyed side that is a plain table scan). When it provably has at most
     ``max_broadcast_rows`` rows it is broadcast, so the large side is not shuffled
     at all and hot keys cost nothing extra. Beyond that bound the join shuffles
-    and salts the keys holding at least ``min_share`` of the rows of ``df``; their
-    row counts come from ``count_col`` of the keyed side when it has one (no
+    and salts the keys holding at least ``min_share`` of the rows of ``df``, each
+    over enough buckets to make its slices about one average shuffle partition.
+    Row counts come from ``count_col`` of the keyed side when it has one (no
     extra pass over ``df``).
     """
     from tablekit.session import shared_dir
 
     keys = [on] if isinstance(on, str) else list(on)
+    spark = keyed.sparkSession
     if materialize:
-        shared_dir(keyed.sparkSession)
+        shared_dir(spark)
         keyed = keyed.checkpoint(eager=True)
     if keyed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return df.join(F.broadcast(keyed), keys, how)
     if count_col:
-        total = keyed.select(F.sum(count_col)).scalar()
-        top = (keyed.where(F.col(count_col) >= F.lit(min_share) * total)
-               .orderBy(F.col(count_col).desc()).limit(64).select(*keys))
-        hot = [tuple(r) for r in top.collect()]
+        table_rows = keyed.agg(F.sum(count_col)).first()[0] or 0
+        top = (keyed.where(F.col(count_col) >= F.lit(min_share * table_rows))
+               .orderBy(F.col(count_col).desc()).limit(64).select(*keys, count_col).collect())
+        hot, counts = [tuple(r[:len(keys)]) for r in top], [r[count_col] for r in top]
     else:
-        hot = hot_keys(df, keys, min_share)
+        hot, counts, table_rows = hot_key_counts(df, keys, min_share)
     if not hot:
         return df.join(keyed, keys, how)
-    return salted_join(df, keyed, keys, hot, how=how)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = [salt_buckets(n, table_rows, partitions) for n in counts]
+    return salted_join(df, keyed, keys, hot, buckets=buckets, how=how)
 
 
 def pairs_summing_to(df: DataFrame, id_col: str, value_col: str, target: float,

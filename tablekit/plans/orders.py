@@ -14,7 +14,14 @@ from tablekit.operators.aggregates import (
     nth_largest,
     write_observed,
 )
-from tablekit.operators.joins import DEFAULT_BROADCAST_ROWS, hot_keys, join_keyed, lookup_join, salted_join
+from tablekit.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
+    hot_key_counts,
+    join_keyed,
+    lookup_join,
+    salt_buckets,
+    salted_join,
+)
 from tablekit.operators.ranking import best_per_group, nth_per_group, top_k
 from tablekit.operators.star import date_dimension, star_report
 from tablekit.operators.subqueries import where_in, where_not_exists
@@ -320,14 +327,17 @@ FROM order_facts f JOIN products p ON f.product_id = p.product_id
 def salted_product_join(spark: SparkSession, base: str) -> DataFrame:
     """Order lines joined to products with the hot products' lines spread over many tasks.
 
-    Hot products (2% of lines or more) are found first; their lines are salted
-    and only their product rows are replicated, so the result equals the plain
-    inner join.
+    Hot products (2% of lines or more) are found first; each one's lines are
+    salted over enough buckets to make every slice about one average shuffle
+    partition, and only their product rows are replicated, so the result equals
+    the plain inner join.
     """
     f = _facts(spark, base).select("order_id", "product_id", "quantity", "sales")
     p = read_table(spark, base, "products").select("product_id", "category", "cost_price")
-    hot = hot_keys(f.where(F.col("product_id").isNotNull()), "product_id", min_share=0.02)
-    return salted_join(f, p, "product_id", hot, buckets=16, how="inner").select(
+    hot, counts, total = hot_key_counts(f, "product_id", min_share=0.02)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = [salt_buckets(n, total, partitions) for n in counts]
+    return salted_join(f, p, "product_id", hot, buckets=buckets, how="inner").select(
         "order_id", "product_id", "quantity", "sales", "category", "cost_price")
 
 

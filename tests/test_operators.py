@@ -34,6 +34,15 @@ def test_salted_join_equals_plain_join(spark):
     small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k int, name string")
     for how in ["inner", "left", "left_semi", "left_anti"]:
         assert _bag(salted_join(big, small, "k", [1, 2], buckets=5, how=how)) == _bag(big.join(small, "k", how))
+        assert _bag(salted_join(big, small, "k", [1, 2], buckets=[7, 2], how=how)) == _bag(big.join(small, "k", how))
+
+
+def test_salt_buckets_track_the_share():
+    from tablekit.operators.joins import salt_buckets
+
+    assert salt_buckets(rows=333, total=1000, partitions=1000) == 333
+    assert salt_buckets(rows=30, total=1000, partitions=10) == 2
+    assert salt_buckets(rows=10 ** 12, total=3 * 10 ** 12, partitions=10 ** 6) == 4096
 
 
 def test_join_keyed_falls_back_to_salting(spark):
