@@ -33,8 +33,9 @@ def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
-def _kind(obj: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(obj, _path(name), "variant"))
+def _node(obj: Column, name: str) -> Column:
+    """The field's own VARIANT (looked up once; its kind and value are read from it)."""
+    return F.try_variant_get(obj, _path(name), "variant")
 
 
 def json_type_ok(obj: Column, name: str, spark_type: str) -> Column:
@@ -43,18 +44,19 @@ def json_type_ok(obj: Column, name: str, spark_type: str) -> Column:
     ``string`` needs a JSON string, ``bigint``/``int`` a JSON integer in range,
     ``double`` any JSON number, ``boolean`` true/false.
     """
-    kind = _kind(obj, name)
+    node = _node(obj, name)
+    kind = F.schema_of_variant(node)
     missing = kind.isNull() | (kind == "VOID")
-    return missing | _matches(obj, name, kind, spark_type)
+    return missing | _matches(node, kind, spark_type)
 
 
-def _matches(obj: Column, name: str, kind: Column, spark_type: str) -> Column:
+def _matches(node: Column, kind: Column, spark_type: str) -> Column:
     if spark_type == "string":
         return kind == "STRING"
     if spark_type in ("bigint", "long"):
         return kind.isin(*_INTEGER)
     if spark_type in ("int", "integer"):
-        value = F.try_variant_get(obj, _path(name), "bigint")
+        value = F.try_variant_get(node, "$", "bigint")
         return kind.isin(*_INTEGER) & value.between(-(2 ** 31), 2 ** 31 - 1)
     if spark_type == "double":
         return kind.rlike(_NUMBER)
@@ -65,6 +67,6 @@ def _matches(obj: Column, name: str, kind: Column, spark_type: str) -> Column:
 
 def json_field(obj: Column, name: str, spark_type: str) -> Column:
     """Field ``name`` of a JSON object VARIANT as ``spark_type``; NULL when absent or of another JSON type."""
-    kind = _kind(obj, name)
-    value = F.try_variant_get(obj, _path(name), spark_type)
-    return F.when(_matches(obj, name, kind, spark_type), value)
+    node = _node(obj, name)
+    kind = F.schema_of_variant(node)
+    return F.when(_matches(node, kind, spark_type), F.try_variant_get(node, "$", spark_type))
