@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
@@ -61,3 +62,22 @@ def test_incremental_extract_resumes_without_duplicates(spark):
     again = incremental_extract(spark, products, "modified_time", target, mark_path, mark)
     assert again.count() == expected
     assert again.select("product_id").distinct().count() == expected
+
+
+def test_text_stream_decodes_like_batch(spark):
+    from tablekit.streaming.events import read_text_stream
+
+    work = tempfile.mkdtemp(prefix="text-stream-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    feed = pq.read_table(os.path.join(data_dir("sf0.01"), "app_event_feed.parquet")).to_pylist()
+    values = [r["value"].decode("utf-8") for r in feed if b"\n" not in r["value"]]
+    for i in range(2):
+        with open(os.path.join(landing, f"part-{i}.jsonl"), "w", encoding="utf-8") as out:
+            out.write("\n".join(values[i::2]) + "\n")
+    fields = [("user_id", "string"), ("event_type", "string")]
+    stream = decode_events(read_text_stream(spark, landing, max_files_per_trigger=1), fields, keep=[])
+    run_to_completion(write_append(stream, os.path.join(work, "out"), os.path.join(work, "checkpoint")))
+    got = spark.read.parquet(os.path.join(work, "out"))
+    batch = decode_events(spark.createDataFrame([(v,) for v in values], "value string"), fields, keep=[])
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, batch.collect()))
