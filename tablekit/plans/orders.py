@@ -616,3 +616,19 @@ def product_margin_by_subcategory(spark: SparkSession, base: str) -> DataFrame:
     margin = F.when(F.col("_costed_sales") != 0, F.lit(1.0) - F.col("cost") / F.col("_costed_sales"))
     return out.select("category", "sub_category", "order_lines", "sales", "lines_without_cost", "cost",
                       margin.alias("margin"))
+
+
+ORDER_STATUS_CLEANUP_SQL = """
+SELECT lower(trim(order_status)) AS status, count(*) AS order_lines,
+       count(DISTINCT order_status) AS raw_spellings, sum(CAST(sales AS DOUBLE)) AS sales
+FROM order_facts GROUP BY 1
+"""
+
+
+def order_status_cleanup(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines and sales per status after trimming and lower-casing, with how many raw
+    spellings fold into each (NULL stays its own status)."""
+    status = F.lower(F.trim(F.col("order_status")))
+    return _facts(spark, base).groupBy(status.alias("status")).agg(
+        F.count(F.lit(1)).alias("order_lines"), F.count_distinct("order_status").alias("raw_spellings"),
+        _money("sales").alias("sales"))

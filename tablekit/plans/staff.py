@@ -398,3 +398,43 @@ def staff_rule_split(spark: SparkSession, base: str) -> DataFrame:
     write_table(clean, clean_path)
     write_table(dirty, dirty_path)
     return read_saved(spark, dirty_path)
+
+
+# Day on which tenure is measured, and the tenure bands in whole years (upper bound exclusive).
+TENURE_AS_OF = "2024-12-31"
+TENURE_BANDS = [("under 1", 0, 1), ("1-2", 1, 3), ("3-5", 3, 6), ("6-10", 6, 11), ("over 10", 11, None)]
+
+STAFF_TENURE_BANDS_SQL = """
+WITH p AS (SELECT salary, coalesce(
+             CASE WHEN regexp_full_match(trim(join_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(trim(join_date), '%Y-%m-%d') AS DATE) END,
+             CASE WHEN regexp_full_match(trim(join_date), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                  THEN CAST(try_strptime(trim(join_date), '%d/%m/%Y') AS DATE) END) AS jd FROM staff),
+y AS (SELECT salary, CASE WHEN jd IS NULL THEN NULL ELSE 2024 - year(jd)
+        - CASE WHEN (12, 31) < (month(jd), day(jd)) THEN 1 ELSE 0 END END AS years FROM p)
+SELECT CASE WHEN years IS NULL THEN 'unknown' WHEN years < 1 THEN 'under 1' WHEN years < 3 THEN '1-2'
+            WHEN years < 6 THEN '3-5' WHEN years < 11 THEN '6-10' ELSE 'over 10' END AS band,
+       count(*) AS employees, avg(CAST(salary AS DOUBLE)) AS avg_salary
+FROM y GROUP BY 1
+"""
+
+
+def staff_tenure_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Employees and average salary per band of whole years served by 2024-12-31.
+
+    The join date is read as ``yyyy-MM-dd`` or ``dd/MM/yyyy`` (surrounding spaces
+    ignored); employees whose date is missing or unreadable form the band 'unknown'.
+    """
+    raw = F.trim(F.col("join_date"))
+    joined = F.coalesce(
+        F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw, "yyyy-MM-dd")),
+        F.when(raw.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(raw, "dd/MM/yyyy")))
+    as_of = F.lit(TENURE_AS_OF).cast("date")
+    before_anniversary = (F.month(as_of) * 100 + F.dayofmonth(as_of)) < (F.month(joined) * 100 + F.dayofmonth(joined))
+    years = F.year(as_of) - F.year(joined) - before_anniversary.cast("int")
+    band = F.lit("unknown")
+    for label, low, high in reversed(TENURE_BANDS):
+        inside = years >= low if high is None else (years >= low) & (years < high)
+        band = F.when(inside, F.lit(label)).otherwise(band)
+    return _staff(spark, base).groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("employees"), F.avg(F.col("salary").cast("double")).alias("avg_salary"))
