@@ -100,7 +100,8 @@ def salted_join(big: DataFrame, other: DataFrame, on: str | list[str], hot: Sequ
     ``buckets`` is one count for every hot key, or one per hot key (see
     :func:`salt_buckets`). Rows of ``big`` with a hot key get a salt from a hash of
     their own columns (a retried task salts every row the same way again); other
-    rows get salt 0. Only the hot keys of ``other`` are replicated, once per salt,
+    rows get salt 0 (maps and variants, which cannot be hashed, are left out of the
+    hash). Only the hot keys of ``other`` are replicated, once per salt,
     so the result equals the plain join. The large side stays on the left: inner,
     left, left_semi and left_anti joins are supported. ``hot`` holds key values
     (tuples for several keys).
@@ -113,7 +114,9 @@ def salted_join(big: DataFrame, other: DataFrame, on: str | list[str], hot: Sequ
     count = F.lit(1)
     for values, n in zip(hot, per_key):
         count = F.when(_match(keys, values), F.lit(n)).otherwise(count)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), count).cast("int")
+    hashable = [f.name for f in big.schema.fields
+                if "map<" not in f.dataType.simpleString() and "variant" not in f.dataType.simpleString()]
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in hashable or keys]), count).cast("int")
     salted_big = big.withColumn("_salt", salt)
     salted_other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     return salted_big.join(salted_other, [*keys, "_salt"], how).drop("_salt")

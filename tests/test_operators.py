@@ -37,6 +37,13 @@ def test_salted_join_equals_plain_join(spark):
         assert _bag(salted_join(big, small, "k", [1, 2], buckets=[7, 2], how=how)) == _bag(big.join(small, "k", how))
 
 
+def test_salted_join_with_unhashable_columns(spark):
+    big = spark.createDataFrame([(1, {"a": i}) for i in range(50)] + [(2, {"b": 1})], "k int, m map<string,int>")
+    small = spark.createDataFrame([(1, "x"), (2, "y")], "k int, name string")
+    got = salted_join(big, small, "k", [1], buckets=4).select("k", "name")
+    assert _bag(got) == _bag(big.join(small, "k").select("k", "name"))
+
+
 def test_salt_buckets_track_the_share():
     from tablekit.operators.joins import salt_buckets
 
