@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,32 +24,36 @@ def next_mark(df: DataFrame, time_col: str, mark) -> DataFrame:
     return increment.agg(F.coalesce(F.max(time_col), F.lit(mark).cast("timestamp")).alias("next_mark"))
 
 
-def _read_mark(spark: SparkSession, mark_path: str):
+def _committed(spark: SparkSession, mark_path: str) -> list:
+    """Committed runs of an extract, as (mark, folder) rows; empty before the first run."""
     try:
-        rows = spark.read.parquet(mark_path).agg(F.max("mark")).collect()
+        return spark.read.parquet(mark_path).select("mark", "folder").collect()
     except AnalysisException:
-        return None
-    return rows[0][0] if rows else None
+        return []
 
 
 def incremental_extract(spark: SparkSession, df: DataFrame, time_col: str, target_path: str,
                         mark_path: str, initial_mark) -> DataFrame:
-    """Append rows newer than the persisted mark to ``target_path``, then persist the next mark.
-
-    Each run writes its rows into its own sub-folder named by the mark it started
-    from, replacing that sub-folder only. A run stopped after the append but
-    before the mark is saved starts again from the same mark and rewrites the same
-    sub-folder, so no row is ever appended twice. Returns the whole target.
+    """Append rows newer than the last committed mark to ``target_path``; return every committed row.
+
+    Each run writes its rows into a new folder below ``target_path`` and then
+    commits by appending (next mark, folder) to the small table at ``mark_path``.
+    Only committed folders are read back, so a run stopped after writing but before
+    committing leaves an ignored folder, and the next run extracts from the same
+    mark again: no row is ever counted twice and nothing is overwritten. The list
+    of committed runs (one row per run) is the only thing read on the driver.
     """
-    mark = _read_mark(spark, mark_path) or initial_mark
-    mark_ts = spark.range(1).select(F.lit(mark).cast("timestamp").alias("m")).first()[0]
-    batch = f"{target_path}/from={mark_ts.strftime('%Y%m%dT%H%M%S%f')}"
+    runs = _committed(spark, mark_path)
+    mark = max((r["mark"] for r in runs), default=None) or initial_mark
+    folder = f"{target_path}/run-{uuid.uuid4().hex}"
     increment = changed_since(df, time_col, mark)
-    increment.write.mode("overwrite").parquet(batch)
-    written = spark.read.parquet(batch)
-    (written.agg(F.coalesce(F.max(time_col), F.lit(mark).cast("timestamp")).alias("mark"))
-     .write.mode("append").parquet(mark_path))
-    return spark.read.parquet(target_path).drop("from")
+    increment.write.mode("errorifexists").parquet(folder)
+    written = spark.read.parquet(folder)
+    commit = written.agg(F.coalesce(F.max(time_col), F.lit(mark).cast("timestamp")).alias("mark")) \
+        .withColumn("folder", F.lit(folder))
+    commit.write.mode("append").parquet(mark_path)
+    folders = [r["folder"] for r in runs] + [folder]
+    return spark.read.schema(df.schema).parquet(*folders)
 
 
 def audit_log(current: DataFrame, latest: DataFrame, keys: Sequence[str], fields: Sequence[str],

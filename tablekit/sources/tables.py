@@ -14,12 +14,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
-    """Full load of ``df`` into ``path``.
+    """Full load of ``df`` into a new folder ``path``.
 
-    Never point ``path`` at a folder the same plan reads from: a snapshot is written
-    to a new folder and readers switch to it afterwards.
+    By default an existing folder is an error rather than replaced: a snapshot is
+    written to a new folder and readers switch to it afterwards, so no plan ever
+    overwrites what it reads. Pass another ``mode`` to choose otherwise.
     """
     writer = df.write.format(fmt).mode(mode)
     if partition_by:

@@ -62,6 +62,10 @@ def test_incremental_extract_resumes_without_duplicates(spark):
     again = incremental_extract(spark, products, "modified_time", target, mark_path, mark)
     assert again.count() == expected
     assert again.select("product_id").distinct().count() == expected
+    # A run that wrote its rows but stopped before committing leaves a folder that is ignored.
+    products.write.parquet(os.path.join(target, "run-stopped-before-commit"))
+    resumed = incremental_extract(spark, products, "modified_time", target, mark_path, mark)
+    assert resumed.count() == expected
 
 
 def test_text_stream_decodes_like_batch(spark):
