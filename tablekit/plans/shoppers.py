@@ -367,3 +367,25 @@ def shopper_segment_migration(spark: SparkSession, base: str) -> DataFrame:
     moved = latest.join(current, KEY).where(~F.col("old_segment").eqNullSafe(F.col("segment")))
     return moved.groupBy("old_segment", F.col("segment").alias("new_segment")) \
         .agg(F.count(F.lit(1)).alias("shoppers"))
+
+
+SHOPPER_EMAIL_DUPLICATES_SQL = """
+SELECT lower(trim(email)) AS normalized_email, count(*) AS shoppers, count(DISTINCT email) AS spellings,
+       min(customer_id) AS first_customer_id
+FROM shoppers WHERE email IS NOT NULL AND trim(email) <> ''
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def shopper_email_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Emails shared by several shoppers once trimmed and lower-cased: a duplicate-account check.
+
+    One row per normalized email held by more than one shopper, with how many
+    shoppers and raw spellings share it and the smallest customer id among them.
+    """
+    email = F.lower(F.trim(F.col("email")))
+    shoppers = _shoppers(spark, base).where(F.col("email").isNotNull() & (F.trim(F.col("email")) != ""))
+    return shoppers.groupBy(email.alias("normalized_email")).agg(
+        F.count(F.lit(1)).alias("shoppers"), F.count_distinct("email").alias("spellings"),
+        F.min("customer_id").alias("first_customer_id"),
+    ).where(F.col("shoppers") > 1)

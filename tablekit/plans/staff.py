@@ -419,16 +419,21 @@ FROM y GROUP BY 1
 """
 
 
+def parsed_join_date(col: str = "join_date") -> F.Column:
+    """Join date text read as ``yyyy-MM-dd`` or ``dd/MM/yyyy`` (surrounding spaces ignored), else NULL."""
+    raw = F.trim(F.col(col))
+    return F.coalesce(
+        F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw, "yyyy-MM-dd")),
+        F.when(raw.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(raw, "dd/MM/yyyy")))
+
+
 def staff_tenure_bands(spark: SparkSession, base: str) -> DataFrame:
     """Employees and average salary per band of whole years served by 2024-12-31.
 
     The join date is read as ``yyyy-MM-dd`` or ``dd/MM/yyyy`` (surrounding spaces
     ignored); employees whose date is missing or unreadable form the band 'unknown'.
     """
-    raw = F.trim(F.col("join_date"))
-    joined = F.coalesce(
-        F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw, "yyyy-MM-dd")),
-        F.when(raw.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(raw, "dd/MM/yyyy")))
+    joined = parsed_join_date()
     as_of = F.lit(TENURE_AS_OF).cast("date")
     before_anniversary = (F.month(as_of) * 100 + F.dayofmonth(as_of)) < (F.month(joined) * 100 + F.dayofmonth(joined))
     years = F.year(as_of) - F.year(joined) - before_anniversary.cast("int")
@@ -438,3 +443,29 @@ def staff_tenure_bands(spark: SparkSession, base: str) -> DataFrame:
         band = F.when(inside, F.lit(label)).otherwise(band)
     return _staff(spark, base).groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("employees"), F.avg(F.col("salary").cast("double")).alias("avg_salary"))
+
+
+DEPARTMENT_HIRING_BY_YEAR_SQL = """
+WITH p AS (SELECT dept_id, coalesce(
+             CASE WHEN regexp_full_match(trim(join_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(trim(join_date), '%Y-%m-%d') AS DATE) END,
+             CASE WHEN regexp_full_match(trim(join_date), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                  THEN CAST(try_strptime(trim(join_date), '%d/%m/%Y') AS DATE) END) AS jd FROM staff)
+SELECT p.dept_id, d.dept_name, CAST(year(jd) AS INTEGER) AS join_year, count(*) AS hires
+FROM p LEFT JOIN departments d ON p.dept_id = d.dept_id
+WHERE jd IS NOT NULL AND p.dept_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def department_hiring_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Employees joining each department per calendar year, from the readable join dates.
+
+    Counted per (department, year) first; the department names are attached to
+    that small result from the department list.
+    """
+    staff = _staff(spark, base).select("dept_id", F.year(parsed_join_date()).alias("join_year"))
+    hires = staff.where(F.col("dept_id").isNotNull() & F.col("join_year").isNotNull()) \
+        .groupBy("dept_id", "join_year").agg(F.count(F.lit(1)).alias("hires"))
+    d = _departments(spark, base).select("dept_id", "dept_name")
+    return lookup_join(hires, d, "dept_id", "left", DEPARTMENT_ROWS).select(
+        "dept_id", "dept_name", "join_year", "hires")
