@@ -320,21 +320,36 @@ def segments_per_country(spark: SparkSession, base: str) -> DataFrame:
 
 SHOPPER_QUALITY_PROFILE_SQL = """
 WITH p AS (
-SELECT 'customer_id' AS column_name, count(*) AS total_rows, count(customer_id) AS non_null, count(*) - count(customer_id) AS nulls, CAST(NULL AS BIGINT) AS empty_or_null, CAST(min(customer_id) AS DOUBLE) AS min_value, CAST(max(customer_id) AS DOUBLE) AS max_value FROM shoppers
+SELECT 'customer_id' AS column_name, count(*) AS total_rows, count(customer_id) AS non_null,
+       count(*) - count(customer_id) AS nulls, CAST(NULL AS BIGINT) AS empty_or_null,
+       CAST(min(customer_id) AS DOUBLE) AS min_value, CAST(max(customer_id) AS DOUBLE) AS max_value FROM shoppers
 UNION ALL
-SELECT 'customer_name' AS column_name, count(*) AS total_rows, count(customer_name) AS non_null, count(*) - count(customer_name) AS nulls, count(*) FILTER (WHERE customer_name IS NULL OR customer_name = '') AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
+SELECT 'customer_name' AS column_name, count(*) AS total_rows, count(customer_name) AS non_null,
+       count(*) - count(customer_name) AS nulls, count(*) FILTER (WHERE customer_name IS NULL OR customer_name = '') AS empty_or_null,
+       CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
 UNION ALL
-SELECT 'email' AS column_name, count(*) AS total_rows, count(email) AS non_null, count(*) - count(email) AS nulls, count(*) FILTER (WHERE email IS NULL OR email = '') AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
+SELECT 'email' AS column_name, count(*) AS total_rows, count(email) AS non_null,
+       count(*) - count(email) AS nulls, count(*) FILTER (WHERE email IS NULL OR email = '') AS empty_or_null,
+       CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
 UNION ALL
-SELECT 'city' AS column_name, count(*) AS total_rows, count(city) AS non_null, count(*) - count(city) AS nulls, count(*) FILTER (WHERE city IS NULL OR city = '') AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
+SELECT 'city' AS column_name, count(*) AS total_rows, count(city) AS non_null,
+       count(*) - count(city) AS nulls, count(*) FILTER (WHERE city IS NULL OR city = '') AS empty_or_null,
+       CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
 UNION ALL
-SELECT 'country' AS column_name, count(*) AS total_rows, count(country) AS non_null, count(*) - count(country) AS nulls, count(*) FILTER (WHERE country IS NULL OR country = '') AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
+SELECT 'country' AS column_name, count(*) AS total_rows, count(country) AS non_null,
+       count(*) - count(country) AS nulls, count(*) FILTER (WHERE country IS NULL OR country = '') AS empty_or_null,
+       CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
 UNION ALL
-SELECT 'segment' AS column_name, count(*) AS total_rows, count(segment) AS non_null, count(*) - count(segment) AS nulls, count(*) FILTER (WHERE segment IS NULL OR segment = '') AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
+SELECT 'segment' AS column_name, count(*) AS total_rows, count(segment) AS non_null,
+       count(*) - count(segment) AS nulls, count(*) FILTER (WHERE segment IS NULL OR segment = '') AS empty_or_null,
+       CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers
 UNION ALL
-SELECT 'last_updated' AS column_name, count(*) AS total_rows, count(last_updated) AS non_null, count(*) - count(last_updated) AS nulls, CAST(NULL AS BIGINT) AS empty_or_null, CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers)
+SELECT 'last_updated' AS column_name, count(*) AS total_rows, count(last_updated) AS non_null,
+       count(*) - count(last_updated) AS nulls, CAST(NULL AS BIGINT) AS empty_or_null,
+       CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM shoppers)
 SELECT column_name, total_rows, non_null, nulls,
-       CASE WHEN total_rows = 0 THEN 0.0 ELSE CAST(round(CAST(nulls AS DECIMAL(38,10)) * 100 / total_rows, 2) AS DOUBLE) END AS null_pct,
+       CASE WHEN total_rows = 0 THEN 0.0
+            ELSE CAST(round(CAST(nulls AS DECIMAL(38,10)) * 100 / total_rows, 2) AS DOUBLE) END AS null_pct,
        CASE WHEN total_rows = 0 THEN 0.0
             ELSE CAST(100 - round(CAST(nulls AS DECIMAL(38,10)) * 100 / total_rows, 2) AS DOUBLE) END AS non_null_pct,
        empty_or_null, min_value, max_value
