@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Sort slots per start day when a day and a version are packed into one number.
+DAY_SLOTS = 1 << 32
+
+
 def _differs(old: Column, new: Column) -> Column:
     return ~old.eqNullSafe(new)
 
@@ -88,13 +92,26 @@ def integrity_breaks(dim: DataFrame, keys: Sequence[str], start: str = "start_da
     Versions are ordered by start date, then version. A break is an open row
     (NULL end) that is not the last, or a row whose end differs from the next
     row's start. Output: keys, current_rows, breaks, for offending keys only.
-    A key's window holds only its own versions.
+
+    Each version gets its position in its key's order from :func:`position_in_group`
+    over start day and version packed into one number (ranges of 32 days), and
+    meets its successor through an equi-join on (key, position + 1), so even a key
+    with a very long history is spread over many tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(start), F.col(version))
-    nxt = F.lead(start, 1).over(w)
-    is_last = nxt.isNull() & F.lead(F.lit(1), 1).over(w).isNull()
-    brk = (F.col(end).isNull() & ~is_last) | (~is_last & F.col(end).isNotNull() & (F.col(end) != nxt))
-    flagged = dim.select(*keys, F.col(current), brk.alias("_break"))
-    per_key = flagged.groupBy(*keys).agg(F.count_if(F.col(current)).alias("current_rows"),
-                                         F.count_if(F.col("_break")).alias("breaks"))
+    from tablekit.operators.ranking import position_in_group
+
+    keys = list(keys)
+    day = F.unix_date(F.col(start)).cast("long")
+    order = day * F.lit(DAY_SLOTS) + (F.col(version).cast("long") + F.lit(DAY_SLOTS // 2))
+    rows = dim.select(*keys, start, end, current, order.alias("_order"))
+    numbered = position_in_group(rows, keys, "_order", "_pos", bucket_width=DAY_SLOTS * 32)
+    successor = numbered.select(*[F.col(k).alias(f"_next_{k}") for k in keys],
+                                (F.col("_pos") - 1).alias("_prev_pos"), F.col(start).alias("_next_start"))
+    cond = [numbered["_pos"] == successor["_prev_pos"]]
+    cond += [numbered[k] == successor[f"_next_{k}"] for k in keys]
+    paired = numbered.join(successor, cond, "left")
+    has_next = F.col("_prev_pos").isNotNull()
+    brk = has_next & (F.col(end).isNull() | (F.col(end) != F.col("_next_start")))
+    per_key = paired.groupBy(*keys).agg(F.count_if(F.col(current)).alias("current_rows"),
+                                        F.count_if(brk).alias("breaks"))
     return per_key.where((F.col("current_rows") != 1) | (F.col("breaks") > 0))

@@ -265,3 +265,17 @@ def test_ranking_on_random_groups(spark):
             "id", F.row_number().over(Window.partitionBy("g").orderBy("id")).alias("p")))
 
     check()
+
+
+def test_integrity_breaks_cases(spark):
+    d = date
+    rows = [
+        (1, d(2024, 1, 1), d(2024, 2, 1), False, 1), (1, d(2024, 2, 1), None, True, 2),          # clean
+        (2, d(2024, 1, 1), d(2024, 1, 15), False, 1), (2, d(2024, 2, 1), None, True, 2),         # gap
+        (3, d(2024, 1, 1), None, True, 1), (3, d(2024, 2, 1), None, True, 2),                    # open, not last
+        (4, d(2024, 1, 1), d(2024, 3, 1), False, 1), (4, d(2024, 2, 1), d(2024, 4, 1), False, 2),  # overlap
+        (5, d(2024, 1, 1), d(2024, 1, 1), False, 1),                                             # no current row
+    ]
+    dim = spark.createDataFrame(rows, "k int, start_date date, end_date date, is_current boolean, version int")
+    got = {r.k: (r.current_rows, r.breaks) for r in integrity_breaks(dim, ["k"]).collect()}
+    assert got == {2: (1, 1), 3: (2, 1), 4: (0, 1), 5: (0, 0)}
