@@ -18,8 +18,11 @@ TABLES = [
 
 
 def data_dir(name: str) -> str:
-    """A folder below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    """A folder below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd); the test is skipped without it."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables below TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
