@@ -4,30 +4,20 @@ user-function report, one scan for the quality profile, filters inside the scan.
 from __future__ import annotations
 
 import contextlib
-import importlib
-import inspect
 import io
 import re
 
 import pytest
 
 from conftest import data_dir
+from tablekit.plans.catalog import reports
 
-MODULES = ["orders", "staff", "logins", "products", "shoppers", "events", "landing"]
 # The one report whose purpose is to run a user's own Python function.
 PYTHON_ALLOWED = {"people_age_parse"}
 
 
 def _reports():
-    out = []
-    for name in MODULES:
-        module = importlib.import_module(f"tablekit.plans.{name}")
-        for fname, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not fname.startswith("_") and params[:2] == ["spark", "base"]:
-                if inspect.signature(fn).return_annotation in ("DataFrame",):
-                    out.append(pytest.param(fn, id=f"{name}.{fname}"))
-    return out
+    return [pytest.param(fn, id=name) for name, fn in sorted(reports().items())]
 
 
 def _plan(df) -> str:
