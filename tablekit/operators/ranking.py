@@ -21,6 +21,8 @@ from tablekit.operators.joins import join_keyed
 # Width of the id ranges a tie group is cut into: no task orders more rows of one
 # group than this many distinct ids.
 TIE_BUCKET_WIDTH = 1 << 16
+# Largest group one task may number with a plain window.
+WINDOW_GROUP_ROWS = 1_000_000
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -30,18 +32,21 @@ def _order(value: str, descending: bool) -> Column:
 
 
 def position_in_group(rows: DataFrame, keys: Sequence[str], tiebreak: str, name: str = "_pos",
-                      bucket_width: int = TIE_BUCKET_WIDTH) -> DataFrame:
+                      bucket_width: int = TIE_BUCKET_WIDTH, largest_group: int | None = None) -> DataFrame:
     """1-based position of each row within ``keys`` in ascending ``tiebreak`` order.
 
-    For an integral ``tiebreak`` the group is cut into id ranges of
-    ``bucket_width``: rows are numbered inside their range, and each range adds
-    the row count of the ranges before it (a prefix sum over a small table of
-    range sizes). A group holding a third of the table is thus ordered by many
-    tasks, each holding at most ``bucket_width`` distinct ids. Other tiebreak
+    When ``largest_group`` (the row count of the biggest group, if the caller
+    knows it) is at most ``WINDOW_GROUP_ROWS``, one window per group numbers the
+    rows. Otherwise, for an integral ``tiebreak``, the groups are cut into id
+    ranges of ``bucket_width``: rows are numbered inside their range, and each
+    range adds the row count of the ranges before it (a prefix sum over a small
+    table of range sizes). A group holding a third of the table is thus ordered by
+    many tasks, each holding at most ``bucket_width`` distinct ids. Other tiebreak
     types are numbered by one window per group.
     """
     keys = list(keys)
-    if not isinstance(rows.schema[tiebreak].dataType, _INTEGRAL):
+    small = largest_group is not None and largest_group <= WINDOW_GROUP_ROWS
+    if small or not isinstance(rows.schema[tiebreak].dataType, _INTEGRAL):
         w = Window.partitionBy(*keys).orderBy(F.col(tiebreak).asc())
         return rows.withColumn(name, F.row_number().over(w))
     bucketed = rows.withColumn("_bucket", F.floor(F.col(tiebreak) / F.lit(bucket_width)))
@@ -76,7 +81,8 @@ def rank_within(df: DataFrame, by: Sequence[str], value: str, tiebreak: str,
         F.dense_rank().over(w).alias(names[2]), "_ties",
     ).select(*by, value, (F.coalesce(F.col("_before"), F.lit(0)) + 1).cast("int").alias(names[1]),
              F.col(names[2]).cast("int").alias(names[2]), "_ties")
-    positioned = position_in_group(rows, [*by, value], tiebreak)
+    largest = per_value.agg(F.max("_ties")).first()[0] or 0
+    positioned = position_in_group(rows, [*by, value], tiebreak, largest_group=largest)
     return (join_keyed(positioned, ranked_values, [*by, value], count_col="_ties")
             .withColumn(names[0], (F.col(names[1]) + F.col("_pos") - 1).cast("int"))
             .drop("_pos", "_ties"))
@@ -100,7 +106,8 @@ def running_total_within(df: DataFrame, by: Sequence[str], value: str, tiebreak:
         .rowsBetween(Window.unboundedPreceding, -1)
     before = per_value.select(*by, value, F.coalesce(F.sum("_sum").over(w), F.lit(0.0)).alias("_before"),
                               "_ties")
-    positioned = position_in_group(rows, [*by, value], tiebreak)
+    largest = per_value.agg(F.max("_ties")).first()[0] or 0
+    positioned = position_in_group(rows, [*by, value], tiebreak, largest_group=largest)
     return (join_keyed(positioned, before, [*by, value], count_col="_ties")
             .withColumn(name, F.col("_before") + F.col(value).cast("double") * F.col("_pos"))
             .drop("_pos", "_before", "_ties"))

@@ -94,9 +94,10 @@ def integrity_breaks(dim: DataFrame, keys: Sequence[str], start: str = "start_da
     row's start. Output: keys, current_rows, breaks, for offending keys only.
 
     Each version gets its position in its key's order from :func:`position_in_group`
-    over start day and version packed into one number (ranges of 32 days), and
-    meets its successor through an equi-join on (key, position + 1), so even a key
-    with a very long history is spread over many tasks.
+    over start day and version packed into one number (a window per key while the
+    longest history fits one task, ranges of 32 days beyond that), and meets its
+    successor through an equi-join on (key, position + 1), so even a key with a very
+    long history is spread over many tasks.
     """
     from tablekit.operators.ranking import position_in_group
 
@@ -104,7 +105,8 @@ def integrity_breaks(dim: DataFrame, keys: Sequence[str], start: str = "start_da
     day = F.unix_date(F.col(start)).cast("long")
     order = day * F.lit(DAY_SLOTS) + (F.col(version).cast("long") + F.lit(DAY_SLOTS // 2))
     rows = dim.select(*keys, start, end, current, order.alias("_order"))
-    numbered = position_in_group(rows, keys, "_order", "_pos", bucket_width=DAY_SLOTS * 32)
+    longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    numbered = position_in_group(rows, keys, "_order", "_pos", bucket_width=DAY_SLOTS * 32, largest_group=longest)
     successor = numbered.select(*[F.col(k).alias(f"_next_{k}") for k in keys],
                                 (F.col("_pos") - 1).alias("_prev_pos"), F.col(start).alias("_next_start"))
     cond = [numbered["_pos"] == successor["_prev_pos"]]

@@ -279,3 +279,12 @@ def test_integrity_breaks_cases(spark):
     dim = spark.createDataFrame(rows, "k int, start_date date, end_date date, is_current boolean, version int")
     got = {r.k: (r.current_rows, r.breaks) for r in integrity_breaks(dim, ["k"]).collect()}
     assert got == {2: (1, 1), 3: (2, 1), 4: (0, 1), 5: (0, 0)}
+
+
+def test_range_numbering_path_gives_the_same_answers(spark, monkeypatch):
+    from tablekit.operators import ranking
+
+    monkeypatch.setattr(ranking, "WINDOW_GROUP_ROWS", 0)
+    test_integrity_breaks_cases(spark)
+    test_rank_within_matches_windows(spark)
+    test_running_total_matches_rows_frame(spark)
