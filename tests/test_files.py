@@ -77,3 +77,26 @@ def test_pivot_table_listed_and_found_values(spark):
     found = pivot_table(facts, ["ship_mode_id"], "order_status", "quantity")
     statuses = {r.order_status for r in facts.select("order_status").distinct().collect()}
     assert set(found.columns) - {"ship_mode_id"} == {s if s is not None else "null" for s in statuses}
+
+
+def test_csv_files_with_crlf_and_headers(spark):
+    folder = tempfile.mkdtemp(prefix="crlf-")
+    # Made-up people rows with Windows line ends, a quoted comma and a malformed age.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write('id,name,age,salary\r\n1,"Lee, Kim",30,100.5\r\n2,Ann,3.5,200\r\n\r\n')
+    records = csv_file_records(spark, folder, landing.PEOPLE_FIELDS)
+    rows = sorted((r.id, r.name, r.age, r.salary, r.corrupt_record)
+                  for r in parse_csv(records, landing.PEOPLE_SCHEMA).collect())
+    assert rows == [(1, "Lee, Kim", 30, 100.5, None), (2, "Ann", None, 200.0, "2,Ann,3.5,200")]
+
+
+def test_command_line_lists_and_runs(spark, capsys):
+    from tablekit.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "sales_by_category:" in listed and "first_purchase_position:" in listed
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
+    assert main(["run", "sales_by_category", data_dir("sf0.01"), out]) == 0
+    assert spark.read.parquet(out).count() == 6
+    assert main(["run", "no_such_report", data_dir("sf0.01"), out + "-x"]) == 2
