@@ -1,0 +1,86 @@
+"""Streaming deduplication of redelivered messages: keep each message's earliest arrival.
+
+A redelivered message repeats its key and value at a later position. Per
+(key, value) the state keeps the earliest arrival seen so far; it is emitted once
+the event-time watermark has passed it by the allowed delay, so no earlier copy
+can still come, and the state then stays as a tombstone for ``retention`` so that
+later copies are dropped instead of emitted again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+_STATE = "ts long, part int, off long, emitted boolean"
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], time_col: str = "broker_ts",
+                   partition_col: str = "kpartition", offset_col: str = "koffset",
+                   delay: str = "10 minutes", retention_ms: int = 24 * 3600 * 1000) -> DataFrame:
+    """One row per distinct ``keys`` value: the earliest (time, partition, offset) arrival.
+
+    Rows: the keys plus ``partition_col``, ``offset_col`` and ``time_col``. Output is
+    append-only; each message is emitted once, when the watermark (latest arrival
+    minus ``delay``) passes its first arrival by ``delay``. Copies arriving within
+    ``retention_ms`` after that are dropped. Messages newer than that at the end of
+    the input stay in state until later arrivals move the watermark on.
+    """
+    keys = list(keys)
+    delay_ms = _duration_ms(delay)
+    out_schema = ", ".join([f"{k} {stream.schema[k].dataType.simpleString()}" for k in keys]
+                           + [f"{partition_col} int", f"{offset_col} long", f"{time_col} timestamp"])
+    timed = stream.withWatermark(time_col, delay).select(
+        *keys, F.col(partition_col).cast("int").alias(partition_col),
+        F.col(offset_col).cast("long").alias(offset_col), time_col, F.unix_micros(time_col).alias("_ts"))
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            ts, part, off, emitted = state.get
+            if emitted:
+                state.remove()
+                return
+            state.update((ts, part, off, True))
+            state.setTimeoutTimestamp(_after_watermark(state, ts // 1000 + delay_ms + retention_ms))
+            yield _row(keys, key, partition_col, offset_col, time_col, ts, part, off)
+            return
+        best = state.get if state.exists else None
+        if best is not None and best[3]:
+            for _ in batches:
+                pass
+            return
+        for pdf in batches:
+            top = pdf.sort_values(["_ts", partition_col, offset_col]).iloc[0]
+            candidate = (int(top["_ts"]), int(top[partition_col]), int(top[offset_col]), False)
+            if best is None or candidate[:3] < best[:3]:
+                best = candidate
+        state.update(best)
+        state.setTimeoutTimestamp(_after_watermark(state, best[0] // 1000 + delay_ms))
+        return
+        yield
+
+    return timed.groupBy(*keys).applyInPandasWithState(
+        step, out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _after_watermark(state: GroupState, when_ms: int) -> int:
+    """A timeout no earlier than just after the current watermark (which Spark requires)."""
+    return max(when_ms, state.getCurrentWatermarkMs() + 1)
+
+
+def _row(keys, key, partition_col, offset_col, time_col, ts, part, off) -> pd.DataFrame:
+    data = {k: [v] for k, v in zip(keys, key)}
+    data[partition_col] = [part]
+    data[offset_col] = [off]
+    data[time_col] = [pd.Timestamp(ts, unit="us", tz="UTC")]
+    return pd.DataFrame(data)
+
+
+def _duration_ms(text: str) -> int:
+    amount, unit = text.split()
+    scale = {"second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+    return int(amount) * scale[unit.rstrip("s")]
