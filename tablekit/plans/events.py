@@ -233,7 +233,8 @@ def event_redelivery_dedup(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct (key, value) message: its earliest arrival, value as text.
 
     An aggregation of the smallest (arrival, partition, offset) per (key, value):
-    redelivered copies are merged map-side before the shuffle.
+    redelivered copies are merged map-side before the shuffle. On a live feed,
+    :func:`tablekit.streaming.dedup.first_arrivals` gives the same rows as a stream.
     """
     feed = _feed(spark, base)
     first = best_per_group(feed, ["msg_key", "value"],
