@@ -632,3 +632,51 @@ def order_status_cleanup(spark: SparkSession, base: str) -> DataFrame:
     return _facts(spark, base).groupBy(status.alias("status")).agg(
         F.count(F.lit(1)).alias("order_lines"), F.count_distinct("order_status").alias("raw_spellings"),
         _money("sales").alias("sales"))
+
+
+PRODUCT_PRICE_DRIFT_SQL = """
+SELECT f.product_id, p.unit_price AS list_price, count(*) AS order_lines,
+       count(*) FILTER (WHERE f.unit_price <> p.unit_price) AS drift_lines,
+       count(*) FILTER (WHERE f.unit_price <> p.unit_price) / count(*) AS drift_share
+FROM order_facts f JOIN products p ON f.product_id = p.product_id
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE f.unit_price <> p.unit_price) > 0
+"""
+
+
+def product_price_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Products whose order lines carry a unit price other than the product's list price.
+
+    Each line is compared with its product's price (a keyed join: broadcast while the
+    product list is small, hot products salted beyond that), then counted per product.
+    """
+    f = _facts(spark, base).select("product_id", "unit_price")
+    prices = read_table(spark, base, "products").select("product_id", F.col("unit_price").alias("list_price"))
+    lines = join_keyed(f, prices, "product_id", materialize=False)
+    drift = F.col("unit_price") != F.col("list_price")
+    per_product = lines.groupBy("product_id", "list_price").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.count_if(drift).alias("drift_lines"))
+    return per_product.where(F.col("drift_lines") > 0) \
+        .withColumn("drift_share", F.col("drift_lines") / F.col("order_lines"))
+
+
+TERRITORY_ZONE_SALES_SQL = """
+SELECT t.region, t.zone, t.geo_id IS NOT NULL AS known_territory, count(*) AS order_lines,
+       sum(CAST(f.sales AS DOUBLE)) AS sales
+FROM order_facts f LEFT JOIN territories t ON f.geo_id = t.geo_id
+GROUP BY 1, 2, 3
+"""
+
+
+def territory_zone_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines and sales per region and zone; lines whose territory is NULL or unknown
+    form their own row (known_territory false).
+
+    Lines are counted per territory key first, so only one row per key meets the
+    territory list.
+    """
+    per_geo = _facts(spark, base).groupBy("geo_id").agg(
+        F.count(F.lit(1)).alias("order_lines"), _money("sales").alias("sales"))
+    t = read_table(spark, base, "territories").select("geo_id", "region", "zone", F.lit(True).alias("_known"))
+    joined = lookup_join(per_geo, t, "geo_id", "left", SMALL_DIMENSION_ROWS)
+    return joined.groupBy("region", "zone", F.coalesce("_known", F.lit(False)).alias("known_territory")).agg(
+        F.sum("order_lines").alias("order_lines"), F.sum("sales").alias("sales"))
