@@ -26,7 +26,7 @@ from tablekit.llm.words import as_long, mix, shingle_sets, text_slices
 from tablekit.operators.joins import broadcast_if_bounded
 
 # Sketch words that may be left out for being frequent.
-SPARE = 8
+SPARE = 24
 # Beyond so many documents a sketch word counts as equally frequent.
 FREQUENT = 1 << 16
 _EDGES: dict[int, np.ndarray] = {}
@@ -191,3 +191,19 @@ def near_text_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     ids = smallest.join(heads, "root").select("node", "component_id")
     return (sets.where("node IS NOT NULL").join(ids, "node", "left").select("doc_id", "n_shingles", "component_id")
             .union(sets.where("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
+
+
+def one_per_group(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """``documents`` with one document of each group of near copies, the one with the smallest doc_id.
+
+    Of rows that share a doc_id one stays; rows without doc_id all stay.
+    """
+    groups = saved(near_text_groups(documents, percent), "groups")
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = documents.join(broadcast_if_bounded(copies), "doc_id", "left_anti").select(documents.columns)
+    repeated = saved(groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_bounded(repeated)
+    return kept.join(repeated, "doc_id", "left_anti").select(documents.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"]))

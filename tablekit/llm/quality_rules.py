@@ -167,28 +167,58 @@ def fit_trees(x: np.ndarray, y: np.ndarray, signs: list[int], trees: int = 60, d
     return Trees(feature, threshold, value, start)
 
 
-def quality_verdicts(documents: DataFrame, labels: DataFrame, least: float = 0.5, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Trees | None:
+    """Trees for ``labels`` (doc_id, quality), from at most ``sample_rows`` labelled documents.
+
+    None if these do not hold both qualities, 0 and 1; other values are ignored.
+    """
+    chosen = saved(labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
+                   .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), "labels")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id")
+    known = text_statistics(texts).where(~_failed(F)).dropDuplicates(["doc_id"]).join(F.broadcast(chosen), "doc_id")
+    known = known.select("doc_id", "quality", *FEATURES).toPandas().sort_values("doc_id")
+    if known["quality"].nunique() < 2:
+        return None
+    return fit_trees(known[list(FEATURES)].to_numpy(float), known["quality"].to_numpy(float), list(FEATURES.values()))
+
+
+def quality_verdicts(documents: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, the columns ``COUNTS``, base_failed, score and kept.
 
     A document fails the fixed rules with fewer than 20 words, or if over 30 % of its words lie in
     runs of eight words that it has twice or more. Others are kept if the trees' ``score`` is
-    ``least`` or more. ``labels`` has doc_id and quality (0 or 1; others are ignored). With
-    labels of one kind only, or none, every document that passes the rules is kept. Missing texts
-    count as empty; repeated rows get the same verdict. Other columns are ignored.
+    ``least`` or more. ``labels`` has doc_id and quality (0 or 1). With labels of one kind only,
+    or none, every document that passes the rules is kept. Missing texts count as empty;
+    repeated rows get the same verdict. Other columns are ignored.
     """
-    rows = saved(text_statistics(documents), "statistics")
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    chosen = (labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    known = rows.where(~failed).dropDuplicates(["doc_id"]).join(chosen, "doc_id").orderBy("doc_id").select("quality", *FEATURES).toPandas()
-    trees = fit_trees(known[list(FEATURES)].to_numpy(float), known["quality"].to_numpy(float), list(FEATURES.values())) if (
-        known["quality"].nunique() == 2) else None
+    trees = fit_quality(documents, labels)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            yield part[["doc_id", *COUNTS, "base_failed"]].assign(
-                score=trees.score(part[list(FEATURES)].to_numpy(float)) if trees else 1.0)
+            yield part[["doc_id", *COUNTS]].assign(
+                base_failed=_failed(part), score=trees.score(part[list(FEATURES)].to_numpy(float)) if trees else 1.0)
 
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, score double"
-    scored = rows.withColumn("base_failed", failed).mapInPandas(run, schema)
+    scored = text_statistics(documents).mapInPandas(run, schema)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
+
+
+def passing(documents: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` that :func:`quality_verdicts` keeps, unchanged."""
+    trees = fit_quality(documents, labels)
+
+    def run(column: pa.Array) -> pa.Array:
+        kept = []
+        for texts in text_slices(iter([pa.RecordBatch.from_arrays([column], ["text"])])):
+            found = text_counts(texts)
+            score = trees.score(np.stack([found[f] for f in FEATURES], 1)) if trees else np.ones(len(texts.batch))
+            kept += (~_failed(found) & (score >= least)).tolist()
+        return pa.array(kept, pa.bool_())
+
+    return documents.where(F.arrow_udf(run, "boolean")("text"))
+
+
+def _failed(counts):
+    """The fixed rules, on numpy or pandas columns, or on Spark's if given its functions."""
+    words, repeated = (counts.col(c) if counts is F else counts[c] for c in ("n_words", "n_repeat_words"))
+    return (words < 20) | (100 * repeated > 30 * words)

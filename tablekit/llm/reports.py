@@ -11,10 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import near_texts, packing, sanitise, shards
+from tablekit.llm import near_texts, packing, quality_rules, sanitise, shards, source_mixing, subwords
 from tablekit.sources.tables import read_table
 
 
+# The share of all tokens that each language should have.
+LANGUAGE_SHARES = {"en": 0.5, "fr": 0.18, "de": 0.18, "es": 0.14}
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its shingle set and its group of near copies."""
     return near_texts.near_text_groups(read_table(spark, folder, "documents"))
@@ -49,3 +53,26 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its shard of 24 and its slot there."""
     return shards.balanced_shards(read_table(spark, folder, "documents"))
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its text statistics and whether rules and trees keep it."""
+    return quality_rules.quality_verdicts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its tokens, its rate and how often it is repeated to meet ``LANGUAGE_SHARES``."""
+    documents = read_table(spark, folder, "documents")
+    labels = documents.select("doc_id", F.col("lang").alias("label"))
+    return source_mixing.domain_rates(documents, labels, LANGUAGE_SHARES).select("doc_id", "n_tokens", "odds", "rate", "copies")
+
+
+def quality_classifier_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with a score for quality label 1, learned from four fifths of the labels.
+
+    The documents whose CRC-32 of the id is divisible by 5 are held out from learning.
+    """
+    documents, held_out = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = subwords.quality_scores(documents, read_table(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
