@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import near_texts, packing, quality_rules, sanitise, shards, source_mixing, subwords
+from tablekit.llm import near_texts, packing, quality_rules, sanitise, shards, source_mixing, subwords, text_model
 from tablekit.sources.tables import read_table
 
 
@@ -76,3 +76,12 @@ def quality_classifier_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = subwords.quality_scores(documents, read_table(spark, folder, "labels").where(~held_out))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its log10 probability, learned from six sevenths of the documents.
+
+    The documents whose CRC-32 of the id leaves 2 when divided by 7 are held out from learning.
+    """
+    return text_model.text_scores(read_table(spark, folder, "documents"),
+                                  "crc32(cast(cast(doc_id AS string) AS binary)) % 7 = 2", "lang")
