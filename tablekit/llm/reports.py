@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import near_texts, packing, quality_rules, sanitise, shards, source_mixing, subwords, text_model
+from tablekit.llm import (near_texts, near_vectors, packing, quality_rules, sanitise, shards, source_mixing, subwords,
+                          text_model)
 from tablekit.sources.tables import read_table
 
 
@@ -24,6 +25,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_texts.near_text_groups(read_table(spark, folder, "documents"))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its links to near ones of its label, and its group."""
+    return near_vectors.near_vector_groups(read_table(spark, folder, "embeddings"))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every piece of every document with a checksum of its token ids and its place in a sequence.
 
