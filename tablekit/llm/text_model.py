@@ -236,12 +236,15 @@ def text_scores(documents: DataFrame, held_out: str, group: str | None = None) -
 
     schema = "hash long, n long, base double, " + ", ".join(f"{g} double" for g in names)
     valued = saved(vocabulary.mapInArrow(value, schema), "word-scores")
-    frequent = valued.where("n > 1").orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).toPandas()
-    frequent = frequent.assign(hash=frequent["hash"].to_numpy().view(np.uint64)).sort_values("hash")
+    # The count that about FREQUENT_WORDS words exceed; those that reach it only are left to the join.
+    reach = valued.agg(F.percentile_approx("n", max(0.0, 1 - FREQUENT_WORDS / max(1, sums[0])), 100_000)).first()[0] or 0
+    frequent = valued.where(F.col("n") > max(1, reach)).toArrow()
+    frequent = {c: frequent[c].to_numpy() for c in frequent.column_names}
+    order = np.argsort(frequent["hash"].view(np.uint64))
     end_counts = np.array([[ends.get(k, 0) for k in range(groups)]], float)
     end = known([b""], np.array([float(texts)]), end_counts)
-    hashes = frequent["hash"].to_numpy()
-    table = np.column_stack([np.ones(len(hashes)), frequent[["base", *names]].to_numpy(float)])
+    hashes = frequent["hash"].view(np.uint64)[order]
+    table = np.column_stack([np.ones(len(hashes)), *(frequent[c][order] for c in ("base", *names))])
     last = np.array([texts > 0, end[0][0], *end[1][0]], float)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
