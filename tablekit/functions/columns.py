@@ -18,7 +18,7 @@ ENGLISH_MONTHS = [
 # English weekday names, Monday first (ISO-8601 day 1 to 7).
 ENGLISH_WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-_ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|\+00:00)?$"
+_ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]+)?(Z|\+00:00)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -63,9 +63,14 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
+def trimmed(text: Column | str) -> Column:
+    """Text without white space of any kind (tabs and line breaks too) around it."""
+    return F.regexp_extract(_col(text), r"(?Us)^\s*+(.*?)\s*+\z", 1)
+
+
 def strict_iso_date(text: Column | str) -> Column:
     """``yyyy-MM-dd`` text (surrounding white space ignored) that exists in the calendar, else NULL."""
-    t = F.trim(_col(text))
+    t = trimmed(text)
     return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 

@@ -22,11 +22,15 @@ _NUMBER = r"^(BIGINT|DOUBLE|DECIMAL)"
 
 def json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one complete JSON object, else NULL."""
-    # Text that parses as JSON and is wrapped in braces is one object; the text
-    # test is much cheaper than asking the parsed value for its schema.
+    # The parser stops after the first value, so the text is read as the first element of
+    # an array whose second is a marker: anything after the object displaces it.
     ws = F.lit(JSON_WHITESPACE)
     braced = F.ltrim(text, ws).startswith("{") & F.rtrim(text, ws).endswith("}")
-    return F.when(braced, F.try_parse_json(text))
+    marker = F.hex(F.xxhash64(text))  # which the text cannot hold by chance
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
+    alone = F.transform(F.array(framed), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == marker, F.try_variant_get(v, "$[0]", "variant")))
+    return F.when(braced, F.get(alone, 0))
 
 
 def _path(name: str) -> str:

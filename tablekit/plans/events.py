@@ -17,7 +17,7 @@ from tablekit.operators.ranking import best_per_group, first_position
 from tablekit.operators.skew import partition_profile
 from tablekit.session import fresh_dir
 from tablekit.sources.feed import EVENT_FIELDS, decode_events
-from tablekit.sources.tables import read_saved, read_table, scan_is_narrow, spread_for_cpu
+from tablekit.sources.tables import read_saved, read_table
 from tablekit.streaming.events import read_feed_files, run_to_completion, windowed_counts, write_append
 
 FEED = "app_event_feed"
@@ -52,17 +52,13 @@ e AS (SELECT *, CASE WHEN regexp_full_match(ts_text,
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, base, FEED))
+    return read_table(spark, base, FEED)
 
 
 def _feed_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The stored feed as a file stream, spread over all cores when its files scan narrowly
-    (as :func:`spread_for_cpu` does for batch reads; a Kafka source would use its own
-    ``minPartitions`` option instead)."""
-    stored = read_table(spark, base, FEED)
-    stream = read_feed_files(spark, base, stored.schema, file_glob=f"{FEED}.parquet")
-    narrow = scan_is_narrow(stored)
-    return stream.repartition(narrow) if narrow else stream
+    """The stored feed as a file stream, whether the table is one file or a folder of them."""
+    # A stream takes folders and patterns, but no single file: the pattern names either.
+    return read_feed_files(spark, f"{base.rstrip('/')}/{FEED}.parque[t]", read_table(spark, base, FEED).schema)
 
 
 def _decoded(feed: DataFrame, names: list[str], keep=("kpartition", "koffset"), with_time: bool = True):
@@ -198,7 +194,7 @@ SELECT kpartition, koffset, user_id, event_type, event_time FROM e
 def events_repartition_by_user(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
     """Decoded events hash-partitioned by user; the rows are unchanged.
 
-    Users holding 2% of the messages or more are additionally spread over 16
+    Users holding 2% of the messages or more, and messages without a user, are spread over all
     partitions by a hash of the message position, so no partition receives a
     whole hot user; per-user work on those users merges partial results. Hot
     users are found by counting the raw message keys (the user id bytes), which
@@ -208,16 +204,16 @@ def events_repartition_by_user(spark: SparkSession, base: str, partitions: int |
     events = _decoded(feed, ["user_id", "event_type"])
     keys = read_table(spark, base, FEED).select(F.col("msg_key").cast("string").alias("user_id"))
     hot = [h[0] for h in hot_keys(keys, "user_id", min_share=0.02)]
-    spread = F.when(F.col("user_id").isin(hot), F.pmod(F.xxhash64("kpartition", "koffset"), F.lit(16))) \
-        .otherwise(F.lit(0)) if hot else F.lit(0)
-    keyed = events.withColumn("_spread", spread)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.when(F.col("user_id").isNull() | F.col("user_id").isin(hot),
+                    F.pmod(F.xxhash64("kpartition", "koffset"), F.lit(n))).otherwise(F.lit(0))
+    keyed = events.withColumn("_spread", spread)
     return keyed.repartition(n, "user_id", "_spread").select(
         "kpartition", "koffset", "user_id", "event_type", "event_time")
 
 
 def partition_row_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Rows and summed amount per physical partition of the decoded events."""
+    """Rows and summed amount per partition in which the stored feed is read."""
     events = _decoded(_feed(spark, base), ["amount"], with_time=False)
     return partition_profile(events, "amount")
 

@@ -6,7 +6,7 @@ compare exactly as stored and rows without a user name are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.activity import (
@@ -149,3 +149,20 @@ def login_weekly_retention(spark: SparkSession, base: str) -> DataFrame:
     return active.join(cohorts, "cohort_week").select(
         "cohort_week", "week_offset", "active_users", "cohort_users",
         (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+LOGIN_SESSION_GAPS_SQL = """
+SELECT user_name, CAST(max(coalesce(login_date - previous - 1, 0)) AS INT) AS longest_gap_days FROM (
+  SELECT user_name, login_date, lag(login_date) OVER (PARTITION BY user_name ORDER BY login_date) AS previous
+  FROM (SELECT DISTINCT user_name, login_date FROM logins WHERE user_name IS NOT NULL AND login_date IS NOT NULL))
+GROUP BY 1
+"""
+
+
+def login_session_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per user, the most successive days without a login between the first and the last login."""
+    days = _logins(spark, base).where("user_name IS NOT NULL AND login_date IS NOT NULL").select("user_name", "login_date")
+    # Days are made distinct before the shuffle, so a heavy account is no longer than the calendar.
+    previous = F.lag("login_date").over(Window.partitionBy("user_name").orderBy("login_date"))
+    gaps = days.distinct().withColumn("gap", F.datediff("login_date", previous) - 1)
+    return gaps.groupBy("user_name").agg(F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_days"))

@@ -27,7 +27,7 @@ from tablekit.operators.star import date_dimension, star_report
 from tablekit.operators.subqueries import where_in, where_not_exists
 from tablekit.operators.windows import period_change, trend_labels, with_neighbours
 from tablekit.session import fresh_dir
-from tablekit.sources.tables import read_table
+from tablekit.sources.tables import read_saved, read_table, write_table
 
 # Fixed-size dimensions (a handful of ship modes, a few dozen territories) are
 # broadcast only up to this many rows; beyond it they are joined by shuffle.
@@ -680,3 +680,88 @@ def territory_zone_sales(spark: SparkSession, base: str) -> DataFrame:
     joined = lookup_join(per_geo, t, "geo_id", "left", SMALL_DIMENSION_ROWS)
     return joined.groupBy("region", "zone", F.coalesce("_known", F.lit(False)).alias("known_territory")).agg(
         F.sum("order_lines").alias("order_lines"), F.sum("sales").alias("sales"))
+
+
+# ------------------------------------------------------------------ pivots, status steps, reactivation
+
+MONTHLY_CATEGORY_PIVOT_TABLE_SQL = """
+WITH c AS (SELECT strftime(f.order_date, '%Y-%m') AS month, p.category, CAST(f.sales AS DOUBLE) AS sales
+           FROM order_facts f JOIN products p USING (product_id))
+SELECT m.month, k.category, (SELECT sum(sales) FROM c WHERE c.month IS NOT DISTINCT FROM m.month
+                             AND c.category IS NOT DISTINCT FROM k.category) AS sales
+FROM (SELECT DISTINCT month FROM c) m CROSS JOIN (SELECT DISTINCT category FROM c) k
+"""
+
+
+def monthly_category_pivot_table(spark: SparkSession, base: str) -> DataFrame:
+    """Sales per month with a column for every product category found, written as a wide table.
+
+    Each refresh writes a new table that takes the place of the last. The cells of the table
+    written are returned, one row per month and category.
+    """
+    monthly = _facts(spark, base).groupBy("product_id", F.date_format("order_date", "yyyy-MM").alias("month")).agg(
+        _money("sales").alias("sales"))
+    lines = monthly.join(read_table(spark, base, "products").select("product_id", "category"), "product_id")
+    categories = sorted((r[0] for r in lines.select("category").distinct().collect()), key=lambda c: (c is None, c))
+    wide = lines.groupBy("month").agg(*[F.sum(F.when(F.col("category").eqNullSafe(F.lit(c)), F.col("sales"))).alias(f"c{i}")
+                                        for i, c in enumerate(categories)])
+    named = wide.toDF("month", *[f"category {c}" if c is not None else "no category" for c in categories])
+    target = fresh_dir(spark, "monthly-categories")
+    write_table(named, target)
+    table = read_saved(spark, target)
+    cells = [F.struct(F.lit(c).cast("string").alias("category"), F.col(f"`{n}`").alias("sales"))
+             for c, n in zip(categories, table.columns[1:])]
+    cells = F.array(*cells) if cells else F.array().cast("array<struct<category:string,sales:double>>")
+    return table.select("month", F.explode(cells).alias("cell")).select("month", "cell.category", "cell.sales")
+
+
+PIVOT_COUNTRIES = {"usa": "United States", "china": "China", "canada": "Canada", "mexico": "Mexico", "india": "India"}
+
+PRODUCT_COUNTRY_PIVOT_SQL = "SELECT f.product_id" + "".join(
+    f", sum(CAST(f.sales AS DOUBLE)) FILTER (s.country = '{country}') AS {column}" for column, country in PIVOT_COUNTRIES.items()
+) + " FROM order_facts f JOIN shoppers s USING (customer_id) GROUP BY 1"
+
+
+def product_country_pivot(spark: SparkSession, base: str, countries: dict[str, str] | None = None) -> DataFrame:
+    """Sales of every product in the listed countries (output column -> country), one column each."""
+    countries = countries or PIVOT_COUNTRIES
+    lines = _facts(spark, base).groupBy("customer_id", "product_id").agg(_money("sales").alias("sales")).join(
+        read_table(spark, base, "shoppers").select("customer_id", "country"), "customer_id")
+    wide = lines.groupBy("product_id").pivot("country", list(countries.values())).agg(F.sum("sales"))
+    return wide.toDF("product_id", *countries)
+
+
+ORDER_STEPS = [("Pending", 1), ("Shipped", 2), ("Delivered", 3), ("Returned", 4)]
+
+ORDER_STATUS_STEPS_SQL = f"""
+SELECT f.order_status, s.step, count(*) AS order_lines
+FROM (VALUES {', '.join(map(str, ORDER_STEPS))}) AS s(order_status, step) RIGHT JOIN order_facts f USING (order_status)
+GROUP BY 1, 2
+"""
+
+
+def order_status_steps(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines per stored status with its step in ``ORDER_STEPS``; statuses outside the list have none."""
+    steps = spark.createDataFrame(ORDER_STEPS, "order_status string, step int")
+    counts = _facts(spark, base).groupBy("order_status").agg(F.count(F.lit(1)).alias("order_lines"))
+    return steps.join(counts, "order_status", "right").select("order_status", "step", "order_lines")
+
+
+SHOPPER_REACTIVATION_SQL = """
+SELECT customer_id, previous_order_date, last_order_date, CAST(last_order_date - previous_order_date AS INT) AS gap_days FROM (
+  SELECT customer_id, order_date AS last_order_date,
+         lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS previous_order_date,
+         row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC) AS place
+  FROM (SELECT DISTINCT customer_id, order_date FROM order_facts WHERE customer_id IS NOT NULL AND order_date IS NOT NULL))
+WHERE place = 1 AND last_order_date - previous_order_date > 90
+"""
+
+
+def shopper_reactivation(spark: SparkSession, base: str) -> DataFrame:
+    """Shoppers whose latest order day came more than 90 days after the one before."""
+    # A set of days holds each once and is built before the shuffle, so it is no longer than the calendar.
+    days = _facts(spark, base).where("customer_id IS NOT NULL").groupBy("customer_id").agg(
+        F.sort_array(F.collect_set("order_date"), asc=False).alias("days"))
+    last, previous = F.get("days", F.lit(0)), F.get("days", F.lit(1))
+    return days.select("customer_id", previous.alias("previous_order_date"), last.alias("last_order_date"),
+                       F.datediff(last, previous).alias("gap_days")).where("gap_days > 90")

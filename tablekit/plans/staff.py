@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.functions.columns import strict_iso_date
+from tablekit.functions.columns import strict_iso_date, trimmed
 from tablekit.operators.joins import join_keyed, lookup_join, pairs_summing_to, with_parent
 from tablekit.operators.quality import apply_rules, flag_nulls, split_rules
 from tablekit.operators.ranking import nth_per_group, rank_within, running_total_within
@@ -17,7 +17,7 @@ from tablekit.operators.subqueries import (
     where_not_in,
 )
 from tablekit.session import fresh_dir
-from tablekit.sources.tables import read_saved, read_table, write_table
+from tablekit.sources.tables import read_saved, read_table, write_table, run_sql
 
 # Departments form a short fixed list; broadcast it only below this many rows.
 DEPARTMENT_ROWS = 10_000
@@ -420,8 +420,8 @@ FROM y GROUP BY 1
 
 
 def parsed_join_date(col: str = "join_date") -> F.Column:
-    """Join date text read as ``yyyy-MM-dd`` or ``dd/MM/yyyy`` (surrounding spaces ignored), else NULL."""
-    raw = F.trim(F.col(col))
+    """Join date text read as ``yyyy-MM-dd`` or ``dd/MM/yyyy`` (surrounding white space ignored), else NULL."""
+    raw = trimmed(col)
     return F.coalesce(
         F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw, "yyyy-MM-dd")),
         F.when(raw.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(raw, "dd/MM/yyyy")))
@@ -469,3 +469,15 @@ def department_hiring_by_year(spark: SparkSession, base: str) -> DataFrame:
     d = _departments(spark, base).select("dept_id", "dept_name")
     return lookup_join(hires, d, "dept_id", "left", DEPARTMENT_ROWS).select(
         "dept_id", "dept_name", "join_year", "hires")
+
+
+STAFF_PAY_SQL_REPORT_SQL = """
+SELECT s.emp_id, s.emp_name, m.emp_name AS mgr_name, d.dept_name, d.head_name, s.salary
+FROM staff AS s LEFT JOIN staff AS m ON s.mgr_id = m.emp_id LEFT JOIN departments AS d ON s.dept_id = d.dept_id
+WHERE s.salary > 12000
+"""
+
+
+def staff_pay_sql_report(spark: SparkSession, base: str) -> DataFrame:
+    """Employees earning more than 12,000 with their manager and department head, as one SQL text."""
+    return run_sql(spark, STAFF_PAY_SQL_REPORT_SQL, {n: read_table(spark, base, n) for n in ("staff", "departments")})

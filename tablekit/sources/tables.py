@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,38 +36,10 @@ def read_saved(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Run SQL over DataFrames named in ``tables`` (registered as session views by those names).
-
-    Names resolve case-insensitively, as Spark SQL does; the optimizer plans the
-    SQL and any DataFrame code around it as one query.
-    """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan yields fewer partitions than that.
-
-    Meant for CPU-heavy per-row work (parsing JSON or text) over inputs stored in
-    a few large files. Inputs that already arrive in enough partitions, as any
-    large table does, are returned unchanged, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    narrow = scan_is_narrow(df)
-    return df.repartition(narrow) if narrow else df
-
-
-def scan_is_narrow(df: DataFrame) -> int:
-    """The core count when ``df`` scans into fewer partitions than the session has cores, else 0.
+    """Run SQL over DataFrames by the names in ``tables``.
 
-    Returns 0 as well where the session does not expose its partitioning (a remote
-    Spark Connect session), so callers then leave the input as it is.
+    A name counts where the text reads a table (after FROM or JOIN). The session's own views of the same names stay as they were.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return 0
-    return cores if partitions < cores else 0
+    for name in tables:
+        text = re.sub(rf"(?i)\b(FROM|JOIN)\s+{re.escape(name)}\b", rf"\1 {{{name}}}", text)
+    return spark.sql(text, **tables)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.columns import iso_utc_timestamp, safe_divide, strict_iso_date
 from tablekit.functions.json_fields import json_field, json_object
+from tablekit.functions.udf import safe_udf
 from tablekit.operators.aggregates import conditional_sums, nth_largest, token_counts
 from tablekit.operators.joins import join_keyed, salted_join
 from tablekit.operators.merge import apply_changes, latest_per_key, upsert
@@ -288,3 +289,32 @@ def test_range_numbering_path_gives_the_same_answers(spark, monkeypatch):
     test_integrity_breaks_cases(spark)
     test_rank_within_matches_windows(spark)
     test_running_total_matches_rows_frame(spark)
+
+
+def test_csv_fields_of_hard_lines(spark):
+    # Deliberately broken or huge lines, made up for the test.
+    lines = ['5,O"Neil,33,100', '1,"a ""b"", c",2', ",,", '"open,1', '6,"' + '""' * 20_000 + '",7', "x," * 60_000 + "y"]
+    got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(csv_fields("line")).collect()]
+    assert got[:4] == [["5", 'O"Neil', "33", "100"], ["1", 'a "b", c', "2"], [None] * 3, ['"open', "1"]]
+    assert got[4] == ["6", '"' * 20_000, "7"] and len(got[5]) == 60_001
+
+
+def test_only_one_whole_json_object_counts(spark):
+    # Deliberately corrupted records, made up for the test.
+    good = ['{"id":1}', ' {"id":1}\r', '{"id":1,"x":[{}]}']
+    bad = ['{"id":1} {"id":2}', '{"id":1},{"id":2}', '{"id":1}]{}', '{"id":1} x {}', '[{"id":1}]', '{"id":1', "{}}", None, '{"id":1},"~end~"],{}']
+    df = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    got = [r[0] for r in df.select(json_field(json_object(F.col("line")), "id", "int")).collect()]
+    assert got == [1] * len(good) + [None] * len(bad)
+
+
+def test_times_and_dates_as_text(spark):
+    rows = spark.createDataFrame([("2024-03-01 10:10:60", "\t2024-03-01\n"), ("2024-03-01T10:10:59.1234567890123Z", "2024-02-30")],
+                                 "t string, d string").select(
+        F.unix_micros(iso_utc_timestamp("t")) % 60_000_000, strict_iso_date("d").cast("string")).collect()
+    assert [tuple(r) for r in rows] == [(None, "2024-03-01"), (59_123_456, None)]
+
+
+def test_safe_udf_keeps_whole_numbers_whole(spark):
+    df = spark.createDataFrame([(9007199254740993, 1), (None, 1), (5, 0)], "a long, b int")
+    assert [r[0] for r in df.select(safe_udf(lambda a, b: a // b, "long")("a", "b")).collect()] == [9007199254740993, None, None]
