@@ -24,7 +24,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Pieces packed by one task at a time.
 GROUP_PIECES = 100_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 
 def _byte_letters() -> str:

@@ -1,7 +1,7 @@
 """Words and word shingles of many texts at once, as numpy arrays over Arrow buffers.
 
 A word is a run of bytes other than space and the ASCII controls tab to carriage return.
-Texts are handled in slices of about a megabyte, so memory does not follow the batch size;
+Texts are handled in slices of about a quarter of a megabyte, so memory does not follow the batch size;
 only a single text longer than that makes a slice longer.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[32, *range(9, 14)]] = True
