@@ -17,7 +17,7 @@ from tablekit.operators.subqueries import (
     where_not_in,
 )
 from tablekit.session import fresh_dir
-from tablekit.sources.tables import read_saved, read_table, write_table, run_sql
+from tablekit.sources.tables import read_saved, read_table, run_sql, write_table
 
 # Departments form a short fixed list; broadcast it only below this many rows.
 DEPARTMENT_ROWS = 10_000
