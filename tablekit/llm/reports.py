@@ -70,7 +70,7 @@ def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its tokens, its rate and how often it is repeated to meet ``LANGUAGE_SHARES``."""
     documents = read_table(spark, folder, "documents")
     labels = documents.select("doc_id", F.col("lang").alias("label"))
-    return source_mixing.domain_rates(documents, labels, LANGUAGE_SHARES).select("doc_id", "n_tokens", "odds", "rate", "copies")
+    return source_mixing.domain_rates(documents, labels, LANGUAGE_SHARES, columns=["doc_id"])
 
 
 def quality_classifier_scores(spark: SparkSession, folder: str) -> DataFrame:

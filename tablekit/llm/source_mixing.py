@@ -44,7 +44,8 @@ def solved_steps(rows: DataFrame, shares: list[float], least: float, most_steps:
     return steps
 
 
-def domain_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, float], least: float = 1.0) -> DataFrame:
+def domain_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, float], least: float = 1.0,
+                 columns: list[str] | None = None) -> DataFrame:
     """``documents`` (doc_id, text, ...) with the columns n_tokens, odds, rate and copies added.
 
     ``labels`` has doc_id and label, a domain; ``targets`` gives each domain's share of the tokens,
@@ -53,19 +54,27 @@ def domain_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, flo
     hash of the row), so that it is right on average. No rate is below ``least``: at 1, every
     document stays. If fewer than two domains have labelled documents, every rate is 1.
     Missing texts count as empty, and repeated rows are rows of their own. Columns of the
-    names added are replaced.
+    names added are replaced. With ``columns``, only these of ``documents`` are returned; what is
+    known of the texts is then written once instead of being worked out again.
     """
     total = sum(targets.values())
     model = fit_classifier(documents, labels, list(targets), CLASS_ROWS)
     tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t-\r]++")) + 1
+    names = documents.columns if columns is None else columns
+    added = ["n_tokens", "odds", "rate", "copies"]
+    shown = [F.col(f"`{c}`") for c in names if c not in added] + [F.col(c) for c in added]
+    rows = documents.withColumn("n_tokens", tokens.cast("long"))
     if not model:
-        return documents.withColumns({"n_tokens": tokens.cast("long"), "odds": F.array().cast("array<double>"),
-                                      "rate": F.lit(1.0), "copies": F.lit(1)})
-    rows = documents.withColumn("n_tokens", tokens.cast("long")).withColumn("odds", class_probabilities(F.col("text"), model))
-    steps = solved_steps(saved(rows.select("n_tokens", "odds"), "odds"), [t / total for t in targets.values()], least)
+        return rows.withColumns({"odds": F.array().cast("array<double>"), "rate": F.lit(1.0), "copies": F.lit(1)}).select(*shown)
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
-    return (rows.withColumn("rate", _rate(F.col("odds"), steps, least))
-            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")))
+    rows = rows.withColumn("odds", class_probabilities(F.col("text"), model)).withColumn("_chance", chance)
+    if columns is not None:
+        rows = known = saved(rows.select(*[F.col(f"`{c}`") for c in names if c not in added], "n_tokens", "odds", "_chance"), "odds")
+    else:
+        known = saved(rows.select("n_tokens", "odds"), "odds")
+    steps = solved_steps(known, [t / total for t in targets.values()], least)
+    rows = rows.withColumn("rate", _rate(F.col("odds"), steps, least))
+    return rows.withColumn("copies", F.floor(F.col("rate") + F.col("_chance")).cast("int")).select(*shown)
 
 
 def mixed(documents: DataFrame, labels: DataFrame, targets: dict[str, float], least: float = 1.0) -> DataFrame:

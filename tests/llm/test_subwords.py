@@ -42,6 +42,9 @@ def test_rates_meet_the_targets_and_keep_every_document(spark):
         tokens[r.lang] += r.n_tokens * r.rate
     total = sum(tokens.values())
     assert abs(tokens["xx"] / total - 0.5) < 0.03 and abs(tokens["yy"] / total - 0.25) < 0.03
+    short = domain_rates(df, labels, targets, columns=["doc_id"])
+    assert short.columns == ["doc_id", "n_tokens", "odds", "rate", "copies"]
+    assert sorted(short.select("doc_id", "copies").collect()) == sorted((r.doc_id, r.copies) for r in out)
     again = mixed(df, labels, targets)
     assert again.columns == df.columns and again.select("doc_id").distinct().count() == len(rows)
     assert mixed(df.where("false"), labels, targets).count() == 0
