@@ -25,7 +25,7 @@ from tablekit.llm.graph import components, saved
 from tablekit.llm.words import as_long, mix, shingle_sets, text_slices
 from tablekit.operators.joins import broadcast_if_bounded
 
-# Sketch words that may be left out for being frequent.
+# Sketch words of a band that may be left out for being frequent.
 SPARE = 24
 # Beyond so many documents a sketch word counts as equally frequent.
 FREQUENT = 1 << 16
@@ -51,7 +51,7 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     Bands of sizes double. Two documents meet in the band of the larger one, so a document
     takes part in its own band and in those that larger partners may be in. Sets that
     share percent of their union differ in at most (100 - percent) / (100 + percent) of the
-    sum of their sizes.
+    sum of their sizes. The lowest six bits of a key are its band.
     """
     n = len(shingles)
     largest = n * 100 // percent
@@ -67,6 +67,7 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             edges = _EDGES[words] = (np.arange(words + 1, dtype=object) * (1 << 64) // words)[:-1].astype(np.uint64)
         at = np.append(np.searchsorted(shingles, edges), n)
         keys = mix((parity[at[1:]] ^ parity[at[:-1]]) + mix(np.arange(words, dtype=np.uint64) + np.uint64(band << 40)))
+        keys = keys & ~np.uint64(63) | np.uint64(band)
         keep = differ + 1 + SPARE
         if keep < words:
             weight = np.minimum(np.diff(at), 0xFFFF).astype(np.uint64) << np.uint64(48) | keys >> np.uint64(16)
@@ -159,7 +160,7 @@ def near_text_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     shared = saved(keys.sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long, size int"),
                    "sketch-words")
     # A document's words by how many documents have them; the sum tells how typical it is.
-    own = Window.partitionBy("node")
+    own = Window.partitionBy("node", F.col("key").bitwiseAND(63))  # the band, see sketch_keys
     ranked = shared.withColumns({
         "place": F.row_number().over(own.orderBy(F.desc("size"), "key")), "weight": F.sum("size").over(own)})
     kept = saved(ranked.where(F.col("place") > SPARE).select("key", "node", "weight"), "rare-words")
