@@ -10,6 +10,10 @@ words is an ordinary hash join, done per band of document sizes, and no link is
 Of the words that must be equal, all but one may be left out, if every document leaves out
 by the same order. The sketches first leave out the words made of the fewest shingles, then
 those found in the most documents: the ones that unrelated documents share.
+
+Documents that share a sketch word without being similar still occur, as variants of one text
+that have drifted apart. These few are joined once more on their rarest shingles: two
+similar sets cannot differ in as many shingles as are compared then.
 """
 
 from __future__ import annotations
@@ -124,6 +128,53 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(held_k, held_n, np.full(len(held_k), FREQUENT if held_k[0] == frequent else len(held_k)))
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in text_slices(batches):
+        sets = list(shingle_sets(texts))
+        nodes = np.repeat(texts.batch.column("node").to_numpy(), [len(s) for s in sets])
+        yield pa.RecordBatch.from_arrays([as_long(np.concatenate(sets)), pa.array(nodes)], ["key", "node"])
+
+
+def _counted(keys: DataFrame) -> DataFrame:
+    """The distinct (key, node) of keys that several nodes have, with how many as ``size``."""
+    return (keys.repartition("key").sortWithinPartitions("key", "node")
+            .mapInArrow(_shared, "key long, node long, size int"))
+
+
+def _rare_shingles(nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(key, node, root, class, partner): keys of which similar ``nodes`` (node, root, n) share at least one,
+    where the class of each is the partner of the other.
+
+    Sets of n and m shingles that are similar have percent * (n + m) / (100 + percent) in
+    common, so they meet in the rarest ones that are left when all but one of these are taken
+    away. Fewer are needed the larger the partner, hence a key per class of partner sizes.
+    A class holds the sizes with the same five leading bits and is named by the smallest.
+    """
+    def class_of(size: str) -> str:
+        return f"shiftleft(shiftright({size}, greatest(length(bin({size})) - 5, 0)), greatest(length(bin({size})) - 5, 0))"
+
+    shared = saved(_counted(texts.join(nodes.select("node"), "node").mapInArrow(_shingles, "key long, node long")),
+                   "shingles")
+    own = Window.partitionBy("node")
+    # Shingles of one node only come first, but meet nobody.
+    ranked = shared.withColumn("place", F.row_number().over(own.orderBy("size", "key")) - F.count("*").over(own))
+    sized = nodes.withColumns({"class": F.expr(class_of("n")), "partner": F.expr(
+        f"array_distinct(transform(sequence(n * {percent} div 100, n * 100 div {percent} + 1), m -> {class_of('m')}))")})
+    least = F.greatest("partner", F.expr(f"n * {percent} div 100"))
+    common = F.ceil(percent * (F.col("n") + least) / (100 + percent) - 1e-6)
+    return (ranked.join(sized, "node").where(F.expr(f"n + place <= n - n * {percent} div 100 + 1"))
+            .withColumn("partner", F.explode("partner")).where(F.col("place") <= 1 - common)
+            .select(F.xxhash64("key", F.least("class", "partner"), F.greatest("class", "partner")).alias("key"),
+                    "node", "root", "class", "partner"))
+
+
+def _divided(placed: DataFrame) -> DataFrame:
+    """The rows (key, node, root, ...) of keys with several roots, with the root that most of them have as ``main``."""
+    roots = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
+    main = roots.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("parts"))
+    return placed.join(main.where("parts > 1").drop("parts"), "key")
+
+
 def _linked(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,13 +203,11 @@ def near_text_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Groups of near copies are never paired out. Every sketch word's documents are compared
     with the one among them that shares most, which links nearly all of a group; then only
-    documents that share a word and are not yet connected are compared.
+    documents that share a word, are not yet connected and have a rare shingle in common are compared.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = saved(rows.mapInArrow(_sets, "doc_id long, n_shingles long, node long"), "shingle-sets")
-    keys = rows.mapInArrow(_keys(percent), "key long, node long").repartition("key")
-    shared = saved(keys.sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long, size int"),
-                   "sketch-words")
+    shared = saved(_counted(rows.mapInArrow(_keys(percent), "key long, node long")), "sketch-words")
     # A document's words by how many documents have them; the sum tells how typical it is.
     own = Window.partitionBy("node", F.col("key").bitwiseAND(63))  # the band, see sketch_keys
     ranked = shared.withColumns({
@@ -166,7 +215,8 @@ def near_text_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     kept = saved(ranked.where(F.col("place") > SPARE).select("key", "node", "weight"), "rare-words")
 
     members = kept.select("node").distinct()
-    first = sets.where("doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    first = sets.where("doc_id IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     chosen = saved(members.join(first, "node"), "members")
     texts = saved(rows.join(broadcast_if_bounded(chosen), "doc_id").select("node", "text")
                   .dropDuplicates(["node"]), "member-texts")
@@ -177,12 +227,14 @@ def near_text_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     found = components(near)
     placed = saved(kept.join(found, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")),
                    "placed")
-    # Of each word, the root with most documents is paired with the others, never with itself.
-    roots = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
-    main = roots.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("parts"))
-    mixed = placed.join(main.where("parts > 1"), "key")
-    others = mixed.where("root != main").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    rest = (others.join(mixed.select("key", F.col("node").alias("b"), F.col("root").alias("root_b")), "key")
+    divided = _divided(placed).select("node", "root").distinct().join(chosen.select("node", "n"), "node")
+    rare = saved(_rare_shingles(saved(divided, "divided"), texts, percent), "rare-shingles")
+    # The root with most documents of a key is paired with the others, never with itself.
+    mixed = _divided(rare)
+    others = mixed.where("root != main").select(
+        "key", F.col("partner").alias("class"), F.col("node").alias("a"), F.col("root").alias("root_a"))
+    partners = mixed.select("key", "class", F.col("node").alias("b"), F.col("root").alias("root_b"))
+    rest = (others.join(partners, ["key", "class"])
             .where("root_a != root_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     more = saved(_verified(rest, texts, percent), "near")
     found = components(near.union(more)) if not more.isEmpty() else found

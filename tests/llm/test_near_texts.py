@@ -65,3 +65,18 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in near_text_groups(df).collect()), key=str)
     assert got == [(2, 2, 2), (4, 2, 2), (4, 2, 2), (None, 2, 2)]
     assert near_text_groups(df.where("false")).count() == 0
+
+
+def test_variants_that_drifted_apart(spark):
+    """Many versions of two texts, about as often just similar enough to each other as not."""
+    rnd = random.Random(3)
+    rows = []
+    for size in (40, 150):
+        text = [f"w{rnd.randrange(10 ** 6)}" for _ in range(size)]
+        for _ in range(90):
+            new = text[: size - rnd.choice([0, 0, size // 8, size // 5])]
+            for _ in range(rnd.randrange(1 + size // 16)):
+                new[rnd.randrange(len(new))] = rnd.choice("abc") + str(rnd.randrange(40))
+            rows.append((len(rows), " ".join(new)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in near_text_groups(df).collect()) == brute_force(rows)
