@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.graph import components, saved
@@ -45,8 +45,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in text_slices(batches):
         sets = list(shingle_sets(texts))
         yield pa.RecordBatch.from_arrays([
-            texts.batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_node(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "node"])
+            texts.batch.column("row"), texts.batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([_node(s) if len(s) else None for s in sets], pa.int64())], ["row", "doc_id", "n_shingles", "node"])
 
 
 def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -205,9 +205,19 @@ def near_text_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     with the one among them that shares most, which links nearly all of a group; then only
     documents that share a word, are not yet connected and have a rare shingle in common are compared.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = saved(rows.mapInArrow(_sets, "doc_id long, n_shingles long, node long"), "shingle-sets")
-    shared = saved(_counted(rows.mapInArrow(_keys(percent), "key long, node long")), "sketch-words")
+    return _grouped(documents, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _row(documents: DataFrame) -> Column:
+    """A hash that only rows with the same doc_id and text share."""
+    return F.xxhash64(documents["doc_id"].cast("long"), documents["text"])
+
+
+def _grouped(documents: DataFrame, percent: int) -> DataFrame:
+    """The columns of :func:`near_text_groups`, the row's hash and ``root``, an id of its group (missing without words)."""
+    rows = documents.select(_row(documents).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sets = saved(rows.mapInArrow(_sets, "row long, doc_id long, n_shingles long, node long"), "shingle-sets")
+    shared = saved(_counted(rows.select("text").mapInArrow(_keys(percent), "key long, node long")), "sketch-words")
     # A document's words by how many documents have them; the sum tells how typical it is.
     own = Window.partitionBy("node", F.col("key").bitwiseAND(63))  # the band, see sketch_keys
     ranked = shared.withColumns({
@@ -215,10 +225,10 @@ def near_text_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     kept = saved(ranked.where(F.col("place") > SPARE).select("key", "node", "weight"), "rare-words")
 
     members = kept.select("node").distinct()
-    first = sets.where("doc_id IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    chosen = saved(members.join(first, "node"), "members")
-    texts = saved(rows.join(broadcast_if_bounded(chosen), "doc_id").select("node", "text")
+    first = sets.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.min("row").alias("row"))
+    chosen = saved(members.join(first, "node").select("node", "n", "row"), "members")
+    texts = saved(rows.join(broadcast_if_bounded(chosen), "row").select("node", "text")
                   .dropDuplicates(["node"]), "member-texts")
 
     hubs = kept.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
@@ -241,22 +251,27 @@ def near_text_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     smallest = first.join(found, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "doc_id")
     heads = smallest.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    ids = smallest.join(heads, "root").select("node", "component_id")
-    return (sets.where("node IS NOT NULL").join(ids, "node", "left").select("doc_id", "n_shingles", "component_id")
-            .union(sets.where("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
+    ids = smallest.join(heads, "root").select("node", "root", "component_id")
+    names = ["row", "doc_id", "n_shingles", "component_id", "root"]
+    alone = sets.where("node IS NULL").withColumns({"component_id": F.col("doc_id"), "root": F.col("node")})
+    return sets.where("node IS NOT NULL").join(ids, "node", "left").select(*names).union(alone.select(*names))
 
 
 def one_per_group(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``documents`` with one document of each group of near copies, the one with the smallest doc_id.
 
-    Of rows that share a doc_id one stays; rows without doc_id all stay.
+    Of rows with the same doc_id and text one stays. Different texts under one doc_id are
+    documents of their own. Rows without doc_id all stay.
     """
-    groups = saved(near_text_groups(documents, percent), "groups")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = documents.join(broadcast_if_bounded(copies), "doc_id", "left_anti").select(documents.columns)
-    repeated = saved(groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
+    groups = saved(_grouped(documents, percent), "groups")
+    heads = groups.where("doc_id = component_id AND root IS NOT NULL")
+    several = heads.groupBy("root").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first != last")
+    copies = broadcast_if_bounded(saved(groups.where("doc_id != component_id").select("row").union(
+        heads.join(several, "root").where("row != first").select("row")).distinct(), "copies"))
+    kept = documents.join(copies, _row(documents) == copies["row"], "left_anti")
+    repeated = saved(groups.where("doc_id IS NOT NULL").groupBy("row").count().where("count > 1").select("row"), "repeated")
     if repeated.isEmpty():
         return kept
     repeated = broadcast_if_bounded(repeated)
-    return kept.join(repeated, "doc_id", "left_anti").select(documents.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"]))
+    return kept.join(repeated, _row(kept) == repeated["row"], "left_anti").union(
+        kept.join(repeated, _row(kept) == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"]))

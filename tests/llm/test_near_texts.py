@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tablekit.llm.near_texts import near_text_groups
+from tablekit.llm.near_texts import near_text_groups, one_per_group
 
 
 def brute_force(rows):
@@ -67,6 +67,24 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert near_text_groups(df.where("false")).count() == 0
 
 
+def test_different_texts_under_one_id(spark):
+    """Two unrelated texts share each doc_id from 100; each has a near copy under another id."""
+    rnd = random.Random(4)
+    rows, stay = [], []
+    for i in range(15):
+        a, b = (" ".join(f"w{rnd.randrange(10 ** 6)}" for _ in range(60)) for _ in range(2))
+        rows += [(100 + i, a), (100 + i, b), (i, a + " more"), (200 + i, b + " more")]
+        stay += [(i, a + " more"), (100 + i, b)]
+    rows += [(300, "one two three"), (300, "one two three"), (300, "ONE two three"), (301, ""), (301, "")]
+    df = spark.createDataFrame([(d, t, d) for d, t in rows], "doc_id long, text string, row long")
+    assert sorted(tuple(r) for r in near_text_groups(df).collect()) == brute_force(rows)
+    kept = one_per_group(df)
+    assert kept.columns == df.columns
+    got = sorted((r.doc_id, r.text) for r in kept.collect())
+    assert [g for g in got if g[0] != 300] == sorted([*stay, (301, "")])
+    assert [g[1].lower() for g in got if g[0] == 300] == ["one two three"]
+
+
 def test_variants_that_drifted_apart(spark):
     """Many versions of two texts, about as often just similar enough to each other as not."""
     rnd = random.Random(3)
