@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import near_texts, quality_rules, sanitise, source_mixing
+from tablekit.llm import near_texts, packing, quality_rules, sanitise, source_mixing
 from tablekit.llm.graph import saved
-from tablekit.llm.reports import LANGUAGE_SHARES, packed_texts
+from tablekit.llm.reports import LANGUAGE_SHARES, tokenizer_file
 from tablekit.sources.tables import read_table
 
 
@@ -32,7 +32,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packed_texts(docs)
+    return packing.packed(packing.token_pieces(docs, tokenizer_file()))
 
 
 STAGES = [

@@ -30,19 +30,17 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return near_vectors.near_vector_groups(read_table(spark, folder, "embeddings"))
 
 
+def tokenizer_file() -> str:
+    """word_bpe_49k.json in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every piece of every document with a checksum of its token ids and its place in a sequence.
 
-    ``tokenizer`` is a file of the tokenizers library; word_bpe_49k.json in the folder that the
-    environment variable TOKENIZER_DIR names, if not given.
+    ``tokenizer`` is a file of the tokenizers library; :func:`tokenizer_file` if not given.
     """
-    return packed_texts(read_table(spark, folder, "documents"), tokenizer)
-
-
-def packed_texts(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """:func:`packed_documents` of a DataFrame (doc_id, text)."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.token_pieces(documents, tokenizer)
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer or tokenizer_file())
     return packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

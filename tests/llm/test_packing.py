@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from tablekit.llm.packing import packed, token_pieces
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -42,3 +43,9 @@ def test_ids_places_and_room(spark):
         assert at <= 256
     assert len(sequences) <= sum(r.length for r in rows) / 256 * 1.02 + 2
     assert packed(token_pieces(df.where("false"), FILE)).count() == 0
+
+
+def test_pipeline_packs_the_tokens_themselves(spark):
+    df = spark.createDataFrame([(1, "the end of it"), (2, None)], "doc_id long, text string")
+    rows = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pack_sequences(spark, df, "").collect()}
+    assert rows == {1: Tokenizer.from_file(FILE).encode("the end of it", add_special_tokens=False).ids + [1], 2: [1]}
