@@ -1,15 +1,16 @@
 """How probable a language model finds each text, with the bits per byte.
 
-Words are spelled bit by bit. Several predictors each know the counts of zeros and ones after
-another stretch of the word so far, hashed into a table of fixed size. Their log-odds are
-added with weights, chosen by the bit and by how many predictors have seen the like before. The
-weights are learned online, word after word, and a last table corrects probabilities that turn
-out too high or too low (an adaptive probability map).
-
-Spelling carries words that are new or rare. Above it, words seen often enough are predicted by
-their own counts, per group of texts (such as a language); what the counts are discounted by
-goes to the next plainer predictor: group, whole corpus, spelling. A text belongs to one group,
-and its probability is the sum over groups. All counts cover the whole training corpus.
+Running text is predicted bit by bit. Several predictors each know the counts of zeros and ones
+after another stretch of what came before: the last bytes, the word so far, and the word so far
+with the whole word before it. Stretches are hashed into tables of fixed size. The predictors'
+log-odds are added with weights, chosen by the bit and by how many predictors have seen the like
+before. The weights are learned online, text after text, and a last table corrects
+probabilities that turn out too high or too low (an adaptive probability map).
+
+Each word's probability is the mean of that and of what its own counts say, per group of texts
+(such as a language); what the counts are discounted by goes from the group to the whole corpus.
+A text belongs to one group, and its probability is the sum over groups. All counts cover
+the whole training corpus, every text as often as it occurs.
 """
 
 from __future__ import annotations
@@ -24,16 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.llm.graph import saved
-from tablekit.llm.words import LOWER, as_long, text_slices
-
-ORDERS, SLOT_BITS, BLOCKS = (1, 2, 3, 5), 18, 64
-STOP = 32  # the byte after each word
+from tablekit.llm.words import as_long, hashes_since, text_slices
+
+ORDERS, SLOT_BITS, BLOCKS = (1, 2, 3, 5), 19, 512
+PREDICTORS = len(ORDERS) + 2
+STOP = 32  # the byte after each word, and once more after each text
+BLOCK_BYTES = 1 << 14  # predicted at once
+# Tables are handed on after so many bytes: single precision counts no further one by one.
+TABLE_BYTES = 1 << 24
 # Words known to every task; rarer ones are looked up by a join.
 FREQUENT_WORDS = 1 << 18
-WORDS_PER_TASK = 1_000_000
 GROUPS = 7
 DISCOUNT = 0.75
-END = np.uint64(0)  # the hash that stands for the end of a text
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -41,140 +44,173 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Speller:
-    """Bit predictors over hashed contexts within a word, and how to combine them."""
+class BitPredictors:
+    """Bit predictors over hashed contexts of running text, and how to combine them."""
 
-    counts: np.ndarray = field(default_factory=lambda: np.zeros((len(ORDERS), 1 << SLOT_BITS, 2), np.float32))
-    weights: np.ndarray = field(default_factory=lambda: np.full((8, len(ORDERS) + 1, len(ORDERS)), 0.4))
+    counts: np.ndarray = field(default_factory=lambda: np.zeros((PREDICTORS, 2 << SLOT_BITS), np.float32))
+    weights: np.ndarray = field(default_factory=lambda: np.full((8, PREDICTORS, PREDICTORS + 1), 0.3, np.float32))
     seen: np.ndarray = field(default_factory=lambda: np.zeros((8, 33, 2)))
+    odds: np.ndarray | None = None  # of all counts, made when first needed; 0 where nothing was seen
 
     @staticmethod
-    def bits(words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(place, slots per order, bits) for the eight bits of every byte of the words and their stops."""
-        data = np.frombuffer(bytes([STOP]).join([*words, b""]), np.uint8).astype(np.uint32)
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        inside = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        contexts, context = [], np.zeros(len(data), np.uint32)
+    def contexts(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """What each predictor knows before each byte, hashed; ``begin`` is where the byte's text begins."""
+        at = np.arange(len(data))
+        found, context = [], np.zeros(len(data), np.uint32)
         for back in range(1, max(ORDERS) + 1):
             before = np.append(np.full(back, STOP, np.uint32), data)[: len(data)]
-            context = (context + np.where(inside >= back, before, STOP) + np.uint32(1)) * np.uint32(0x2C1B3C6D)
+            context = (context + np.where(at - begin >= back, before, STOP).astype(np.uint32) + np.uint32(1)) * np.uint32(0x2C1B3C6D)
             if back in ORDERS:
-                contexts.append(context ^ context >> np.uint32(15))
-        node = np.ones(len(data), np.uint32)
-        for place in range(8):
-            bit = data >> np.uint32(7 - place) & np.uint32(1)
-            slots = np.stack([(c + node * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B) >> np.uint32(32 - SLOT_BITS) for c in contexts])
-            yield place, slots, bit.astype(np.int64)
-            node = node * np.uint32(2) + bit
-
-    def count(self, words: list[bytes]) -> None:
-        for _, slots, bit in self.bits(words):
+                found.append(context ^ context >> np.uint32(15))
+        word = np.maximum(np.maximum.accumulate(np.where(np.append(True, data[:-1] == STOP), at, 0)), begin)
+        found += [hashes_since(data, since).astype(np.uint32) for since in (word, np.maximum(word[np.maximum(word - 1, 0)], begin))]
+        return np.stack(found)
+
+    @classmethod
+    def bits(cls, texts: list[bytes]) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
+        """(bytes, place, slots per predictor, bits) for the eight bits of every byte of the texts and their stops."""
+        data = np.frombuffer(bytes([STOP]).join([*texts, b""]), np.uint8)
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        contexts = cls.contexts(data, np.repeat(np.cumsum(lengths) - lengths, lengths)) if texts else None
+        for at in range(0, len(data), BLOCK_BYTES):
+            own = slice(at, min(at + BLOCK_BYTES, len(data)))
+            block, node = data[own].astype(np.uint32), np.ones(own.stop - at, np.uint32)
+            for place in range(8):
+                bit = block >> np.uint32(7 - place) & np.uint32(1)
+                slots = (contexts[:, own] + node * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B) >> np.uint32(32 - SLOT_BITS)
+                yield own, place, slots.astype(np.int64), bit.astype(np.int64)
+                node = node * np.uint32(2) + bit
+
+    def count(self, texts: list[bytes]) -> None:
+        self.odds = None
+        for _, _, slots, bit in self.bits(texts):
             for k, slot in enumerate(slots):
-                self.counts[k] += np.bincount(slot.astype(np.int64) * 2 + bit, minlength=2 << SLOT_BITS).reshape(-1, 2)
-
-    def _mixed(self, place: int, slots: np.ndarray, bit: np.ndarray, own: int):
-        """Log-odds of each predictor, the gate and the mixed log-odds; ``own``: 1 if the counts hold these bits."""
-        both = np.stack([self.counts[k][slot] for k, slot in enumerate(slots)], 1).astype(np.float64)
-        both[np.arange(len(bit)), :, bit] -= own
-        odds = np.log((both[:, :, 1] + 0.3) / (both[:, :, 0] + 0.3))
-        gate = (both.sum(2) > 0).sum(1)
-        return odds, gate, np.clip((odds * self.weights[place, gate]).sum(1), -12, 12)
-
-    def learn(self, words: list[bytes], step: float = 0.02, batch: int = 2000) -> None:
-        """Adapt weights and the last table to words that have been counted."""
-        for at in range(0, len(words), batch):
-            for place, slots, bit in self.bits(words[at: at + batch]):
-                odds, gate, total = self._mixed(place, slots, bit, 1)
-                miss = (bit - _unit(total))[:, None] * odds
-                many = np.maximum(np.bincount(gate, minlength=len(ORDERS) + 1), 50)
-                for k in range(len(ORDERS)):
-                    self.weights[place, :, k] += step * np.bincount(gate, miss[:, k], len(ORDERS) + 1) / many
-                level = np.rint(total * 4 / 3).astype(np.int64) + 16
-                self.seen[place] += np.bincount(level * 2 + bit, minlength=66).reshape(33, 2)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word with its stop."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        total = np.zeros(int(lengths.sum()))
-        middle = _unit((np.arange(33) - 16) * 3 / 4)
-        for place, slots, bit in self.bits(words):
-            _, _, odds = self._mixed(place, slots, bit, 0)
-            plain = _unit(odds)
-            seen = self.seen[place]
-            refined = (seen[:, 1] + 20 * middle) / (seen.sum(1) + 20)
-            one = (plain + np.interp(odds * 4 / 3, np.arange(33) - 16, refined)) / 2
-            total += np.log10(np.where(bit == 1, one, 1 - one))
-        return np.add.reduceat(total, np.cumsum(lengths) - lengths) if words else total
+                np.add.at(self.counts[k], slot * 2 + bit, np.float32(1))
+
+    def _mixed(self, place: int, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return np.clip(np.einsum("kn,kn->n", odds, self.weights[place].take(gate, 1)), -12, 12)
+
+    def learn(self, texts: list[bytes], step: float = 0.3) -> None:
+        """Adapt weights and the last table to texts that have been counted."""
+        pairs = self.counts.view(np.uint64)
+        for _, place, slots, bit in self.bits(texts):
+            both = np.stack([pairs[k].take(slot) for k, slot in enumerate(slots)]).view(np.float32)
+            # The counts hold these very bits, which are not known beforehand.
+            zeros, ones = both[:, ::2] - (1 - bit).astype(np.float32), both[:, 1::2] - bit.astype(np.float32)
+            odds = np.log((ones + np.float32(0.3)) / (zeros + np.float32(0.3)))
+            gate = (zeros + ones > 0).sum(0)
+            total = self._mixed(place, odds, gate)
+            one = _unit(total)
+            miss, slope = (bit - one) * odds, one * (1 - one) * odds * odds
+            for k in range(PREDICTORS):
+                # Newton's step for one weight, shared among all that move at once.
+                self.weights[place, k] += step / PREDICTORS * np.bincount(gate, miss[k], PREDICTORS + 1) / (
+                    np.bincount(gate, slope[k], PREDICTORS + 1) + 20)
+            level = np.rint(total * 4 / 3).astype(np.int64) + 16
+            self.seen[place] += np.bincount(level * 2 + bit, minlength=66).reshape(33, 2)
+
+    def log10_bytes(self, texts: list[bytes]) -> np.ndarray:
+        """The log10 probability of each byte of the texts and their stops."""
+        if self.odds is None:
+            zeros, ones = self.counts[:, ::2], self.counts[:, 1::2]
+            odds = np.log((ones + np.float32(0.3)) / (zeros + np.float32(0.3)))
+            self.odds = np.where((odds == 0) & (ones > 0), np.float32(1e-9), odds)
+        chance = np.ones(sum(map(len, texts)) + len(texts))
+        middle = _unit((np.arange(34) - 16) * 3 / 4)
+        refined = (np.pad(self.seen[:, :, 1], ((0, 0), (0, 1))) + 20 * middle) / (np.pad(self.seen.sum(2), ((0, 0), (0, 1))) + 20)
+        for own, place, slots, bit in self.bits(texts):
+            odds = np.stack([self.odds[k].take(slot) for k, slot in enumerate(slots)])
+            total = self._mixed(place, odds, np.count_nonzero(odds, 0)).astype(float)
+            level = total * 4 / 3 + 16
+            low = level.astype(np.int64)
+            one = (_unit(total) + refined[place][low] + (level - low) * np.diff(refined[place], append=0)[low]) / 2
+            chance[own] *= np.where(bit == 1, one, 1 - one)
+        return np.log10(chance)
+
+    def log10(self, texts: list[bytes]) -> np.ndarray:
+        """The log10 probability of each text with its stop."""
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        total = self.log10_bytes(texts)
+        return np.add.reduceat(total, np.cumsum(lengths) - lengths) if texts else total
+
+
+def _running(texts) -> list[bytes]:
+    """The lower-cased words of each text of a slice, each with its stop."""
+    data = texts.data.tobytes().lower()
+    return [b"".join(w + b" " for w in data[a:b].split()) for a, b in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())]
 
 
 def _vocabulary(rows: DataFrame, groups: int) -> DataFrame:
-    """(hash, word, n, g0, g1, ...) of all words: counts in training texts, in all and per group."""
+    """(hash, n, g0, g1, ...) of all words: counts in training texts, in all and per group."""
     names = [f"g{k}" for k in range(groups)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts, words = [], [], []
+            keys, counts = [], []
             for texts in text_slices([batch]):
                 own = texts.batch.column("grp").to_numpy(zero_copy_only=False)  # -1: not for training
-                hashes, data = texts.word_hashes(), LOWER[texts.data].tobytes()
                 group = np.repeat(own, np.diff(texts.first_word))
-                found, first, back = np.unique(hashes, return_index=True, return_inverse=True)
+                found, back = np.unique(texts.word_hashes(), return_inverse=True)
                 table = np.bincount(back * (groups + 1) + group + 1, minlength=len(found) * (groups + 1))
                 keys.append(found)
                 counts.append(table.reshape(-1, groups + 1)[:, 1:])
-                words += [data[a:b] for a, b in zip(texts.starts[first].tolist(), texts.ends[first].tolist())]
-            if words:
-                found, first, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+            if keys:
+                found, back = np.unique(np.concatenate(keys), return_inverse=True)
                 counts = np.concatenate(counts)
                 sums = [np.bincount(back, counts[:, k], len(found)).astype(np.int64) for k in range(groups)]
-                yield pa.RecordBatch.from_arrays(
-                    [as_long(found), pa.array([words[i] for i in first.tolist()], pa.binary()), *map(pa.array, sums)],
-                    ["hash", "word", *names])
+                yield pa.RecordBatch.from_arrays([as_long(found), *map(pa.array, sums)], ["hash", *names])
 
-    found = rows.mapInArrow(run, "hash long, word binary, " + ", ".join(f"{g} long" for g in names))
-    summed = found.groupBy("hash", "word").agg(*[F.sum(g).alias(g) for g in names])
+    found = rows.mapInArrow(run, "hash long, " + ", ".join(f"{g} long" for g in names))
+    summed = found.groupBy("hash").agg(*[F.sum(g).alias(g) for g in names])
     return summed.withColumn("n", sum((F.col(g) for g in names), F.lit(0)))
 
 
-def _fit_speller(words: DataFrame, tasks: int) -> Speller:
-    """Counts, then weights, over all training words; every task learns on its own part."""
-    parts = words.repartition(tasks)
-    size = (len(ORDERS) << SLOT_BITS + 1) // BLOCKS
+def _fit_predictors(rows: DataFrame) -> BitPredictors:
+    """Counts, then weights, over all texts of ``rows``; every task learns on its own part."""
+    size = (PREDICTORS << SLOT_BITS + 1) // BLOCKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = Speller()
-        for batch in batches:
-            speller.count(batch.column("word").to_pylist())
-        blocks = speller.counts.reshape(BLOCKS, size)
-        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks])], ["block", "counts"])
+        def table() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(
+                [b.tobytes() for b in own.counts.reshape(BLOCKS, size)])], ["block", "counts"])
+
+        own, n = BitPredictors(), 0
+        for texts in text_slices(batches):
+            if n and n + len(texts.data) > TABLE_BYTES:
+                yield table()
+                own, n = BitPredictors(), 0
+            own.count(_running(texts))
+            n += len(texts.data)
+        if n:
+            yield table()
 
     def add(block: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, np.float32).astype(np.float64) for c in block["counts"])
         return pd.DataFrame({"block": block["block"].iloc[:1], "counts": [total.astype(np.float32).tobytes()]})
 
     schema = "block int, counts binary"
-    blocks = parts.mapInArrow(count, schema).groupBy("block").applyInPandas(add, schema).collect()  # a table of fixed size
-    speller = Speller()
-    for b in blocks:
-        speller.counts.reshape(BLOCKS, size)[b.block] = np.frombuffer(b.counts, np.float32)
+    blocks = rows.mapInArrow(count, schema).groupBy("block").applyInPandas(add, schema).toArrow()  # a table of fixed size
+    model = BitPredictors()
+    for block, counts in zip(blocks["block"].to_pylist(), blocks["counts"]):
+        model.counts.reshape(BLOCKS, size)[block] = np.frombuffer(counts.as_buffer(), np.float32)
+    del blocks
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Speller(speller.counts)
-        n = 0
-        for batch in batches:
-            own.learn(batch.column("word").to_pylist())
-            n += len(batch)
-        values = np.concatenate([own.weights.ravel() * n, own.seen.ravel(), [n]])
+        own, n = BitPredictors(model.counts), 0
+        for texts in text_slices(batches):
+            own.learn(_running(texts))
+            n += len(texts.data)
+        values = np.concatenate([own.weights.ravel() * float(n), own.seen.ravel(), [n]])
         yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values)], ["place", "value"])
 
-    sums = parts.mapInArrow(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).collect()
-    values = np.zeros(speller.weights.size + speller.seen.size + 1)
+    sums = rows.mapInArrow(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).collect()
+    values = np.zeros(model.weights.size + model.seen.size + 1)
     for r in sums:
         values[r.place] = r.value
     if values[-1]:
-        speller.weights = values[: speller.weights.size].reshape(speller.weights.shape) / values[-1]
-        speller.seen = values[speller.weights.size: -1].reshape(speller.seen.shape)
-    return speller
+        model.weights = (values[: model.weights.size].reshape(model.weights.shape) / values[-1]).astype(np.float32)
+        model.seen = values[model.weights.size: -1].reshape(model.seen.shape)
+    return model
 
 
 def text_scores(documents: DataFrame, held_out: str, group: str | None = None) -> DataFrame:
@@ -186,7 +222,7 @@ def text_scores(documents: DataFrame, held_out: str, group: str | None = None) -
     training texts; train_tokens, of all these texts; base_score, the sum of log10 of (count + 1) /
     (train_tokens + different tokens + 1); score, the model's log10 probability; bits_per_byte.
 
-    A missing or empty text is an end only. With nothing to learn from, words are spelled at
+    A missing or empty text is an end only. With nothing to learn from, all bits have
     even odds. Repeated rows are scored and counted each. ``documents`` must be the same rows
     each time it is read.
     """
@@ -208,55 +244,53 @@ def text_scores(documents: DataFrame, held_out: str, group: str | None = None) -
     tokens, types = (sums[2] or 0) + texts, (sums[1] or 0) + (texts > 0)
     group_tokens = np.array([(sums[3 + k] or 0) + ends.get(k, 0) for k in range(groups)], float)
     group_types = np.array([(sums[3 + groups + k] or 0) + (k in ends) for k in range(groups)], float)
-    tasks = sums[0] // WORDS_PER_TASK + 1
-    speller = _fit_speller(vocabulary.where("n > 0").select("word"), tasks)
-
-    def known(words: list[bytes], n: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The base's and, per group, the model's log10 probability of words with such counts."""
-        spelled = speller.log10(words)
-        if not tokens:
-            return np.full(len(words), 0.0), np.repeat(spelled[:, None], groups, 1)
-        rest = np.log10(DISCOUNT * types / tokens) + spelled
-        seen = np.maximum(n - DISCOUNT, 0) / tokens
-        plain = np.where(n > 0, np.log10(seen + 10 ** np.maximum(rest, -300)), rest)
-        share = np.where(group_tokens > 0, DISCOUNT * group_types / np.maximum(group_tokens, 1), 1)
-        direct = np.maximum(own - DISCOUNT, 0) / np.maximum(group_tokens, 1)
-        back = np.log10(share) + plain[:, None]
-        return (np.log10((n + 1) / (tokens + types + 1)),
-                np.where(direct > 0, np.log10(direct + 10 ** np.maximum(back, -300)), back))
-
-    def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 5000):
-                part = batch.slice(at, 5000)
-                own = np.stack([part.column(g).to_numpy() for g in names], 1)
-                base, model = known(part.column("word").to_pylist(), part.column("n").to_numpy(), own)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("hash"), part.column("n"), pa.array(base), *map(pa.array, model.T)], ["hash", "n", "base", *names])
-
-    schema = "hash long, n long, base double, " + ", ".join(f"{g} double" for g in names)
-    valued = saved(vocabulary.mapInArrow(value, schema), "word-scores")
+    model = _fit_predictors(rows.where("grp >= 0").select("text"))
+
+    def base(n):
+        return F.log10((n + F.lit(1.0)) / float(tokens + types + 1))
+
+    def counted(n, own, k: int):
+        """What counts alone say of a word in group ``k``."""
+        plain = F.greatest(n - F.lit(DISCOUNT), F.lit(0.0)) / float(max(tokens, 1))
+        share = float(DISCOUNT * group_types[k] / group_tokens[k]) if group_tokens[k] else 1.0
+        return F.greatest(own - F.lit(DISCOUNT), F.lit(0.0)) / float(max(group_tokens[k], 1)) + plain * share
+
+    valued = saved(vocabulary.select("hash", "n", base(F.col("n")).alias("base"), *[
+        counted(F.col("n"), F.col(g), k).alias(g) for k, g in enumerate(names)]), "word-scores")
     # The count that about FREQUENT_WORDS words exceed; those that reach it only are left to the join.
     reach = valued.agg(F.percentile_approx("n", max(0.0, 1 - FREQUENT_WORDS / max(1, sums[0])), 100_000)).first()[0] or 0
     frequent = valued.where(F.col("n") > max(1, reach)).toArrow()
     frequent = {c: frequent[c].to_numpy() for c in frequent.column_names}
     order = np.argsort(frequent["hash"].view(np.uint64))
-    end_counts = np.array([[ends.get(k, 0) for k in range(groups)]], float)
-    end = known([b""], np.array([float(texts)]), end_counts)
+    end = rows.sparkSession.range(1).select(base(F.lit(texts)), *[
+        counted(F.lit(texts), F.lit(ends.get(k, 0)), k) for k in range(groups)]).first()
     hashes = frequent["hash"].view(np.uint64)[order]
-    table = np.column_stack([np.ones(len(hashes)), *(frequent[c][order] for c in ("base", *names))])
-    last = np.array([texts > 0, end[0][0], *end[1][0]], float)
+    bases, chances = frequent["base"][order], [frequent[g][order] for g in names]
+    half = 0.5 if tokens else 1.0  # without counts, all is left to the bits
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts_ in text_slices(batches):
             found = texts_.word_hashes()
             at = np.minimum(np.searchsorted(hashes, found), max(0, len(hashes) - 1))
             hit = hashes[at] == found if len(hashes) else np.zeros(len(found), bool)
-            totals = []
-            for c in range(table.shape[1]):
-                column = np.zeros(len(found) + 1)
-                column[1:][hit] = table[at[hit], c]
-                totals.append(np.diff(np.cumsum(column)[texts_.first_word]) + last[c])
+            # Every word and, after the last of each text, its end.
+            first = texts_.first_word + np.arange(len(texts_.first_word))
+            inner = np.ones(first[-1], bool)
+            inner[first[1:] - 1] = False
+            running = _running(texts_)
+            stops = np.flatnonzero(np.frombuffer(b" ".join([*running, b""]), np.uint8) == STOP)
+            bits = np.add.reduceat(model.log10_bytes(running), np.append(0, stops[:-1] + 1)) + np.log10(half)
+
+            def per_text(values: np.ndarray, last: float) -> np.ndarray:
+                column = np.full(len(inner), last)
+                column[inner] = np.where(hit, values[at], 0) if len(values) else 0
+                return column
+
+            totals = [np.add.reduceat(per_text(np.ones(len(hashes)), float(texts > 0)), first[:-1]),
+                      np.add.reduceat(per_text(bases, end[0]), first[:-1])]
+            for k in range(groups):
+                chance = half * per_text(chances[k], end[k + 1])
+                totals.append(np.add.reduceat(np.where(chance > 0, np.log10(chance + 10 ** np.maximum(bits, -300)), bits), first[:-1]))
             rare = np.append(0, np.cumsum(~hit))[texts_.first_word]
             yield pa.RecordBatch.from_arrays([
                 texts_.batch.column("row"), texts_.batch.column("doc_id"), texts_.batch.column("held_out"),
@@ -269,9 +303,8 @@ def text_scores(documents: DataFrame, held_out: str, group: str | None = None) -
                    .mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, sums array<double>, "
                                       "rare array<long>"), "scores")
     rare = (scored.select("row", F.explode("rare").alias("hash")).join(valued, "hash").groupBy("row")
-            .agg(F.sum((F.col("n") > 0).cast("double")).alias("s0"), F.sum("base").alias("s1"),
-                 *[F.sum(g).alias(f"s{k + 2}") for k, g in enumerate(names)]))
-    total = [F.col("sums")[k] + F.coalesce(f"s{k}", F.lit(0.0)) for k in range(groups + 2)]
+            .agg(F.sum((F.col("n") > 0).cast("double")).alias("s0"), F.sum("base").alias("s1")))
+    total = [F.col("sums")[k] + (F.coalesce(f"s{k}", F.lit(0.0)) if k < 2 else 0) for k in range(groups + 2)]
     weight = (group_tokens + 1) / (group_tokens + 1).sum()
     each = [t + F.lit(float(np.log10(w))) for t, w in zip(total[2:], weight)]
     best = F.greatest(*each) if groups > 1 else each[0]

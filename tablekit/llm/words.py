@@ -42,6 +42,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def hashes_since(data: np.ndarray, since: np.ndarray) -> np.ndarray:
+    """For each place in ``data``, a 64-bit hash of the bytes from ``since`` up to before it."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
+    return mix((sums[:-1] - sums[since]) * _power_table(_INVERSE, len(data))[since])
+
+
 @dataclass
 class Texts:
     """A slice of texts: their bytes, and where texts and words begin and end in them."""

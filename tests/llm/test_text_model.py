@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from tablekit.llm.text_model import Speller, text_scores
+from tablekit.llm.text_model import BitPredictors, text_scores
 
 
 def test_base_and_held_out_scores(spark):
@@ -36,7 +36,7 @@ def test_base_and_held_out_scores(spark):
 
 
 def test_spelling_is_a_distribution():
-    speller = Speller()
+    speller = BitPredictors()
     words = [b"ab", b"abc", b"b", b"ca"] * 50
     speller.count(words)
     speller.learn(words)
@@ -44,3 +44,14 @@ def test_spelling_is_a_distribution():
     first = [speller.log10([x])[0] for x in every if x != b" "]
     assert sum(10 ** np.array(first)) < 1
     assert speller.log10([b"abc"])[0] > speller.log10([b"xyz"])[0] + 2
+
+
+def test_word_order_counts(spark):
+    rnd = random.Random(8)
+    line = "one two three four five six seven eight nine ten".split()
+    starts = [rnd.randrange(10) for _ in range(400)]
+    rows = [(i, " ".join(line[(s + k) % 10] for k in range(40))) for i, s in enumerate(starts)]
+    mixed = [(1000 + i, " ".join(rnd.sample(t.split(), 40))) for i, t in rows[:20]]
+    df = spark.createDataFrame(rows + mixed, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in text_scores(df, "doc_id >= 1000 OR doc_id < 20").collect()}
+    assert all(score[i] > score[1000 + i] / 2 for i in range(20))
