@@ -7,8 +7,8 @@ nearer takes it into its list. Links are the neighbours beyond a threshold.
 
 A list that is full of links may lack some. Groups of linked vectors are therefore compared in full
 at the end, block by block, which enlarges every list as far as its group reaches. An audit
-compares a sample of vectors with all others; while it finds links that the lists have missed,
-steps go on.
+compares a sample of vectors with all others; while it finds vectors that the lists have kept from
+others they link with, steps go on. Labels that still lack some after the last step are compared in full.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.graph import components, saved
+from tablekit.operators.joins import broadcast_if_bounded
 
 NEIGHBOURS = 10
 TABLES = 3           # of random planes, for the first lists
@@ -29,6 +30,7 @@ BLOCK_ROWS = 256     # vectors compared with one another at once
 MEETING = 32         # of those around one vector, so many are compared at once
 GROUP_ROWS = 20_000  # rows handed to one Python call
 AUDIT_ROWS = 2000
+COMPARED_ROWS = 1000  # of a label compared in full, so many are compared with as many others at once
 
 
 def _matrix(column, kind=np.float32) -> np.ndarray:
@@ -92,20 +94,23 @@ def _listed(found: DataFrame, most: int) -> DataFrame:
                  .where(F.col("place") <= most), "neighbours")
 
 
-def _first_lists(vectors: DataFrame, total: int, labels: int, width: int, seed: int) -> DataFrame:
-    """Neighbours among vectors of the same label on the same side of random planes."""
-    bits = max(0, int(np.log2(max(1, total / max(1, labels) / BLOCK_ROWS * 2))))
+def _first_lists(vectors: DataFrame, total: int, width: int, seed: int) -> DataFrame:
+    """Neighbours among vectors of the same label on the same side of random planes, more of them for larger labels."""
+    large = saved(vectors.groupBy("label").count().where(F.col("count") >= BLOCK_ROWS).select(
+        "label", F.floor(F.log2(F.col("count") * 2 / BLOCK_ROWS)).cast("int").alias("planes")), "labels")
+    bits = large.agg(F.max("planes")).first()[0] or 0
     planes = np.random.default_rng(seed).normal(size=(TABLES, bits, width)).astype(np.float32)
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column("unit").to_pylist())
+            x, own = _matrix(batch.column("unit").to_pylist()), batch.column("planes").to_numpy().astype(np.int64)
             for t, plane in enumerate(planes):
-                side = ((x @ plane.T > 0) @ (1 << np.arange(bits))).astype(np.int64) * TABLES + t
+                side = ((x @ plane.T > 0) @ (1 << np.arange(bits))).astype(np.int64) % (1 << own) * TABLES + t
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "label", "unit")), pa.array(side)],
                                                  ["node", "label", "unit", "side"])
 
-    dealt = vectors.select("node", "label", "unit").mapInArrow(sides, "node long, label string, unit binary, side long")
+    sized = vectors.join(broadcast_if_bounded(large), "label", "left")
+    dealt = sized.select("node", "label", "unit", F.coalesce("planes", F.lit(0)).alias("planes")).mapInArrow(sides, "node long, label string, unit binary, side long")
     sizes = dealt.groupBy("label", "side").count()
     # A crowded side is dealt at random into blocks.
     part = F.pmod(F.xxhash64("node", "side"), F.ceil(F.col("count") / BLOCK_ROWS))
@@ -144,11 +149,15 @@ def _links(lists: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
     return pairs.where(F.col("cosine") > least + 1e-5).select("a", "b").union(exact.select("a", "b"))
 
 
-def _missed(vectors: DataFrame, roots: DataFrame, least: float) -> float:
-    """The share of a sample's links whose ends are not in one group."""
+def _lacking(vectors: DataFrame, roots: DataFrame, least: float, missed: float) -> list[str]:
+    """The labels in which too many vectors of a sample link with one outside their group.
+
+    Every vector counts once, however many links it has. That is too many if it is more than the
+    share ``missed`` of all, or more of one label than chance makes of that share.
+    """
     sample = vectors.orderBy(F.xxhash64("node", F.lit("audit"))).limit(AUDIT_ROWS).select("node", "label", "unit").toPandas()
     if not len(sample):
-        return 0.0
+        return []
     asked, labels, ids = _matrix(sample["unit"]), sample["label"].to_numpy(), sample["node"].to_numpy()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +171,38 @@ def _missed(vectors: DataFrame, roots: DataFrame, least: float) -> float:
                 yield pa.RecordBatch.from_arrays([pa.array(own[a]), pa.array(ids[b])], ["a", "b"])
 
     links = vectors.select("node", "label", "unit").mapInArrow(compare, "a long, b long")
-    both = (links.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
-            .agg(F.count("*"), F.sum((F.col("root_a") == F.col("root_b")).cast("long"))).first())
-    return 1 - (both[1] or 0) / both[0] if both[0] else 0.0
+    whole = F.coalesce(F.col("root_a") == F.col("root_b"), F.lit(False))
+    found = (links.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+             .groupBy("b").agg(F.min(whole).alias("whole")).toPandas())  # a row per sampled vector at most
+    lost = (~found["whole"].astype(bool)).groupby(found["b"].map(dict(zip(ids, labels)))).agg(["sum", "count"])
+    most = missed * lost["count"]
+    if lost["sum"].sum() <= most.sum():
+        lost = lost[lost["sum"] > most + 2 * np.sqrt(most) + 1]
+    return lost.index[lost["sum"] > 0].tolist()
+
+
+def _compared(vectors: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) that connect whatever links connect, from comparing all vectors of each label."""
+    sizes = vectors.groupBy("label").agg(F.ceil(F.count("*") / COMPARED_ROWS).cast("int").alias("blocks"))
+    dealt = vectors.select("node", "label", "exact").join(broadcast_if_bounded(sizes), "label")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def connect(rows: pd.DataFrame) -> pd.DataFrame:
+        x, node = _matrix(rows["exact"], float), rows["node"].to_numpy()
+        linked = x @ x.T >= least
+        np.fill_diagonal(linked, True)
+        root = np.arange(len(x))
+        while True:
+            new = np.where(linked, root, len(x)).min(1)
+            new = new[new]
+            if (new == root).all():
+                break
+            root = new
+        return pd.DataFrame({"a": node, "b": node[root]})[root != np.arange(len(x))]
+
+    return dealt.groupBy("label", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j")).applyInPandas(
+        connect, "a long, b long")
 
 
 def _counted(groups: DataFrame, least: float) -> DataFrame:
@@ -201,8 +239,9 @@ def near_vector_groups(embeddings: DataFrame, least: float = 0.93, steps: int =
     missing or infinite number, link with nothing. Equal vectors are one to the graph and
     all counted. Vectors are of one length. Other columns are ignored.
 
-    After ``steps`` steps, further ones follow while an audit misses more than the share ``missed``
-    of the links of ``AUDIT_ROWS`` random vectors, ``most_steps`` in all.
+    After ``steps`` steps, further ones follow while an audit of ``AUDIT_ROWS`` random vectors finds more
+    than the share ``missed`` of those with links apart from one they link with, ``most_steps`` in
+    all. Labels for which that is not enough are then compared in full.
     """
     rows = saved(embeddings.select("vec_id", "embedding", F.col("label").cast("string").alias("label"))
                  .mapInArrow(_units, "vec_id long, label string, unit binary"), "units")
@@ -212,16 +251,20 @@ def near_vector_groups(embeddings: DataFrame, least: float = 0.93, steps: int =
     short = F.udf(lambda u: np.frombuffer(u).astype(np.float32).tobytes(), "binary", useArrow=True)
     vectors = saved(same.select(F.monotonically_increasing_id().alias("node"), "label", F.col("unit").alias("exact"),
                                 short("unit").alias("unit"), "first", "copies"), "vectors")
-    facts = vectors.agg(F.count("*"), F.count_distinct("label"), F.max(F.octet_length("unit"))).first()
-    total, width = facts[0], (facts[2] or 4) // 4
+    facts = vectors.agg(F.count("*"), F.max(F.octet_length("unit"))).first()
+    total, width = facts[0], (facts[1] or 4) // 4
     if total:
-        lists = _listed(_first_lists(vectors, total, facts[1], width, 0), NEIGHBOURS)
+        lists = _listed(_first_lists(vectors, total, width, 0), NEIGHBOURS)
         for step in range(most_steps):
             lists = _step(lists, vectors, total, step)
             if step + 1 >= steps:
-                found = components(_links(lists, vectors, least))
-                if _missed(vectors, found, least) <= missed:
+                links = _links(lists, vectors, least)
+                found = components(links)
+                lacking = _lacking(vectors, found, least, missed)
+                if not lacking:
                     break
+        if lacking:
+            found = components(links.union(_compared(vectors.where(F.col("label").isin(lacking)), least)))
         groups = saved(vectors.join(found, "node").select("node", "root", "exact", "copies"), "groups")
         counts = _counted(groups, least)
         placed = vectors.join(found, "node", "left").join(counts, "node", "left").select(

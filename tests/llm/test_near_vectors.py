@@ -40,3 +40,12 @@ def test_repeats_and_empty_tables(spark):
     df = spark.createDataFrame([(4, [1.0, 0.0], 1, ""), (4, [1.0, 0.0], 1, ""), (2, [2.0, 0.0], 1, ""), (1, [1.0, 0.0], 2, "")], SCHEMA)
     assert sorted(tuple(r) for r in near_vector_groups(df).collect()) == [(1, 0, 1, True), (2, 2, 2, True), (4, 2, 2, False), (4, 2, 2, False)]
     assert near_vector_groups(df.where("false")).count() == 0
+
+
+def test_lost_pairs_count_beside_a_large_group(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(3000, 24))
+    x = np.concatenate([base, base + rng.normal(size=base.shape) * 0.1, base[:1] + rng.normal(size=(1200, 24)) * 0.05])
+    df = spark.createDataFrame([(i, v.tolist(), 1, "") for i, v in enumerate(x.astype(np.float32))], SCHEMA)
+    got = {r.vec_id: r.component_id for r in near_vector_groups(df, steps=1, most_steps=1).collect()}
+    assert all(got[i] == got[3000 + i] == i for i in range(3000)) and all(got[i] == 0 for i in range(6000, 7200))
