@@ -4,9 +4,9 @@ A turn is written ``<turn ROLE>TEXT</turn>`` and a line break. In roles and text
 becomes ``\\b``, ``<`` becomes ``\\l`` and ``>`` becomes ``\\g``, so no text can end or begin a
 turn, and every text can be read back exactly.
 
-Windows follow from running totals of the turns' tokens, so that no conversation is walked
-through by one function. Every window begins with the conversation's system turn and repeats
-the last turns of the window before; repeated turns are never learned again.
+A window takes turns until its budget is full. Every window begins with the conversation's system
+turn and repeats the last turns of the window before, so that an answer is learned with its
+question; repeated turns are never learned again.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 END = "</turn>\n"
 LEARNED_ROLE = "assistant"
+MARK_TOKENS = 8  # <, turn, ROLE, >, </, turn, > and the line break
+STRETCH_TURNS = 1024  # of a conversation, held in one row
 
 
 def escaped(text: Column) -> Column:
@@ -28,38 +30,74 @@ def unescaped(text: Column) -> Column:
     return F.replace(text, F.lit("\\b"), F.lit("\\"))
 
 
+def _starts(tokens: Column, known: Column, opening: Column, system: Column, budget: int, history: int) -> Column:
+    """array<struct(start, context)>: the first new turn of each window and how many turns before it are repeated.
+
+    ``tokens`` are those of a stretch of turns, the first ``known`` of which were new before. ``opening``
+    is 1 if it begins with the system turn, else 0; ``system`` are the tokens that this takes in later windows.
+    """
+    def add(state: Column, i: Column) -> Column:
+        size = F.element_at(tokens, i)
+        context, used, tail = F.lit(0), system + size, F.lit(0)
+        for back in range(1, history + 1):
+            tail = tail + F.element_at(tokens, F.greatest(i - back, F.lit(1)))
+            fits = (i - back > opening) & (system + tail + size <= budget)
+            fits = fits & (tail <= budget // 4) if back > 1 else fits
+            context, used = F.when(fits, back).otherwise(context), F.when(fits, system + tail + size).otherwise(used)
+        begun = F.array(F.struct(i.cast("int").alias("start"), context.cast("int").alias("context")))
+        # A system turn is not left alone in the first window.
+        more = (F.size(state["starts"]) > 0) & ((state["used"] + size <= budget) | (i == opening * 2))
+        used = F.when(more, state["used"] + size).when((i == 1) & (opening == 1), size).otherwise(used)
+        return F.struct(used.cast("long").alias("used"),
+                        F.when(more, state["starts"]).otherwise(F.concat(state["starts"], begun)).alias("starts"))
+
+    none = F.struct(F.lit(0).cast("long").alias("used"), F.array().cast("array<struct<start:int,context:int>>").alias("starts"))
+    return F.aggregate(F.sequence(known + 1, F.size(tokens)), none, add, lambda s: s["starts"])
+
+
 def chat_windows(conversations: DataFrame, budget: int = 2048, history: int = 2) -> DataFrame:
     """Windows of ``conversations`` (conv_id, turn, role, text), formatted.
 
     Columns: conv_id; window, from 0; context, how many of its turns repeat earlier ones; text;
     loss, the spans struct(start, end) to learn, in code points: texts of new assistant turns.
 
-    A turn's tokens are estimated as a quarter of its characters, rounded up, plus four for its
-    marks. New turns take at most three quarters of ``budget`` unless one turn alone takes over
-    three eighths; up to ``history`` turns are repeated while they take at most an eighth.
+    A turn's tokens are estimated as a quarter of its text's characters, rounded up, plus eight for its
+    marks. A window is closed when the next turn would exceed ``budget``, and after every
+    ``STRETCH_TURNS`` turns; only a turn too long for any window exceeds it. The turn before a window's
+    first new one is repeated if both fit, up to ``history`` turns while they take at most a quarter.
     Turns go by number; those with equal numbers by role and text, so repeated rows stay. Missing
     roles and texts count as empty. Rows without conv_id form one conversation.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     talk = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    rows = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text")).withColumns({
-        "tokens": F.ceil(F.length("text") / 4) + 4, "at": F.row_number().over(talk)})
-    so_far = F.sum("tokens").over(Window.partitionBy("conv_id").orderBy("at"))
-    rows = rows.withColumn("part", F.floor(so_far / (budget * 3 // 8)))
-    rows = rows.withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("part")) - 1)
-    backwards = Window.partitionBy("conv_id", "window").orderBy(F.desc("at"))
-    rows = rows.withColumns({
-        "last": F.max("window").over(Window.partitionBy("conv_id")),
-        "from_end": F.row_number().over(backwards), "tail": F.sum("tokens").over(backwards)})
-    again = (F.col("from_end") <= history) & (F.col("tail") <= budget // 8) & (F.col("window") < F.col("last"))
-    system = (F.col("at") == 1) & (F.col("role") == "system")
-    windows = (F.when(system, F.sequence(F.lit(0), "last")).when(again, F.array("window", F.col("window") + 1))
-               .otherwise(F.array("window")))
-    head = F.concat(F.lit("<turn "), escaped(F.col("role")), F.lit(">"))
-    shown = rows.select("conv_id", "at", F.col("window").alias("own"), F.explode(windows).alias("window"), head.alias("head"),
-                        escaped(F.col("text")).alias("body"), (F.col("role") == LEARNED_ROLE).alias("learned"))
-    turn = F.struct("at", (F.col("own") == F.col("window")).alias("new"), "learned", "head", "body")
-    grouped = shown.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    rows = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text")).withColumn("at", F.row_number().over(talk))
+    turn = F.struct("at", (F.col("role") == "system").alias("system"), (F.col("role") == LEARNED_ROLE).alias("learned"),
+                    F.concat(F.lit("<turn "), escaped(F.col("role")), F.lit(">")).alias("head"), escaped(F.col("text")).alias("body"))
+    stretches = rows.groupBy("conv_id", F.floor((F.col("at") - 1) / STRETCH_TURNS).alias("stretch")).agg(
+        F.array_sort(F.collect_list(turn)).alias("turns"))
+
+    along = Window.partitionBy("conv_id").orderBy("stretch")
+    last = F.slice("turns", F.greatest(F.size("turns") - history + 1, F.lit(1)), F.lit(history))
+    stretches = stretches.withColumns({"before": F.lag(last).over(along), "top": F.first(F.col("turns")[0]).over(along)})
+    size = lambda t: (F.ceil(F.length(t["body"]) / 4) + MARK_TOKENS).cast("long")
+    stretches = stretches.select(
+        "conv_id", "stretch", "top", F.coalesce(F.size("before"), F.lit(0)).alias("known"),
+        F.when(F.col("before").isNull(), F.col("turns")).otherwise(F.concat("before", "turns")).alias("turns"))
+    stretches = stretches.withColumn("known", F.greatest("known", F.lit(0))).withColumn("tokens", F.transform("turns", size))
+    opening = (F.col("top.system") & (F.col("stretch") == 0)).cast("int")
+    system = F.when(F.col("top.system"), size(F.col("top"))).otherwise(0)
+    stretches = stretches.withColumn("starts", _starts(F.col("tokens"), F.col("known"), opening, system, budget, history))
+    so_far = F.sum(F.size("starts")).over(along) - F.size("starts")
+    each = stretches.withColumn("so_far", so_far).select("*", F.posexplode("starts").alias("k", "own"))
+    end = F.coalesce(F.get("starts", F.col("k") + 1)["start"], F.size("turns") + 1)
+    first = F.col("own.start") - F.col("own.context")
+    each = each.select("conv_id", (F.col("so_far") + F.col("k")).alias("window"), "top", F.col("own.context").alias("context"),
+                       F.slice("turns", first, end - first).alias("turns"))
+    again = F.col("top.system") & (F.col("window") > 0)
+    each = each.select("conv_id", "window", (F.col("context") + again.cast("int")).alias("context"),
+                       F.when(again, F.concat(F.array("top"), "turns")).otherwise(F.col("turns")).alias("turns"))
+    grouped = each.withColumn("turns", F.transform("turns", lambda t, i: F.struct(
+        (i >= F.col("context")).alias("new"), t["learned"].alias("learned"), t["head"].alias("head"), t["body"].alias("body"))))
 
     # The turns of a window are bounded by the budget, so lengths can be added up in a row.
     def add(state: Column, t: Column) -> Column:
@@ -71,7 +109,7 @@ def chat_windows(conversations: DataFrame, budget: int = 2048, history: int = 2)
 
     none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("loss"))
     return grouped.select(
-        "conv_id", F.col("window").cast("int").alias("window"), F.size(F.filter("turns", lambda t: ~t["new"])).alias("context"),
+        "conv_id", F.col("window").cast("int").alias("window"), "context",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END))), "").alias("text"),
         F.aggregate("turns", none, add, lambda s: s["loss"]).alias("loss"))
 

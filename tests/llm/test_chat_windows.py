@@ -44,3 +44,16 @@ def test_windows_keep_the_system_turn_and_some_history(spark):
     assert [w.context for w in windows] == [0] + [3] * (len(windows) - 1)
     assert max(len(w.text) / 4 for w in windows) < 512
     assert chat_windows(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_answers_are_learned_with_their_questions(spark):
+    # Invented chat turns.
+    rows = [(1, 0, "user", "q" * 1600, 1), (1, 1, "assistant", "a" * 1600, 1)]
+    rows += [(2, i, ["user", "assistant"][i % 2], f"{i} " + "x" * 3000, 1) for i in range(12)]
+    rows += [(3, i, ["user", "assistant"][i % 2], f"{i}", 1) for i in range(2100)]
+    windows = chat_windows(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [w.context for w in windows if w.conv_id == 1] == [0]
+    for w in windows:
+        roles = [t.split(">")[0] for t in w.text.split("</turn>\n")[:-1]]
+        assert all(i and roles[i - 1] == "<turn user" for i in range(w.context, len(roles)) if roles[i] == "<turn assistant")
+    assert sorted(w.window for w in windows if w.conv_id == 3) == list(range(sum(w.conv_id == 3 for w in windows)))
