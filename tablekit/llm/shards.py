@@ -1,8 +1,9 @@
 """Documents dealt into shards of equal row counts that keep equal texts together.
 
-Balanced label propagation: documents with equal texts are linked, and a group of linked
-documents moves, join by join, to the shard where most of it already lies, as far as that
-shard's quota has room. Documents without links fill up the shards at the end.
+Documents with equal texts are linked. Large groups of them are placed first, each in a shard
+that holds it whole; only one that fits into no shard is split. The others follow by balanced label
+propagation: a group moves as one, step by step, to the shard where most of it already lies, as
+far as that shard has room. Documents without links fill up the shards at the end.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from tablekit.llm.graph import saved
 
 # Rows numbered by one task at a time.
 BUCKET_ROWS = 20_000
+# Groups of at least this part of a shard are placed one by one.
+LARGE_PART = 1 / 50
 
 
 def _numbered(rows: DataFrame, total: int) -> DataFrame:
@@ -34,7 +37,25 @@ def _by_shard(values: dict[int, float], shard: str) -> Column:
     return F.element_at(F.array(*[F.lit(float(values.get(s, 0))) for s in range(max(values) + 1)]), F.col(shard) + 1)
 
 
-def _propagated(cells: DataFrame, shards: int, quota: float, rounds: int) -> DataFrame:
+def _large_groups(groups: list[tuple[int, int]], rooms: list[int]) -> list[tuple[int, float, float, int]]:
+    """(grp, low, high, shard): which part of the rows of each of ``groups`` (grp, members) goes where; ``rooms`` shrink.
+
+    The largest come first, each to where it leaves least room. One that fits nowhere fills the emptiest shards.
+    """
+    parts = []
+    for grp, members in sorted(groups, key=lambda g: (-g[1], g[0])):
+        done = 0
+        while done < members:
+            fits = [s for s, room in enumerate(rooms) if room >= members - done]
+            to = min(fits, key=rooms.__getitem__) if fits else max(range(len(rooms)), key=rooms.__getitem__)
+            n = min(members - done, rooms[to])
+            parts.append((grp, done / members, (done + n) / members, to))
+            rooms[to] -= n
+            done += n
+    return parts
+
+
+def _propagated(cells: DataFrame, rooms: list[int], rounds: int) -> DataFrame:
     """``cells`` (grp, home, shard, n) after moving towards each group's main shard."""
     for step in range(rounds):
         main = (cells.groupBy("grp", "shard").agg(F.sum("n").alias("n"))
@@ -46,9 +67,9 @@ def _propagated(cells: DataFrame, shards: int, quota: float, rounds: int) -> Dat
         enter = {r[0]: r[1] for r in aimed.groupBy("main").agg(F.sum(moving)).collect()}
         if not sum(enter.values()):
             break
-        share = {s: min(1.0, max(0.0, quota - load.get(s, 0) + leave.get(s, 0) / 2) / max(1, enter.get(s, 0)))
-                 for s in range(shards)}
-        chance = F.pmod(F.xxhash64("grp", "home", F.lit(step)), F.lit(1_000_003)) / 1_000_003
+        share = {s: min(1.0, max(0.0, room - load.get(s, 0) + leave.get(s, 0) / 2) / max(1, enter.get(s, 0)))
+                 for s, room in enumerate(rooms)}
+        chance = F.pmod(F.xxhash64("grp", F.lit(step)), F.lit(1_000_003)) / 1_000_003
         cells = aimed.withColumn("shard", F.when(chance < _by_shard(share, "main"), F.col("main"))
                                  .otherwise(F.col("shard"))).drop("main")
     return cells
@@ -63,30 +84,38 @@ def balanced_shards(documents: DataFrame, shards: int = 24, rounds: int = 8) ->
     A missing text counts as empty. Rows that repeat are dealt as rows of their own, and a
     missing doc_id stays missing. Other columns are ignored.
 
-    A group of equal texts larger than a quarter of a shard is split into parts of about that
-    size, so that no shard or task has to hold it.
+    A group of equal texts is split only if no shard has room for it, into as few parts as fit.
     """
     text = F.coalesce("text", F.lit(""))
     rows = saved(documents.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id"), (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text, F.octet_length(text)).alias("grp")), "texts")
     total = rows.count()
-    quota = total / shards
-    groups = rows.groupBy("grp").agg(F.count("*").alias("members")).where("members > 1")
-    rows = rows.withColumn("home", F.pmod(F.xxhash64("row", F.lit("home")), F.lit(shards)).cast("int"))
-    linked = rows.join(groups, "grp", "left").withColumn("alone", F.col("members").isNull())
-    parts = F.ceil(F.coalesce("members", F.lit(1)) * 4 / F.lit(max(quota, 4.0)))
-    linked = saved(linked.withColumn("grp", F.xxhash64("grp", F.pmod(F.xxhash64("row"), parts))).drop("members"), "linked")
-
-    cells = linked.where("NOT alone").groupBy("grp", "home").agg(F.count("*").alias("n"))
-    moved = _propagated(cells.withColumn("shard", F.col("home")), shards, quota, rounds)
+    want = {s: total // shards + (s < total % shards) for s in range(shards)}
+    groups = saved(rows.groupBy("grp").agg(F.count("*").alias("members")).where("members > 1"), "groups")
+    rooms = list(want.values())
+    # At most shards / LARGE_PART groups are so large.
+    large = _large_groups([tuple(r) for r in groups.where(F.col("members") >= total / shards * LARGE_PART).collect()], rooms)
+    parts = rows.sparkSession.createDataFrame(large, "grp long, low double, high double, to int")
+
+    def drawn(name: str) -> Column:
+        return F.pmod(F.xxhash64("row", F.lit(name)), F.lit(1 << 40)) / float(1 << 40)
+
+    # All others begin where room is left, in proportion to it.
+    home = sum(((drawn("home") >= sum(rooms[: s + 1]) / max(1, sum(rooms))).cast("int") for s in range(shards - 1)), F.lit(0))
+    linked = rows.withColumns({"home": home, "drawn": drawn("part")}).join(groups, "grp", "left")
+    here = (F.col("grp") == F.col("of")) & (F.col("drawn") >= F.col("low")) & (F.col("drawn") < F.col("high"))
+    linked = saved(linked.join(F.broadcast(parts.withColumnRenamed("grp", "of")), here, "left").select(
+        "grp", "row", "doc_id", "size", "text_crc32", "home", "to", F.col("members").isNull().alias("alone")), "linked")
+
+    cells = linked.where("NOT alone AND to IS NULL").groupBy("grp", "home").agg(F.count("*").alias("n"))
+    moved = _propagated(cells.withColumn("shard", F.col("home")), rooms, rounds)
     dealt = linked.join(moved.select("grp", "home", "shard"), ["grp", "home"], "left").select(
-        "row", "doc_id", "size", "text_crc32", "alone", F.coalesce("shard", "home").alias("shard"))
+        "row", "doc_id", "size", "text_crc32", "alone", F.coalesce("to", "shard", "home").alias("shard"))
     placed = saved(_numbered(dealt, total), "placed")
 
     # What a shard holds beyond its exact number of rows fills the shards that lack some.
     have = {r[0]: r[1] for r in placed.groupBy("shard").count().collect()}  # one row a shard
-    want = {s: total // shards + (s < total % shards) for s in range(shards)}
     over, lack, gaps = {}, 0, []
     for s in range(shards):
         over[s] = sum(max(0, have.get(t, 0) - want[t]) for t in range(s)) - want[s]

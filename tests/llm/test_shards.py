@@ -31,3 +31,13 @@ def test_fewer_rows_than_shards_and_repeats(spark):
     rows = balanced_shards(df, 24).collect()
     assert len({r.shard for r in rows}) == 3 and {r.slot for r in rows} == {0}
     assert balanced_shards(df.where("false"), 24).count() == 0
+
+
+def test_only_groups_larger_than_a_shard_are_split(spark):
+    texts = ["third"] * 800 + [f"large {i % 10}" for i in range(700)] + [f"one {i}" for i in range(900)]
+    for texts, most in ((texts, 9), ([f"pair {i // 2}" for i in range(48)], 1)):
+        where = defaultdict(set)
+        for r in balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+            where[texts[r.doc_id]].add(r.shard)
+        assert len(where[texts[0]]) <= most
+        assert all(len(s) == 1 for t, s in where.items() if t != "third")
