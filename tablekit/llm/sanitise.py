@@ -1,10 +1,10 @@
 """Personal data in texts, and the words that give it away, as spans to generalise.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their form.
-Words beside them can tell who is meant as well: a term reveals a protected value if knowing
-the term makes the value far likelier. Both are counted over the whole corpus, and the gain
-in information, log2(P(value | term) / P(value)), is set against all there is to learn
-about the value, -log2 P(value). Terms beyond the threshold are generalised too.
+Other words of their texts can tell who is meant as well: a term reveals a protected value if
+knowing the term makes the value far likelier. Both are counted over the whole corpus, and the
+gain in information, log2(P(value | term) / P(value)), is set against all there is to learn
+about the value, -log2 P(value). Terms beyond the threshold are generalised too, wherever they occur.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ PATTERNS = {
 }
 _OPEN, _CLOSE = "\u0001", "\u0002"
 _WORD_BREAK = r"[^\p{L}\p{N}]+"
-CONTEXT_CHARS, CONTEXT_WORDS, TERM_CHARS = 60, 3, 4
+TERM_CHARS = 4
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -75,44 +75,49 @@ def _found(text: Column, kind: str, pattern: Column | None = None) -> Column:
     return F.when(F.instr(marked, _OPEN) > 0, F.filter(spans, lambda s: _holds(kind, s["value"]))).otherwise(none)
 
 
-def _beside(text: Column, span: Column) -> Column:
-    """The whole words next to a span, lower-cased and without short ones."""
-    from_ = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    before = F.split(F.lower(F.substring(text, from_ + 1, span["start"] - from_)), _WORD_BREAK)
-    after = F.split(F.lower(F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))), _WORD_BREAK)
-    before = F.slice(before, F.lit(2), F.size(before))  # the first may be cut
-    after = F.slice(after, F.lit(1), F.size(after) - 1)
-    near = F.concat(F.slice(F.reverse(before), 1, CONTEXT_WORDS + 1), F.slice(after, 1, CONTEXT_WORDS + 1))
-    return F.array_distinct(F.filter(near, lambda w: F.length(w) >= TERM_CHARS))
+def _words(text: Column) -> Column:
+    """The different words of a text, lower-cased and without short ones."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), _WORD_BREAK), lambda w: F.length(w) >= TERM_CHARS))
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    """The text with a space in place of every span."""
+    def step(state: Column, span: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], span["end"]).cast("int").alias("at"),
+                        F.concat(state["out"], F.array(kept)).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.aggregate(spans, start, step, lambda s: F.concat_ws(
+        " ", s["out"], F.substring(text, s["at"] + 1, F.length(text))))
 
 
 def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float = 0.9, min_texts: int = 3) -> DataFrame:
-    """(value, term): terms beside protected values that disclose at least ``threshold`` of them.
+    """The terms that disclose at least ``threshold`` of a protected value in their texts.
 
-    ``texts`` has text_id and text, ``found`` text_id, value and near (words). A term has to stand
-    beside the value in ``min_texts`` different texts; copies of a text count once.
+    ``texts`` has text_id and text; ``found`` has a row per different text with protected values: values
+    and words, each once. A term has to occur with the value in ``min_texts`` different texts.
     """
-    pairs = (found.select("text_id", "value", F.explode("near").alias("term")).distinct()
-             .groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= min_texts))
+    values = found.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("with_value"))
+    values = saved(values.where(F.col("with_value") >= min_texts), "values")
+    pairs = (found.select(F.explode("values").alias("value"), "words").join(broadcast_if_bounded(values), "value")
+             .select("value", "with_value", F.explode("words").alias("term"))
+             .groupBy("value", "with_value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= min_texts))
     pairs = saved(pairs, "term-pairs")
-    if pairs.isEmpty():
-        return pairs.select("value", "term")
-    terms = broadcast_if_bounded(pairs.select("term").distinct())
-    words = texts.select("text_id", F.explode(F.array_distinct(F.split(F.lower("text"), _WORD_BREAK))).alias("term"))
-    known = words.join(terms, "term").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
-    values = found.select("text_id", "value").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    total = texts.count()
+    different = texts.dropDuplicates(["text_id"])
+    total = different.count()
+    known = (different.select(F.explode(_words(F.col("text"))).alias("term"))
+             .join(broadcast_if_bounded(pairs.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("with_term")))
     gain = F.log2(F.col("both") * total / (F.col("with_value") * F.col("with_term")))
-    return (pairs.join(known, "term").join(values, "value")
-            .where(gain >= threshold * F.log2(total / F.col("with_value"))).select("value", "term"))
+    return pairs.join(known, "term").where(gain >= threshold * F.log2(total / F.col("with_value"))).select("term").distinct()
 
 
 def personal_spans(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     """(doc_id, text_id, spans) per row of ``documents`` (doc_id, text).
 
     ``spans`` lists struct(start, kind, end, value) by start, in code points, the end
-    exclusive; ``kind`` is a place in ``KINDS``. Revealing terms are marked in the texts that
-    hold the value they reveal, and never inside spans of other kinds. A missing text has no
+    exclusive; ``kind`` is a place in ``KINDS``. Revealing terms are marked in all texts, also those
+    without the value they reveal, but never inside spans of other kinds. A missing text has no
     spans; repeated rows and missing doc_ids are kept as they are. ``text_id`` is the same for
     equal texts only. Other columns are ignored.
     """
@@ -122,14 +127,14 @@ def personal_spans(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     base = texts.select("*", *[_found(F.col("text"), k).alias(k) for k in kinds])
     spans = F.when(sum((F.size(k) for k in kinds), F.lit(0)) > 0, F.array_sort(F.concat(*kinds))).otherwise(
         F.array().cast(_SPANS))
-    near = F.transform("spans", lambda s: _beside(F.col("text"), s))
-    base = saved(base.select("doc_id", "text_id", "text", spans.alias("spans"))
-                 .select("doc_id", "text_id", "spans", near.alias("near")), "spans")
-
-    found = (base.where(F.size("spans") > 0).select("text_id", F.explode(F.arrays_zip("spans", "near")).alias("at"))
-             .select("text_id", F.col("at.spans.value").alias("value"), F.col("at.near").alias("near")))
-    terms = revealing_terms(texts, found, threshold)
-    marked = saved(found.select("text_id", "value").distinct().join(terms, "value")
+    base = base.select("doc_id", "text_id", "text", spans.alias("spans"))
+    words = F.when(F.size("spans") > 0, _words(_outside(F.col("text"), F.col("spans"))))
+    base = saved(base.select("doc_id", "text_id", "spans", words.alias("words")), "spans")
+
+    found = base.where(F.size("spans") > 0).dropDuplicates(["text_id"]).select(
+        F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("values"), "words")
+    terms = saved(revealing_terms(texts, found, threshold), "revealing")
+    marked = saved(texts.select("text_id", F.explode(_words(F.col("text"))).alias("term")).join(broadcast_if_bounded(terms), "term")
                    .groupBy("text_id").agg(F.collect_set("term").alias("terms")), "terms")
     # Terms are letters and digits only, so they need no escaping in a pattern.
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))

@@ -59,3 +59,14 @@ def test_words_that_reveal_a_value_are_spans_too(spark):
     assert out[0] == "number 0: write to [TERM] at [EMAIL] soon, dear x"
     assert out[100] == texts[100] and out[206] is None and len(out) == len(texts)
     assert sanitised(df).columns == df.columns and sanitised(df.where("false")).count() == 0
+
+
+def test_terms_far_from_the_value_and_in_texts_without_it(spark):
+    # The names and addresses are made up.
+    texts = [f"Zephyrine wrote {i} of these many long letters, all of them sent from zed@example.org" for i in range(6)]
+    texts += [f"ask quim@example.org Quimbly{'.' * i}" for i in range(5)] + ["a letter by Zephyrine"]
+    texts += [f"wrote these many long letters, all of them sent from here, ask reader {i}" for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in sanitised(df).collect()}
+    assert out[0] == "[TERM] wrote 0 of these many long letters, all of them sent from [EMAIL]"
+    assert out[6] == "ask [EMAIL] [TERM]" and out[11] == "a letter by [TERM]" and out[12] == texts[12]
