@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tablekit.session import fresh_dir
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """``df`` written to the folder shared by all executors and read back.
 
-    Cuts the lineage: a lost executor costs no more than the tasks since this point.
+    Cuts the lineage: a lost executor costs no more than the tasks since this point. Rows go to
+    one folder per value of column ``by``, if given.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import (near_texts, near_vectors, packing, quality_rules, sanitise, shards, source_mixing, subwords,
-                          text_model)
+                          text_model, vector_cells)
 from tablekit.sources.tables import read_table
 
 
@@ -89,3 +89,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     return text_model.text_scores(read_table(spark, folder, "documents"),
                                   "crc32(cast(cast(doc_id AS string) AS binary)) % 7 = 2", "lang")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding with its cluster of eight, the distance to its centroid and a digest of that."""
+    members, clusters = vector_cells.clustered(read_table(spark, folder, "embeddings"))
+    about = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.col("total_inertia").alias("inertia"),
+                            F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
