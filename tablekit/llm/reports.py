@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import (near_texts, near_vectors, packing, quality_rules, sanitise, shards, source_mixing, subwords,
-                          text_model, vector_cells)
+from tablekit.llm import (byte_pairs, near_texts, near_vectors, packing, quality_rules, sanitise, shards, source_mixing,
+                          subwords, text_model, vector_cells)
 from tablekit.sources.tables import read_table
 
 
@@ -98,3 +98,15 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
                             F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
     return members.join(F.broadcast(about), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document with its number of tokens, and digests of their ids and of the text they are decoded to.
+
+    ``vocabulary`` is a rank file; byte_bpe_multi_50k.tiktoken in the folder that TOKENIZER_DIR names if not given.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = byte_pairs.decoded(byte_pairs.encoded(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                         F.sha2("data", 256).alias("decoded_sha256"))

@@ -7,7 +7,7 @@ only a single text longer than that makes a slice longer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,3 +129,27 @@ def shingle_sets(texts: Texts, size: int = 5) -> Iterator[np.ndarray]:
 def as_long(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit hashes as Arrow's signed ones."""
     return pa.array(np.ascontiguousarray(values).view(np.int64))
+
+
+class KnownWords(dict):
+    """What ``make`` turns words into, kept for words seen lately, in at most twice ``room`` bytes or so."""
+
+    ENTRY_BYTES = 200  # of a word and its value besides their contents
+
+    def __init__(self, make: Callable[[list], list[bytes]], room: int = 64 << 20):
+        super().__init__()
+        self.make, self.room, self.size, self.older = make, room, 0, {}
+
+    def joined(self, texts: list[Collection]) -> list[bytes]:
+        """The values of each text's words, one after the other."""
+        words = set().union(*texts)
+        if self.size > self.room:
+            self.older, self.size = dict(self), 0
+            self.clear()
+        missing = words.difference(self)
+        again = missing & self.older.keys()
+        new = list(missing - again)
+        found = {**{w: self.older[w] for w in again}, **dict(zip(new, self.make(new)))}
+        self.size += sum(len(w) + len(v) + self.ENTRY_BYTES for w, v in found.items())
+        self.update(found)
+        return [b"".join(map(self.__getitem__, text)) for text in texts]
