@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.llm.graph import saved
-from tablekit.llm.words import text_slices
+from tablekit.llm.words import KnownWords, text_slices
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Pieces packed by one task at a time.
 GROUP_PIECES = 100_000
-CACHED_WORDS = 300_000
 
 
 def _byte_letters() -> str:
@@ -34,8 +33,8 @@ def _byte_letters() -> str:
     return "".join(chr(b if b in prints else next(others)) for b in range(256))
 
 
-class WordIds(dict):
-    """Token ids (32-bit, little-endian) of byte strings without white space, made when first asked for.
+class WordTokenizer:
+    """Token ids of byte strings without white space.
 
     For tokenizers that never join text across white space. Plain lower-case words skip
     the steps before the vocabulary's merges, which do not change them.
@@ -49,22 +48,20 @@ class WordIds(dict):
         self.merge = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+    def ids(self, word: bytes) -> list[int]:
         text = word.decode()
         if text.isalpha() and text == text.lower() and (text.isascii() or unicodedata.is_normalized("NFC", text)):
-            ids = [t.id for t in self.merge(word.decode("latin-1").translate(self.letters))]
-        elif word[-1:] in (b".", b",") and text[:-1].isalpha():
-            self[word] = ids = self[word[:-1]] + self[word[-1:]]
-            return ids
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = ids = np.array(ids, "<u4").tobytes()
-        return ids
+            return [t.id for t in self.merge(word.decode("latin-1").translate(self.letters))]
+        if word[-1:] in (b".", b",") and text[:-1].isalpha():
+            return self.ids(word[:-1]) + self.ids(word[-1:])
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encoded(self, words: list[bytes]) -> list[bytes]:
+        """The ids (32-bit, little-endian) of each word."""
+        return [np.array(self.ids(word), "<u4").tobytes() for word in words]
 
 
-_known: dict[str, WordIds] = {}
+_known: dict[str, KnownWords] = {}
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -77,13 +74,13 @@ def token_pieces(documents: DataFrame, tokenizer: str, longest: int = SEQUENCE_T
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _known:
-            _known[tokenizer] = WordIds(tokenizer)
-        known = _known[tokenizer]
+            _known[tokenizer] = KnownWords(WordTokenizer(tokenizer).encoded)
         end = np.array([end_id], "<u4").tobytes()
         for texts in text_slices(batches):
-            data, rows = texts.data.tobytes().lower(), []
-            for doc, a, b in zip(texts.batch.column("doc_id").to_pylist(), texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()):
-                ids = b"".join(map(known.__getitem__, data[a:b].split())) + end
+            data, ends, rows = texts.data.tobytes().lower(), texts.offsets.tolist(), []
+            every = _known[tokenizer].joined([data[a:b].split() for a, b in zip(ends, ends[1:])])
+            for doc, ids in zip(texts.batch.column("doc_id").to_pylist(), every):
+                ids += end
                 rows += [(doc, i, i * longest, len(part) // 4, part) for i, at in enumerate(range(0, len(ids), 4 * longest))
                          for part in [ids[at: at + 4 * longest]]]
             columns = list(zip(*rows))
@@ -125,14 +122,16 @@ def packed(pieces: DataFrame, room: int = SEQUENCE_TOKENS) -> DataFrame:
     ``GROUP_PIECES``, each packed by one task, longest first; only the last sequences of a group
     stay partly empty. Rows that repeat are placed as rows of their own.
     """
-    rows = saved(pieces, "pieces")
+    rows = saved(pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("piece")), "pieces")
     groups = rows.count() // GROUP_PIECES + 1
-    dealt = rows.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("length", ascending=False, kind="stable")
         sequence, offset = sum_of_squares(group["length"].to_numpy(), room)
-        return group.assign(sequence_id=sequence * groups + group["_group"], offset=offset).drop(columns="_group")
+        return pd.DataFrame({"row": group["row"], "sequence_id": sequence * groups + group["dealt"], "offset": offset})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return dealt.groupBy("_group").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
+    # Only lengths are packed; the pieces meet their places afterwards.
+    dealt = rows.select("row", F.col("piece.length").cast("long").alias("length"),
+                        F.pmod(F.xxhash64("row"), F.lit(groups)).alias("dealt"))
+    places = dealt.groupBy("dealt").applyInPandas(pack, "row long, sequence_id long, offset long")
+    return rows.join(places, "row").select("piece.*", "sequence_id", "offset")
