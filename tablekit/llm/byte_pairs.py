@@ -24,7 +24,8 @@ from tablekit.llm.words import KnownWords, text_slices
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token reaches from one of these stretches into the next.
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-DECODED_ROWS = 500  # at once
+ENCODED_BYTES = 1 << 22  # of text at once
+DECODED_ROWS = 500
 
 
 def _letters_and_numbers() -> list[str]:
@@ -54,24 +55,27 @@ class RankQueue:
     """Places by rank; the lowest rank is found by the first bit set in two levels of bitmaps."""
 
     def __init__(self, ranks: np.ndarray, places: np.ndarray):
+        self.places, self.groups, self.ranks = {}, 0, {}
         order = np.argsort(ranks, kind="stable")
         found, first = np.unique(ranks[order], return_index=True)
-        self.places = dict(zip(found.tolist(), (p.tolist() for p in np.split(places[order], first[1:]))))
-        self.groups, self.ranks = 0, {}
-        for rank in self.places:
-            self._mark(rank)
+        for rank, group in zip(found.tolist(), np.split(places[order], first[1:])):
+            self._open(rank, group.tolist())
 
-    def _mark(self, rank: int) -> None:
+    def _open(self, rank: int, places: list[int]) -> None:
+        self.places[rank] = places
         group = rank >> 8
         self.groups |= 1 << group
         self.ranks[group] = self.ranks.get(group, 0) | 1 << (rank & 255)
 
-    def open(self, rank: int, places: list[int]) -> None:
-        """A bucket for a rank that has none."""
-        self.places[rank] = places
-        self._mark(rank)
+    def put(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        waiting = self.places
+        for rank, place in zip(ranks.tolist(), places.tolist()):
+            if rank in waiting:
+                waiting[rank].append(place)
+            else:
+                self._open(rank, [place])
 
-    def take(self) -> tuple[int, list[int]]:
+    def take(self) -> tuple[int, np.ndarray]:
         """The lowest rank and all its places, from left to right."""
         group = (self.groups & -self.groups).bit_length() - 1
         bits = self.ranks[group]
@@ -79,7 +83,7 @@ class RankQueue:
         self.ranks[group] = bits = bits & bits - 1
         if not bits:
             self.groups &= self.groups - 1
-        return rank, sorted(self.places.pop(rank))
+        return rank, np.array(sorted(set(self.places.pop(rank))))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -92,70 +96,71 @@ class BytePairs:
     """A vocabulary of byte strings by rank, which are also their ids."""
 
     def __init__(self, path: str):
-        self.ranks = read_ranks(path)
-        self.pairs = np.full(1 << 16, -1)
-        for token, rank in self.ranks.items():
-            if len(token) == 2:
-                self.pairs[token[0] << 8 | token[1]] = rank
+        self.ranks = ranks = read_ranks(path)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        # All pairs of tokens that make up a third, as one number, with the third's rank.
+        pairs = {ranks[t[:i]] << 32 | ranks[t[i:]]: rank for t, rank in ranks.items()
+                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        self.keys = np.array([*sorted(pairs), 1 << 62])
+        self.values = np.array([*map(pairs.get, self.keys[:-1].tolist()), -1])
+        # Tokens that may have to merge again before others of their rank do.
+        self.hasty = {part for key, rank in pairs.items() for part in (key >> 32, key & 0xFFFFFFFF) if rank < part}
         self.split = _splitter()
 
+    def joint(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of pairs of tokens, or -1."""
+        key = left << 32 | right
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.values[at], -1)
+
     def encoded(self, chunks: list[str]) -> list[bytes]:
         """The ids (32-bit, little-endian) of each of some ``CHUNKS``."""
         split = [self.split.findall(chunk) for chunk in chunks]
-        words = [w.encode() for w in set().union(*split)]
-        long = [w for w in words if w not in self.ranks]
-        ids = {w: [self.ranks[w]] for w in words if w in self.ranks} | dict(zip(long, self.merged(long)))
-        ids = {w.decode(): np.array(i, "<i4").tobytes() for w, i in ids.items()}
-        return [b"".join(map(ids.__getitem__, parts)) for parts in split]
+        words = {w: w.encode() for w in set().union(*split)}
+        ids = {w: np.array([self.ranks[b]], "<i4").tobytes() for w, b in words.items() if b in self.ranks}
+        rest = [w for w in words if w not in ids]
+        ids.update(zip(rest, self.merged([words[w] for w in rest])))
+        return [ids[parts[0]] if len(parts) == 1 else b"".join(map(ids.__getitem__, parts)) for parts in split]
 
-    def merged(self, words: list[bytes]) -> list[list[int]]:
+    def merged(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, merged from single bytes; all words share one queue."""
-        data = b"\0".join([*words, b""])
-        n, ranks = len(data), self.ranks
+        raw = np.frombuffer(b"\0".join([*words, b""]), np.uint8)
+        if not words:
+            return []
         ends = np.cumsum([len(w) + 1 for w in words]) - 1
-        # Parts are known by their first byte. Between words lies a stop that joins with nothing.
-        stop = bytearray(n + 1)
-        np.frombuffer(stop, np.uint8)[ends] = 1
-        raw = np.frombuffer(data, np.uint8).astype(np.int64)
-        rank = self.pairs[raw[:-1] << 8 | raw[1:]]
-        rank[ends[:-1]] = rank[ends - 1] = -1
-        after, before, waiting = list(range(1, n + 2)), list(range(-1, n)), [*rank.tolist(), -1, -1]
-        places = np.flatnonzero(rank >= 0)
-        queue = RankQueue(rank[places], places)
-        rank_of, waiting_at = ranks.get, queue.places
+        # A part is known by its first byte. Behind each word lies a stop that joins with nothing.
+        token = self.bytes[raw]
+        token[ends] = -1
+        after, before = np.minimum(np.arange(1, len(raw) + 1), len(raw) - 1), np.arange(-1, len(raw) - 1)
+        waiting, left = self.joint(token, token[after]), np.ones(len(raw), bool)
+        left[ends] = False
+        queue = RankQueue(waiting[waiting >= 0], np.flatnonzero(waiting >= 0))
         while queue.groups:
             rank, places = queue.take()
-            for done, i in enumerate(places, 1):
-                if waiting[i] != rank:
-                    continue  # one of its parts has been merged since
-                gone = after[i]
-                waiting[gone] = -1
-                after[i] = behind = after[gone]
-                before[behind] = i
-                lowest = rank
-                for at, follows in ((before[i], i), (i, behind)):
-                    if at < 0 or stop[at]:
-                        continue
-                    new = waiting[at] = -1 if stop[follows] else rank_of(data[at: after[follows]], -1)
-                    if new in waiting_at:
-                        waiting_at[new].append(at)
-                    elif new >= 0:
-                        queue.open(new, [at])
-                    if -1 < new < lowest:
-                        lowest = new
-                if lowest < rank:  # comes before the places that are left
-                    if done < len(places):
-                        queue.open(rank, places[done:])
-                    break
-        found, i = [], 0
-        for end in ends.tolist():
-            ids = []
-            while i < end:
-                ids.append(ranks[data[i: after[i]]])
-                i = after[i]
-            found.append(ids)
-            i = end + 1
-        return found
+            places = places[waiting[places] == rank]  # of the others, a part has been merged since
+            at = places
+            if len(at) > 1 and (after[at[:-1]] == at[1:]).any():  # as in "aaa": every second one of a row
+                order = np.arange(len(at))
+                row = np.maximum.accumulate(np.where(np.append(True, after[at[:-1]] != at[1:]), order, 0))
+                at = at[(order - row) % 2 == 0]
+            if rank in self.hasty and len(at) > 1:
+                near = np.stack([self.joint(token[before[at]], rank), self.joint(rank, token[after[after[at]]]),
+                                 np.full(len(at), self.joint(rank, rank))])
+                first = np.append(np.flatnonzero(((near >= 0) & (near < rank)).any(0)), len(at))[0]
+                if first < len(at) - 1:  # what becomes of this one comes before the places behind it
+                    at = at[: first + 1]
+                    rest = places[places > at[-1]]
+                    queue.put(np.full(len(rest), rank), rest)
+            gone = after[at]
+            behind = after[gone]
+            token[at], after[at], before[behind] = rank, behind, at
+            waiting[gone], left[gone] = -1, False
+            changed = np.concatenate([before[at], at])
+            waiting[changed] = new = self.joint(token[changed], token[after[changed]])
+            queue.put(new[new >= 0], changed[new >= 0])
+        ids = token[left].astype("<i4").tobytes()
+        bounds = [0, *(4 * np.cumsum(left)[ends]).tolist()]
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 _known: dict[str, KnownWords] = {}
@@ -170,7 +175,7 @@ def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if vocabulary not in _known:
             _known[vocabulary] = KnownWords(BytePairs(vocabulary).encoded)
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, size=ENCODED_BYTES):
             data, ends = texts.data.tobytes(), texts.offsets.tolist()
             ids = _known[vocabulary].joined([CHUNKS.findall(data[a:b].decode()) for a, b in zip(ends, ends[1:])])
             offsets = np.cumsum([0, *map(len, ids)]) // 4

@@ -88,8 +88,8 @@ def _slice(batch: pa.RecordBatch, column: str) -> Texts:
     return Texts(batch, raw, at, starts, ends, np.searchsorted(starts, at))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[Texts]:
-    """The rows of Arrow batches in slices of about ``SLICE_BYTES`` of text, in order."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[Texts]:
+    """The rows of Arrow batches in slices of about ``size`` bytes of text, in order."""
     for batch in batches:
         text = batch.column(batch.schema.get_field_index(column))
         if not len(text):
@@ -98,7 +98,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         at = np.frombuffer(text.buffers()[1], width)[text.offset: text.offset + len(text) + 1].astype(np.int64)
         row = 0
         while row < len(text):
-            end = max(row + 1, int(np.searchsorted(at, at[row] + SLICE_BYTES, "right")) - 1)
+            end = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
             yield _slice(batch.slice(row, min(end, len(text)) - row), column)
             row = end
 
@@ -150,6 +150,6 @@ class KnownWords(dict):
         again = missing & self.older.keys()
         new = list(missing - again)
         found = {**{w: self.older[w] for w in again}, **dict(zip(new, self.make(new)))}
-        self.size += sum(len(w) + len(v) + self.ENTRY_BYTES for w, v in found.items())
+        self.size += sum(map(len, found)) + sum(map(len, found.values())) + self.ENTRY_BYTES * len(found)
         self.update(found)
         return [b"".join(map(self.__getitem__, text)) for text in texts]
