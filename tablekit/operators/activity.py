@@ -63,3 +63,27 @@ def activity_bursts(df: DataFrame, user: str, day: str, min_events: int = 3,
                     distinct_col: str | None = None, name: str = "logins") -> DataFrame:
     """User-days with at least ``min_events`` events."""
     return daily_activity(df, user, day, distinct_col, name).where(F.col(name) >= min_events)
+
+
+def visits(df: DataFrame, user: str, time: str, gap_minutes: int = 30, **measures) -> DataFrame:
+    """Runs of a user's events with less than ``gap_minutes`` from one to the next: one row per visit.
+
+    Columns: user, visit_start, visit_end and a sum over the visit's events for each of ``measures``, named
+    numeric columns. Events without a user or time are left out.
+
+    Events are first joined into pieces of visits within slots of twice the gap, which different tasks hold; a slot
+    leaves two pieces at most. Only these meet in one window per user, so the heaviest user costs a task as
+    many rows as there are slots in the time covered, however many events there are.
+    """
+    gap = gap_minutes * 60_000_000
+    rows = _events(df, user, time).select(user, F.unix_micros(time).alias("_start"), *[m.alias(n) for n, m in measures.items()])
+    rows = rows.groupBy(user, "_start").agg(*[F.sum(n).alias(n) for n in measures]).withColumn("_end", F.col("_start"))
+    for slot in ([F.floor(F.col("_start") / (2 * gap)).alias("_slot")], []):
+        sliced = rows.select("*", *slot)
+        by = [user, *["_slot" for _ in slot]]
+        order = Window.partitionBy(*by).orderBy("_start")
+        apart = F.coalesce(F.col("_start") - F.lag("_end").over(order) >= gap, F.lit(True))
+        numbered = sliced.withColumn("_apart", apart.cast("int")).withColumn("_visit", F.sum("_apart").over(order))
+        rows = numbered.groupBy(*by, "_visit").agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"),
+                                                  *[F.sum(n).alias(n) for n in measures]).drop("_slot", "_visit")
+    return rows.select(user, F.timestamp_micros("_start").alias("visit_start"), F.timestamp_micros("_end").alias("visit_end"), *measures)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tablekit.sources.loads import read_log
 
 
 def changed_since(df: DataFrame, time_col: str, mark) -> DataFrame:
@@ -26,10 +27,7 @@ def next_mark(df: DataFrame, time_col: str, mark) -> DataFrame:
 
 def _committed(spark: SparkSession, mark_path: str) -> list:
     """Committed runs of an extract, as (mark, folder) rows; empty before the first run."""
-    try:
-        return spark.read.parquet(mark_path).select("mark", "folder").collect()
-    except AnalysisException:
-        return []
+    return read_log(spark, mark_path, "mark timestamp, folder string").collect()
 
 
 def incremental_extract(spark: SparkSession, df: DataFrame, time_col: str, target_path: str,

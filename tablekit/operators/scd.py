@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.operators.joins import join_keyed
 
 # Sort slots per start day when a day and a version are packed into one number.
 DAY_SLOTS = 1 << 32
@@ -117,3 +118,36 @@ def integrity_breaks(dim: DataFrame, keys: Sequence[str], start: str = "start_da
     per_key = paired.groupBy(*keys).agg(F.count_if(F.col(current)).alias("current_rows"),
                                         F.count_if(brk).alias("breaks"))
     return per_key.where((F.col("current_rows") != 1) | (F.col("breaks") > 0))
+
+
+def with_version_at(facts: DataFrame, history: DataFrame, key: str, day: str, cols: Sequence[str],
+                    start: str = "start_date", end: str = "end_date", version: str = "version") -> DataFrame:
+    """Each fact with ``version`` and ``cols`` of the version of its ``key`` that held on its ``day``, else NULLs.
+
+    A version holds from its start up to, but not including, its end (NULL: without end); of several the
+    highest counts. Versions are looked up once for each different key and day and then joined to the facts by
+    equality, so a key with a large share of the facts is looked up for no more than the days of the calendar.
+    """
+    asked = facts.where(F.col(key).isNotNull() & F.col(day).isNotNull()).select(key, day).distinct()
+    spans = history.select(key, F.col(start).alias("_from"), F.col(end).alias("_to"), F.struct(version, *cols).alias("_version"))
+    held = (F.col(day) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(day) < F.col("_to")))
+    found = asked.join(spans, key).where(held).groupBy(key, day).agg(F.max("_version").alias("_version"))
+    return join_keyed(facts, found, [key, day], "left").select(*facts.columns, *[F.col(f"_version.{c}").alias(c) for c in (version, *cols)])
+
+
+def replay(changes: DataFrame, key: str, time: str, payload: Sequence[str], gone: str) -> DataFrame:
+    """The versions that ``changes`` make: (key, version, payload, valid_from, valid_to).
+
+    ``changes`` holds at most one row per key and time: the whole payload from then on or, where ``gone`` is
+    true, the key's end. A change that differs from the standing payload (NULLs are equal) opens a version,
+    and so does one while none stands; the next version or end closes it.
+
+    As every change tells the whole payload, it only has to be compared with the change before it. All
+    versions thus come out of one sort per key, of as many rows as the key has different change times.
+    """
+    order = Window.partitionBy(key).orderBy(time)
+    stated = F.when(~F.col(gone), F.struct(*payload))
+    steps = changes.withColumn("_new", stated).withColumn("_old", F.lag("_new").over(order))
+    turns = steps.where(~F.col("_new").eqNullSafe(F.col("_old")))  # a version opens, or the standing one ends
+    ended = turns.withColumn("valid_to", F.lead(time).over(order)).where(F.col("_new").isNotNull())
+    return ended.select(key, F.row_number().over(order).alias("version"), *payload, F.col(time).alias("valid_from"), "valid_to")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.operators.joins import broadcast_if_bounded, join_keyed
+from tablekit.sources.tables import written
 
 _OPS = {
     ">": lambda a, b: a > b,
@@ -90,6 +91,7 @@ def compare_to_aggregate(df: DataFrame, value: str, op: str = ">", by: Sequence[
 
 def best_groups(df: DataFrame, by: Sequence[str], measure: Column, name: str = "measure") -> DataFrame:
     """Every group whose aggregate ``measure`` equals the maximum over groups (ties all kept)."""
-    per_group = df.groupBy(*by).agg(measure.alias(name)).where(F.col(name).isNotNull())
+    # Written down, as sums of fractions may come out otherwise when they are computed again.
+    per_group = written(df.groupBy(*by).agg(measure.alias(name)).where(F.col(name).isNotNull()), "groups")
     top = per_group.select(F.max(name)).scalar()
     return per_group.where(F.col(name) == top)

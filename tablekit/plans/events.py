@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import utc_date
+from tablekit.operators.activity import visits
 from tablekit.operators.aggregates import key_share
 from tablekit.operators.joins import hot_keys
 from tablekit.operators.ranking import best_per_group, first_position
 from tablekit.operators.skew import partition_profile
 from tablekit.session import fresh_dir
 from tablekit.sources.feed import EVENT_FIELDS, decode_events
+from tablekit.sources.loads import appended
 from tablekit.sources.tables import read_saved, read_table
-from tablekit.streaming.events import read_feed_files, run_to_completion, windowed_counts, write_append
+from tablekit.streaming.events import read_feed_files, run_to_completion, windowed_counts, write_append, write_tables
 
 FEED = "app_event_feed"
 # Event types that belong to the checkout funnel.
@@ -103,15 +105,15 @@ HAVING time_bucket(INTERVAL 10 MINUTE, event_time) + INTERVAL 10 MINUTE
 """
 
 
-def event_window_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+def event_window_counts_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Events per type in 10-minute windows, finalised by a 5-minute watermark and appended once.
 
-    The checkpoint records which windows were emitted, so a restarted query goes
-    on from where it stopped without losing or repeating a window.
+    The checkpoint records which windows were emitted, so a later call with the same ``work`` folder goes
+    on from where the last one stopped without losing or repeating a window.
     """
     events = _decoded(_feed_stream(spark, base), ["event_type"], keep=())
     counts = windowed_counts(events, "event_time", ["event_type"], WINDOW, watermark=WATERMARK)
-    work = fresh_dir(spark, "event-windows")
+    work = work or fresh_dir(spark, "event-windows")
     run_to_completion(write_append(counts, f"{work}/table", f"{work}/checkpoint"))
     return read_saved(spark, f"{work}/table").select("window_start", "window_end", "event_type", "count")
 
@@ -230,7 +232,7 @@ def event_redelivery_dedup(spark: SparkSession, base: str) -> DataFrame:
 
     An aggregation of the smallest (arrival, partition, offset) per (key, value):
     redelivered copies are merged map-side before the shuffle. On a live feed,
-    :func:`tablekit.streaming.dedup.first_arrivals` gives the same rows as a stream.
+    :func:`event_feed_load` keeps one of each as a stream.
     """
     feed = _feed(spark, base)
     first = best_per_group(feed, ["msg_key", "value"],
@@ -309,3 +311,51 @@ def late_event_share(spark: SparkSession, base: str) -> DataFrame:
     return events.groupBy("topic", hour.alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages"),
     ).withColumn("late_share", F.col("late_messages") / F.col("messages"))
+
+
+USER_VISITS_SQL = _DECODED_CTE + """
+, g AS (SELECT *, CASE WHEN event_time - lag(event_time) OVER w < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS apart
+        FROM e WHERE user_id IS NOT NULL AND event_time IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+v AS (SELECT *, sum(apart) OVER (PARTITION BY user_id ORDER BY event_time) AS visit FROM g)
+SELECT user_id, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases FROM v GROUP BY user_id, visit
+"""
+
+
+def user_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Visits of every user, which end after 30 minutes without an event, with their events and purchases."""
+    purchase = F.coalesce((F.col("event_type") == "purchase").cast("int"), F.lit(0))
+    return visits(_decoded(_feed(spark, base), ["user_id", "event_type"], keep=()), "user_id", "event_time", 30,
+                  events=F.lit(1), purchases=purchase)
+
+
+EVENT_FEED_LOAD_SQL = _DECODED_CTE + """
+SELECT user_id, event_type, event_time, session_id, page, device, amount FROM (
+  SELECT DISTINCT msg_key, value, user_id, event_type, event_time, session_id, page, device, amount FROM e
+  WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NULL)
+"""
+
+
+def event_feed_load(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Stream the feed into a table of events, each once however often it was delivered.
+
+    Messages without a user, type or valid time are set aside raw in the table ``quarantine``. Both tables lie
+    in ``work``, a new folder if not given; a later call with the same folder loads what is new. Deliveries of one
+    event have the same key and value. Spark's deduplication state keeps a digest of each event for good, as
+    a copy may arrive at any time later: run large feeds with the RocksDB state store.
+    """
+    work = work or fresh_dir(spark, "event-load")
+    events = decode_events(_feed_stream(spark, base), keep=["kpartition", "koffset", "msg_key", "value"])
+    usable = F.col("user_id").isNotNull() & F.col("event_type").isNotNull() & F.col("event_time").isNotNull()
+    key_length = F.coalesce(F.length("msg_key").cast("string"), F.lit("none"))
+    content = F.concat(key_length.cast("binary"), F.lit(b":"), F.coalesce("msg_key", F.lit(b"")), F.col("value"))
+    place = F.concat_ws(":", F.lit("message"), "kpartition", "koffset")
+    once = events.withColumn("usable", usable).withColumn("delivery", F.when(usable, F.sha2(content, 256)).otherwise(place)) \
+        .dropDuplicates(["delivery"])
+
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"events": batch.where("usable").select("user_id", "event_type", "event_time", "session_id", "page", "device", "amount"),
+                "quarantine": batch.where("NOT usable").select("kpartition", "koffset", "msg_key", "value")}
+
+    run_to_completion(write_tables(once, work, split))
+    return appended(spark, work, "events")

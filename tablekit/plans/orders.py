@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,10 +24,12 @@ from tablekit.operators.joins import (
     salted_join,
 )
 from tablekit.operators.ranking import best_per_group, nth_per_group, top_k
+from tablekit.operators.scd import with_version_at
 from tablekit.operators.star import date_dimension, star_report
 from tablekit.operators.subqueries import where_in, where_not_exists
 from tablekit.operators.windows import period_change, trend_labels, with_neighbours
 from tablekit.session import fresh_dir
+from tablekit.sources.loads import latest, publish
 from tablekit.sources.tables import read_saved, read_table, write_table
 
 # Fixed-size dimensions (a handful of ship modes, a few dozen territories) are
@@ -693,24 +696,26 @@ FROM (SELECT DISTINCT month FROM c) m CROSS JOIN (SELECT DISTINCT category FROM
 """
 
 
-def monthly_category_pivot_table(spark: SparkSession, base: str) -> DataFrame:
+def monthly_category_pivot_table(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Sales per month with a column for every product category found, written as a wide table.
 
-    Each refresh writes a new table that takes the place of the last. The cells of the table
-    written are returned, one row per month and category.
+    Each refresh of ``work``, a new folder if not given, takes the place of the last. The columns are numbered, as
+    names may differ in case only; the table ``categories`` beside it tells the category of each.
+    The cells of the table written are returned, one row per month and category.
     """
     monthly = _facts(spark, base).groupBy("product_id", F.date_format("order_date", "yyyy-MM").alias("month")).agg(
         _money("sales").alias("sales"))
     lines = monthly.join(read_table(spark, base, "products").select("product_id", "category"), "product_id")
     categories = sorted((r[0] for r in lines.select("category").distinct().collect()), key=lambda c: (c is None, c))
-    wide = lines.groupBy("month").agg(*[F.sum(F.when(F.col("category").eqNullSafe(F.lit(c)), F.col("sales"))).alias(f"c{i}")
-                                        for i, c in enumerate(categories)])
-    named = wide.toDF("month", *[f"category {c}" if c is not None else "no category" for c in categories])
-    target = fresh_dir(spark, "monthly-categories")
-    write_table(named, target)
-    table = read_saved(spark, target)
-    cells = [F.struct(F.lit(c).cast("string").alias("category"), F.col(f"`{n}`").alias("sales"))
-             for c, n in zip(categories, table.columns[1:])]
+    names = [f"sales_{i}" for i in range(len(categories))]
+    wide = lines.groupBy("month").agg(*[
+        F.sum(F.when(F.col("category").eqNullSafe(F.lit(c)), F.col("sales"))).alias(n) for c, n in zip(categories, names)]
+    ) if names else lines.select("month")
+    work = work or fresh_dir(spark, "monthly-categories")
+    publish(spark, work, {"months": wide, "categories": spark.createDataFrame(list(zip(names, categories)), "column string, category string")})
+    table = latest(spark, work, "months")
+    cells = [F.struct(F.lit(r.category).cast("string").alias("category"), F.col(r.column).alias("sales"))
+             for r in latest(spark, work, "categories").collect()]
     cells = F.array(*cells) if cells else F.array().cast("array<struct<category:string,sales:double>>")
     return table.select("month", F.explode(cells).alias("cell")).select("month", "cell.category", "cell.sales")
 
@@ -765,3 +770,38 @@ def shopper_reactivation(spark: SparkSession, base: str) -> DataFrame:
     last, previous = F.get("days", F.lit(0)), F.get("days", F.lit(1))
     return days.select("customer_id", previous.alias("previous_order_date"), last.alias("last_order_date"),
                        F.datediff(last, previous).alias("gap_days")).where("gap_days > 90")
+
+
+# ------------------------------------------------------------------ fact load
+
+ORDER_FACT_LOAD_SQL = """
+SELECT o.order_id, o.order_date, o.customer_id, d.version AS shopper_version, d.city, o.product_id, p.category, o.quantity, o.sales
+FROM (SELECT * FROM order_facts QUALIFY row_number() OVER (PARTITION BY order_id) = 1) o
+JOIN products p USING (product_id)
+JOIN shopper_dim d ON d.customer_id = o.customer_id AND o.order_date >= d.start_date AND (d.end_date IS NULL OR o.order_date < d.end_date)
+QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY d.version DESC) = 1
+"""
+
+
+def order_fact_load(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Load every order once, with the shopper's city on the order date and the product's category.
+
+    Orders whose shopper or product is unknown go to the table ``quarantine`` of the same load in ``work``, a new
+    folder if not given, which also records the rows of both (:func:`tablekit.sources.loads.loads`).
+    """
+    work = work or fresh_dir(spark, "order-load")
+    columns = ["order_id", "order_date", "customer_id", "product_id", "quantity", "sales"]
+    orders = _facts(spark, base).select(*columns).dropDuplicates(["order_id"])
+    dated = with_version_at(orders, read_table(spark, base, "shopper_dim"), "customer_id", "order_date", ["city"])
+    products = read_table(spark, base, "products").select("product_id", "category", F.lit(True).alias("known"))
+    joined = join_keyed(dated, products, "product_id", "left", materialize=False).withColumnRenamed("version", "shopper_version")
+    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        complete = F.col("shopper_version").isNotNull() & F.coalesce("known", F.lit(False))
+        publish(spark, work, {
+            "orders": joined.where(complete).select("order_id", "order_date", "customer_id", "shopper_version", "city", "product_id",
+                                                    "category", "quantity", "sales"),
+            "quarantine": joined.where(~complete).select(*columns)})
+    finally:
+        joined.unpersist()
+    return latest(spark, work, "orders")

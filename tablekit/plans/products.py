@@ -44,13 +44,13 @@ SELECT * FROM products WHERE modified_time > TIMESTAMPTZ '2024-03-15 00:00:00+00
 """
 
 
-def product_incremental_extract(spark: SparkSession, base: str) -> DataFrame:
+def product_incremental_extract(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Products modified after the last mark, appended to a target whose next mark is persisted.
 
-    A fresh target and mark store are used per call; rerunning against the same
-    folders resumes from the persisted mark without duplicating rows.
+    A later call with the same ``work`` folder resumes from the mark left there without
+    repeating rows. A new folder is used if none is given.
     """
-    work = fresh_dir(spark, "product-extract")
+    work = work or fresh_dir(spark, "product-extract")
     return incremental_extract(spark, _products(spark, base), "modified_time", f"{work}/target",
                                f"{work}/mark", LAST_PRODUCT_MARK)
 

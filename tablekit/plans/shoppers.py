@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.columns import utc_text_timestamp
 from tablekit.operators.cdc import audit_log, audit_summary, audit_trail
+from tablekit.operators.joins import join_keyed
 from tablekit.operators.merge import (
     apply_changes,
     change_counts,
@@ -19,8 +20,9 @@ from tablekit.operators.merge import (
     upsert,
 )
 from tablekit.operators.quality import profile
-from tablekit.operators.scd import current_rows, expired_rows, history_of, integrity_breaks, scd2
+from tablekit.operators.scd import current_rows, expired_rows, history_of, integrity_breaks, replay, scd2
 from tablekit.session import fresh_dir
+from tablekit.sources.loads import latest, publish
 from tablekit.sources.tables import read_saved, read_table, write_table
 
 KEY = ["customer_id"]
@@ -86,16 +88,6 @@ SELECT customer_id, customer_name, email, city, country, segment, change_time FR
 """
 
 
-def apply_shopper_batch(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
-    """Write the next shopper snapshot to a new folder; return its path and the change counts."""
-    shoppers = _shoppers(spark, base)
-    latest = _as_rows(latest_changes(_changes(spark, base)))
-    snapshot = apply_changes(shoppers, latest, KEY)
-    path = fresh_dir(spark, "shoppers-snapshot")
-    write_table(snapshot, path)
-    return path, change_counts(shoppers, latest, KEY)
-
-
 SHOPPER_CDC_CHANGE_COUNTS_SQL = _LATEST_SQL.format(filter="") + """
 SELECT count(*) FILTER (WHERE l.operation <> 'D' AND s.customer_id IS NULL) AS inserted,
        count(*) FILTER (WHERE l.operation <> 'D' AND s.customer_id IS NOT NULL) AS updated,
@@ -110,10 +102,17 @@ def shopper_cdc_change_counts(spark: SparkSession, base: str) -> DataFrame:
     return change_counts(_shoppers(spark, base), latest, KEY)
 
 
-def shopper_cdc_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Next shopper snapshot after the batch: latest change per key wins; deletes remove the key."""
-    path, _ = apply_shopper_batch(spark, base)
-    return read_saved(spark, path).select(*SHOPPER_COLUMNS)
+def shopper_cdc_apply(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Next shopper snapshot after the batch: latest change per key wins; deletes remove the key.
+
+    The snapshot takes the place of the last one in ``work``, a new folder if not given; the table ``changes``
+    beside it tells how many keys were inserted, updated and deleted.
+    """
+    work = work or fresh_dir(spark, "shoppers-snapshot")
+    changes = _as_rows(latest_changes(_changes(spark, base)))
+    publish(spark, work, {"shoppers": apply_changes(_shoppers(spark, base), changes, KEY),
+                          "changes": change_counts(_shoppers(spark, base), changes, KEY)})
+    return latest(spark, work, "shoppers").select(*SHOPPER_COLUMNS)
 
 
 SHOPPER_SCD1_UPSERT_SQL = _LATEST_SQL.format(filter="AND operation IN ('I', 'U')") + """
@@ -404,3 +403,31 @@ def shopper_email_duplicates(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("shoppers"), F.count_distinct("email").alias("spellings"),
         F.min("customer_id").alias("first_customer_id"),
     ).where(F.col("shoppers") > 1)
+
+
+SHOPPER_HISTORY_REPLAY_SQL = """
+WITH c AS (SELECT customer_id, try_strptime(last_updated, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' AS since, operation = 'D' AS gone,
+                  customer_name, email, city, country, segment FROM shopper_cdc),
+w AS (SELECT c.* FROM c LEFT JOIN shoppers s ON c.customer_id = s.customer_id
+      WHERE c.since IS NOT NULL AND (s.customer_id IS NULL OR c.since > s.last_updated)
+      QUALIFY row_number() OVER (PARTITION BY c.customer_id, c.since ORDER BY c.gone, c.email DESC NULLS LAST, c.customer_name DESC NULLS LAST,
+                                 c.city DESC NULLS LAST, c.country DESC NULLS LAST, c.segment DESC NULLS LAST) = 1),
+a AS (SELECT * FROM w UNION ALL SELECT customer_id, last_updated, false, customer_name, email, city, country, segment FROM shoppers),
+r AS (SELECT *, CASE WHEN NOT gone THEN CAST(row(customer_name, email, city, country, segment) AS VARCHAR) END AS told FROM a),
+p AS (SELECT *, lag(told) OVER (PARTITION BY customer_id ORDER BY since) AS told_before FROM r),
+e AS (SELECT *, lead(since) OVER (PARTITION BY customer_id ORDER BY since) AS valid_to FROM p WHERE told IS DISTINCT FROM told_before)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY since) AS version, customer_name, email, city, country, segment,
+       since AS valid_from, valid_to FROM e WHERE NOT gone
+"""
+
+
+def shopper_history_replay(spark: SparkSession, base: str) -> DataFrame:
+    """All versions of every shopper, from the master and each later change, deletes included."""
+    start = _shoppers(spark, base).select("customer_id", *PAYLOAD, F.col("last_updated").alias("change_time"), F.lit(False).alias("gone"))
+    since = start.select("customer_id", F.col("change_time").alias("since"))
+    later = join_keyed(_changes(spark, base), since, "customer_id", "left", materialize=False).where(
+        F.col("since").isNull() | (F.col("change_time") > F.col("since")))
+    gone = F.col("operation") == "D"
+    changes = latest_per_key(later.withColumn("gone", gone), ["customer_id", "change_time"], [~F.col("gone"), *map(F.col, TIE_ORDER)],
+                             ["gone", *PAYLOAD])
+    return replay(start.unionByName(changes), "customer_id", "change_time", PAYLOAD, "gone")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import strict_iso_date, trimmed
+from tablekit.operators.hierarchy import rollup
 from tablekit.operators.joins import join_keyed, lookup_join, pairs_summing_to, with_parent
 from tablekit.operators.quality import apply_rules, flag_nulls, split_rules
 from tablekit.operators.ranking import nth_per_group, rank_within, running_total_within
@@ -481,3 +482,23 @@ WHERE s.salary > 12000
 def staff_pay_sql_report(spark: SparkSession, base: str) -> DataFrame:
     """Employees earning more than 12,000 with their manager and department head, as one SQL text."""
     return run_sql(spark, STAFF_PAY_SQL_REPORT_SQL, {n: read_table(spark, base, n) for n in ("staff", "departments")})
+
+
+STAFF_ORG_ROLLUP_SQL = """
+WITH RECURSIVE t AS (
+  SELECT emp_id, 0 AS level, emp_id AS top_id FROM staff WHERE mgr_id IS NULL OR mgr_id NOT IN (SELECT emp_id FROM staff WHERE emp_id IS NOT NULL)
+  UNION ALL SELECT s.emp_id, t.level + 1, t.top_id FROM staff s JOIN t ON s.mgr_id = t.emp_id),
+b AS (
+  SELECT s.mgr_id AS above, s.emp_id, s.salary FROM staff s WHERE s.mgr_id IN (SELECT emp_id FROM t)
+  UNION ALL SELECT m.mgr_id, b.emp_id, b.salary FROM b JOIN staff m ON b.above = m.emp_id WHERE m.mgr_id IN (SELECT emp_id FROM t)),
+n AS (SELECT above, count(*) AS n, sum(CAST(salary AS DOUBLE)) AS pay FROM b GROUP BY above)
+SELECT s.emp_id, t.level, t.top_id, CASE WHEN t.level IS NOT NULL THEN coalesce(n.n, 0) END AS reports_below,
+       CASE WHEN t.level IS NOT NULL THEN coalesce(n.pay, 0) END AS salary_below
+FROM staff s LEFT JOIN t ON s.emp_id = t.emp_id LEFT JOIN n ON s.emp_id = n.above
+"""
+
+
+def staff_org_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Every employee with their level, top manager, and the head count and salaries of all below them."""
+    below = rollup(read_table(spark, base, "staff"), "emp_id", "mgr_id", "salary")
+    return below.withColumnsRenamed({"below": "reports_below", "value_below": "salary_below"})

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablekit.session import fresh_dir
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored below ``base`` (``{base}/{name}.parquet``).
@@ -35,11 +37,28 @@ def read_saved(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder that all executors share, and read back.
+
+    Unlike a checkpoint this also gives the optimizer its real size, which otherwise is guessed from all steps before.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Run SQL over DataFrames by the names in ``tables``.
+    """Run the query ``text`` over DataFrames by the names in ``tables``.
 
-    A name counts where the text reads a table (after FROM or JOIN). The session's own views of the same names stay as they were.
+    Spark itself resolves the names, wherever the query uses them. The session's own views of the same names stay as
+    they were and are hidden by these.
     """
-    for name in tables:
-        text = re.sub(rf"(?i)\b(FROM|JOIN)\s+{re.escape(name)}\b", rf"\1 {{{name}}}", text)
-    return spark.sql(text, **tables)
+    views = {name: f"view_{uuid.uuid4().hex}" for name in tables}
+    try:
+        for name, view in views.items():
+            tables[name].createTempView(view)
+        named = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
+        return spark.sql(f"WITH {named} SELECT * FROM (\n{text}\n)" if named else text)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)

@@ -64,6 +64,9 @@ def test_run_sql_over_named_frames(spark):
     out = run_sql(spark, "SELECT d.dept_name, count(*) AS n FROM Staff s JOIN DEPTS d ON s.dept_id = d.dept_id "
                          "GROUP BY d.dept_name", {"staff": staff, "depts": depts})
     assert sum(r.n for r in out.collect()) == staff.join(depts, "dept_id").count()
+    listed = run_sql(spark, "WITH s AS (SELECT '{staff}' AS text, dept_id FROM staff) SELECT text FROM s, depts d "
+                            "WHERE s.dept_id = d.dept_id -- from staff", {"staff": staff, "depts": depts})
+    assert {r.text for r in listed.collect()} == {"{staff}"} and listed.count() == staff.join(depts, "dept_id").count()
 
 
 def test_pivot_table_listed_and_found_values(spark):

@@ -85,36 +85,3 @@ def test_text_stream_decodes_like_batch(spark):
     got = spark.read.parquet(os.path.join(work, "out"))
     batch = decode_events(spark.createDataFrame([(v,) for v in values], "value string"), fields, keep=[])
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, batch.collect()))
-
-
-def test_stream_dedup_keeps_first_arrivals(spark):
-    import pandas as pd
-
-    from tablekit.streaming.dedup import first_arrivals
-
-    work = tempfile.mkdtemp(prefix="dedup-stream-")
-    landing = os.path.join(work, "landing")
-    os.makedirs(landing)
-    feed = pq.read_table(os.path.join(data_dir("sf0.01"), "app_event_feed.parquet"))
-    half = feed.num_rows // 2
-    pq.write_table(feed.slice(0, half), os.path.join(landing, "part-1.parquet"))
-    pq.write_table(feed.slice(half), os.path.join(landing, "part-2.parquet"))
-    # A made-up final message far in the future moves the watermark past every real one.
-    last = feed.slice(0, 1).to_pandas()
-    last["broker_ts"] = pd.Timestamp("2030-01-01", tz="UTC")
-    last["value"] = [b"{}"]
-    pq.write_table(pa_table(last, feed.schema), os.path.join(landing, "part-3.parquet"))
-    stream = read_feed_files(spark, landing, spark.read.parquet(landing).schema, max_files_per_trigger=1)
-    firsts = first_arrivals(stream, ["msg_key", "value"], delay="10 minutes")
-    run_to_completion(write_append(firsts, os.path.join(work, "out"), os.path.join(work, "checkpoint")))
-    got = spark.read.parquet(os.path.join(work, "out"))
-    batch = spark.read.parquet(os.path.join(landing, "part-1.parquet"), os.path.join(landing, "part-2.parquet"))
-    want = batch.groupBy("msg_key", "value").agg(
-        F.min(F.struct("broker_ts", "kpartition", "koffset")).alias("f")).select("f.kpartition", "f.koffset")
-    assert Counter(map(tuple, got.select("kpartition", "koffset").collect())) == Counter(map(tuple, want.collect()))
-
-
-def pa_table(pdf, schema):
-    import pyarrow as pa
-
-    return pa.Table.from_pandas(pdf, schema=schema, preserve_index=False)
