@@ -136,7 +136,7 @@ class KnownWords(dict):
 
     ENTRY_BYTES = 200  # of a word and its value besides their contents
 
-    def __init__(self, make: Callable[[list], list[bytes]], room: int = 64 << 20):
+    def __init__(self, make: Callable[[list], list[bytes]], room: int = 128 << 20):
         super().__init__()
         self.make, self.room, self.size, self.older = make, room, 0, {}
 
