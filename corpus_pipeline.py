@@ -32,7 +32,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.packed(packing.token_pieces(docs, tokenizer_file()))
+    # Python workers still hold memory of the stages before.
+    return packing.packed(packing.token_pieces(docs, tokenizer_file(), cache_bytes=48 << 20))
 
 
 STAGES = [

@@ -61,24 +61,27 @@ class WordTokenizer:
         return [np.array(self.ids(word), "<u4").tobytes() for word in words]
 
 
-_known: dict[str, KnownWords] = {}
+_known: dict[tuple[str, int], KnownWords] = {}
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+                 cache_bytes: int = 128 << 20) -> DataFrame:
     """The token ids of ``documents`` (doc_id, text), cut into pieces of at most ``longest`` tokens.
 
     Columns: doc_id; piece, from 0; start, the document's tokens before it; length; ids, 32-bit
     little-endian. ``tokenizer`` is a file of the tokenizers library, on every executor, that
     lower-cases and never joins text across white space. Every document ends with
-    ``end_id``; a missing or empty text is that id alone. Other columns are ignored.
+    ``end_id``; a missing or empty text is that id alone. Other columns are ignored. Each
+    Python worker remembers words in up to twice ``cache_bytes``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _known:
-            _known[tokenizer] = KnownWords(WordTokenizer(tokenizer).encoded)
+        if (tokenizer, cache_bytes) not in _known:
+            _known[tokenizer, cache_bytes] = KnownWords(WordTokenizer(tokenizer).encoded, cache_bytes)
+        known = _known[tokenizer, cache_bytes]
         end = np.array([end_id], "<u4").tobytes()
         for texts in text_slices(batches):
             data, ends, rows = texts.data.tobytes().lower(), texts.offsets.tolist(), []
-            every = _known[tokenizer].joined([data[a:b].split() for a, b in zip(ends, ends[1:])])
+            every = known.joined([data[a:b].split() for a, b in zip(ends, ends[1:])])
             for doc, ids in zip(texts.batch.column("doc_id").to_pylist(), every):
                 ids += end
                 rows += [(doc, i, i * longest, len(part) // 4, part) for i, at in enumerate(range(0, len(ids), 4 * longest))
