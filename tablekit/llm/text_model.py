@@ -33,7 +33,7 @@ STOP = 32  # the byte after each word, and once more after each text
 BLOCK_BYTES = 1 << 14  # predicted at once
 # Tables are handed on after so many bytes: single precision counts no further one by one.
 TABLE_BYTES = 1 << 24
-# Words known to every task; rarer ones are looked up by a join.
+# Words whose counts every task holds; those of rarer ones are joined.
 FREQUENT_WORDS = 1 << 18
 GROUPS = 7
 DISCOUNT = 0.75
@@ -213,7 +213,7 @@ def _fit_predictors(rows: DataFrame) -> BitPredictors:
     return model
 
 
-def text_scores(documents: DataFrame, held_out: str, group: str | None = None) -> DataFrame:
+def text_scores(documents: DataFrame, held_out: str, group: str | None = None, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Per row of ``documents`` (doc_id, text, ...), how probable its text is.
 
     The SQL condition ``held_out`` tells the rows that the model does not learn from; ``group`` names a
@@ -224,7 +224,7 @@ def text_scores(documents: DataFrame, held_out: str, group: str | None = None) -
 
     A missing or empty text is an end only. With nothing to learn from, all bits have
     even odds. Repeated rows are scored and counted each. ``documents`` must be the same rows
-    each time it is read.
+    each time it is read. ``frequent_words`` bounds the memory of a task and leaves the scores as they are.
     """
     apart = F.coalesce(F.expr(held_out), F.lit(False))
     kinds = [r[0] for r in documents.where(~apart).groupBy(F.col(group) if group else F.lit("")).count()
@@ -257,8 +257,8 @@ def text_scores(documents: DataFrame, held_out: str, group: str | None = None) -
 
     valued = saved(vocabulary.select("hash", "n", base(F.col("n")).alias("base"), *[
         counted(F.col("n"), F.col(g), k).alias(g) for k, g in enumerate(names)]), "word-scores")
-    # The count that about FREQUENT_WORDS words exceed; those that reach it only are left to the join.
-    reach = valued.agg(F.percentile_approx("n", max(0.0, 1 - FREQUENT_WORDS / max(1, sums[0])), 100_000)).first()[0] or 0
+    # The count that about frequent_words words exceed; those that reach it only are left to the join.
+    reach = valued.agg(F.percentile_approx("n", max(0.0, 1 - frequent_words / max(1, sums[0])), 100_000)).first()[0] or 0
     frequent = valued.where(F.col("n") > max(1, reach)).toArrow()
     frequent = {c: frequent[c].to_numpy() for c in frequent.column_names}
     order = np.argsort(frequent["hash"].view(np.uint64))
@@ -296,15 +296,19 @@ def text_scores(documents: DataFrame, held_out: str, group: str | None = None) -
                 texts_.batch.column("row"), texts_.batch.column("doc_id"), texts_.batch.column("held_out"),
                 pa.array(np.diff(texts_.first_word) + 1), pa.array(np.diff(texts_.offsets)),
                 pa.array(np.stack(totals, 1).tolist(), pa.list_(pa.float64())),
-                pa.ListArray.from_arrays(pa.array(rare, pa.int32()), as_long(found[~hit]))],
+                pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.StructArray.from_arrays(
+                    [as_long(found[~hit]), pa.array(bits[inner][~hit])], ["hash", "bits"]))],
                 ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "sums", "rare"])
 
     scored = saved(rows.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out")
                    .mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, sums array<double>, "
-                                      "rare array<long>"), "scores")
-    rare = (scored.select("row", F.explode("rare").alias("hash")).join(valued, "hash").groupBy("row")
-            .agg(F.sum((F.col("n") > 0).cast("double")).alias("s0"), F.sum("base").alias("s1")))
-    total = [F.col("sums")[k] + (F.coalesce(f"s{k}", F.lit(0.0)) if k < 2 else 0) for k in range(groups + 2)]
+                                      "rare array<struct<hash:long,bits:double>>"), "scores")
+    # So far, rare words have only the probability of their bits: add what their counts make of it.
+    bits = F.pow(F.lit(10.0), F.greatest("bits", F.lit(-300.0)))
+    gains = [F.when(F.col(g) > 0, F.log10(F.col(g) * half + bits) - F.col("bits")) for g in names]
+    rare = (scored.select("row", F.inline("rare")).join(valued, "hash").groupBy("row")
+            .agg(*[F.sum(x).alias(f"s{k}") for k, x in enumerate([(F.col("n") > 0).cast("double"), F.col("base"), *gains])]))
+    total = [F.col("sums")[k] + F.coalesce(f"s{k}", F.lit(0.0)) for k in range(groups + 2)]
     weight = (group_tokens + 1) / (group_tokens + 1).sum()
     each = [t + F.lit(float(np.log10(w))) for t, w in zip(total[2:], weight)]
     best = F.greatest(*each) if groups > 1 else each[0]

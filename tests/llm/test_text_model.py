@@ -55,3 +55,12 @@ def test_word_order_counts(spark):
     df = spark.createDataFrame(rows + mixed, "doc_id long, text string")
     score = {r.doc_id: r.score for r in text_scores(df, "doc_id >= 1000 OR doc_id < 20").collect()}
     assert all(score[i] > score[1000 + i] / 2 for i in range(20))
+
+
+def test_rare_words_keep_their_counts(spark):
+    rnd = random.Random(9)
+    rows = [(i, " ".join(f"w{int(rnd.paretovariate(0.6)) % 500}" for _ in range(30)), "ab"[i % 2]) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(2)
+    all_held, few_held = [{r.doc_id: r for r in text_scores(df, "doc_id % 5 = 0", "lang", frequent_words=n).collect()} for n in (1 << 18, 5)]
+    for i, r in all_held.items():
+        assert abs(r.score - few_held[i].score) < 1e-6 * -r.score and r.n_known == few_held[i].n_known
