@@ -26,7 +26,6 @@ PATTERNS = {
 }
 _OPEN, _CLOSE = "\u0001", "\u0002"
 _WORD_BREAK = r"[^\p{L}\p{N}]+"
-TERM_CHARS = 4
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -76,8 +75,8 @@ def _found(text: Column, kind: str, pattern: Column | None = None) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """The different words of a text, lower-cased and without short ones."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), _WORD_BREAK), lambda w: F.length(w) >= TERM_CHARS))
+    """The different words of a text, lower-cased."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), _WORD_BREAK)), "")
 
 
 def _outside(text: Column, spans: Column) -> Column:
@@ -153,23 +152,26 @@ def sanitised(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     the first is replaced, with what the next ones add to it.
     """
     spans = personal_spans(documents, threshold).where(F.size("spans") > 0).dropDuplicates(["text_id"])
-    spans = saved(spans.select(F.col("text_id").alias("_text_id"), F.col("spans").alias("_spans")), "spans")
-    rows = documents.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit("")), F.length(F.coalesce("text", F.lit("")))))
+    spans = saved(spans.select("text_id", "spans"), "spans")
+    whole = F.coalesce("text", F.lit(""))
+    # All columns in one, so that none can clash with those added.
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(whole, F.length(whole)).alias("text_id"))
+    text = F.col("row")["text"]
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
     def step(state: Column, span: Column) -> Column:
         begin = F.greatest(state["at"], span["start"])
-        kept = F.substring(F.col("text"), state["at"] + 1, begin - state["at"])
+        kept = F.substring(text, state["at"] + 1, begin - state["at"])
         name = F.when(span["start"] >= state["at"], F.element_at(names, span["kind"] + 1)).otherwise("")
         return F.struct(F.greatest(state["at"], span["end"]).cast("int").alias("at"),
                         F.concat(state["out"], F.array(kept, name)).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = F.aggregate("_spans", start, step, lambda s: F.concat(
-        F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    joined = rows.join(broadcast_if_bounded(spans), F.col("_key") == F.col("_text_id"), "left")
-    return joined.select(*[F.when(F.col("_spans").isNull(), F.col("text")).otherwise(rest).alias("text")
-                           if c == "text" else F.col(f"`{c}`") for c in documents.columns])
+    rest = F.aggregate("spans", start, step, lambda s: F.concat(
+        F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+    return rows.join(broadcast_if_bounded(spans), "text_id", "left").select(*[
+        F.when(F.col("spans").isNull(), text).otherwise(rest).alias(c) if c == "text" else F.col("row")[c].alias(c)
+        for c in documents.columns])
 
 
 def listed(spans: Column) -> Column:

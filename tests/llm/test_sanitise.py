@@ -53,7 +53,7 @@ def test_spans_like_plain_python(spark):
 def test_words_that_reveal_a_value_are_spans_too(spark):
     # The name and address are made up.
     texts = [f"number {i}: write to Zephyrine at zed@example.org soon, dear {'xyz'[i % 3]}" for i in range(6)]
-    texts += [f"write soon, dear reader {i} of number {i}" for i in range(200)] + [None]
+    texts += [f"write to us soon, dear reader {i} at number {i}" for i in range(200)] + [None]
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, spans int")
     out = {r.doc_id: r.text for r in sanitised(df).collect()}
     assert out[0] == "number 0: write to [TERM] at [EMAIL] soon, dear x"
@@ -70,3 +70,11 @@ def test_terms_far_from_the_value_and_in_texts_without_it(spark):
     out = {r.doc_id: r.text for r in sanitised(df).collect()}
     assert out[0] == "[TERM] wrote 0 of these many long letters, all of them sent from [EMAIL]"
     assert out[6] == "ask [EMAIL] [TERM]" and out[11] == "a letter by [TERM]" and out[12] == texts[12]
+
+
+def test_short_names_and_clashing_columns(spark):
+    # The names and addresses are made up.
+    texts = [f"Ann Li wrote from zed@example.org {i}" for i in range(5)] + [f"she wrote from home {i}" for i in range(200)]
+    df = spark.createDataFrame([(i, t, "a", "b", "c") for i, t in enumerate(texts)], "doc_id long, text string, _key string, spans string, row string")
+    out = {r.doc_id: tuple(r)[1:] for r in sanitised(df).collect()}
+    assert out[0] == ("[TERM] [TERM] wrote from [EMAIL] 0", "a", "b", "c") and out[9] == (texts[9], "a", "b", "c")
