@@ -9,13 +9,15 @@ per domain, and the rates follow from the probabilities and the steps so far.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.llm.graph import saved
 from tablekit.llm.subwords import class_probabilities, fit_classifier
 
-CLASS_ROWS = 300
+LOG = logging.getLogger(__name__)
 
 
 def _rate(odds: Column, steps: list[list[float]], least: float) -> Column:
@@ -29,7 +31,8 @@ def _rate(odds: Column, steps: list[list[float]], least: float) -> Column:
 def solved_steps(rows: DataFrame, shares: list[float], least: float, most_steps: int = 40, close: float = 0.002) -> list[list[float]]:
     """The gradient steps, one number per domain each, for ``rows`` (n_tokens, odds).
 
-    The targets' sum is the smallest at which no domain has to shrink below ``least``.
+    The targets' sum is the smallest at which no domain has to shrink below ``least``. If a domain is still more than
+    ``close`` of that sum off its target after ``most_steps``, a warning tells by how much.
     """
     def totals(rate: Column) -> list[float]:
         sums = [F.sum(F.col("n_tokens") * rate * F.element_at("odds", d + 1)) for d in range(len(shares))]
@@ -38,18 +41,24 @@ def solved_steps(rows: DataFrame, shares: list[float], least: float, most_steps:
     have = totals(F.lit(1.0))
     goal = max(h / s for h, s in zip(have, shares)) * max(least, 1e-9) if least else sum(have)
     want, steps, now = [goal * s for s in shares], [], have
-    while len(steps) < most_steps and max(abs(n - w) for n, w in zip(now, want)) > close * max(goal, 1e-9):
+
+    def gap() -> float:
+        return max(abs(n - w) for n, w in zip(now, want)) / max(goal, 1e-9)
+
+    while len(steps) < most_steps and gap() > close:
         steps.append([(w - n) / h if h else 0.0 for n, w, h in zip(now, want, have)])
         now = totals(_rate(F.col("odds"), steps, least))
+    if gap() > close:
+        LOG.warning("after %d steps a domain is still %.2f %% of all tokens off its target", len(steps), 100 * gap())
     return steps
 
 
 def domain_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, float], least: float = 1.0,
-                 columns: list[str] | None = None) -> DataFrame:
+                 columns: list[str] | None = None, class_rows: int = 300) -> DataFrame:
     """``documents`` (doc_id, text, ...) with the columns n_tokens, odds, rate and copies added.
 
     ``labels`` has doc_id and label, a domain; ``targets`` gives each domain's share of the tokens,
-    above 0. n_tokens counts words and the end of the text; odds are the domains'
+    above 0. The classifier is fitted to at most ``class_rows`` documents of each domain. n_tokens counts words and the end of the text; odds are the domains'
     probabilities in the order of ``targets``; copies is the rate rounded up or down at random (by a
     hash of the row), so that it is right on average. No rate is below ``least``: at 1, every
     document stays. If fewer than two domains have labelled documents, every rate is 1.
@@ -58,7 +67,7 @@ def domain_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, flo
     known of the texts is then written once instead of being worked out again.
     """
     total = sum(targets.values())
-    model = fit_classifier(documents, labels, list(targets), CLASS_ROWS)
+    model = fit_classifier(documents, labels, list(targets), class_rows)
     tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t-\r]++")) + 1
     names = documents.columns if columns is None else columns
     added = ["n_tokens", "odds", "rate", "copies"]
