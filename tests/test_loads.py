@@ -8,10 +8,12 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from tablekit.operators.activity import visits
 from tablekit.operators.hierarchy import rollup
 from tablekit.operators.scd import replay, with_version_at
 from tablekit.plans import landing, orders, products, shoppers
+from tablekit.sources.landing import column_types, with_types
 from tablekit.sources.loads import appended, latest, loads, publish
 from tablekit.streaming.events import run_to_completion, write_tables
 
@@ -139,3 +141,32 @@ def test_categories_that_differ_in_case_get_their_own_columns(spark, tmp_path):
     spark.createDataFrame([(1, "Toys"), (2, "toys")], "product_id long, category string").write.parquet(str(tmp_path / "products.parquet"))
     got = orders.monthly_category_pivot_table(spark, str(tmp_path), str(tmp_path / "work")).collect()
     assert {tuple(r) for r in got} == {("2024-01", "Toys", 2.0), ("2024-01", "toys", 3.0)}
+
+
+def test_types_hold_every_value_and_keep_codes(spark):
+    # Made-up columns, each with the type that has to be found and how many of its values are text.
+    columns = {
+        "small": (["1", "-2147483648", None], "int", 0), "big": (["1", "2147483648", "-0"], "bigint", 0),
+        "number": (["1", "2.50", "99999999999"], "double", 0), "day": (["2024-02-29", None, None], "date", 0),
+        "moment": (["2024-02-29", "2024-03-31 02:30:00", None], "timestamp", 0), "code": (["007", "7", "8"], "string", 1),
+        "spaced": ([" 1", "2", "3\n"], "string", 2), "no.day": (["2023-02-29", "2024-01-01 24:00:00", "1."], "string", 3),
+        "mixed": (["1", "2024-01-01", None], "string", 0), "none": ([None] * 3, "string", 0), "huge": (["9" * 19, "1", "2"], "string", 1),
+    }
+    rows = list(zip(*[values for values, _, _ in columns.values()]))
+    df = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in columns)).repartition(3)
+    found = {r.column_name: tuple(r)[1:] for r in column_types(df, list(columns)).collect()}
+    assert found == {c: (kind, 3 - v.count(None), v.count(None), n) for c, (v, kind, n) in columns.items()}
+    typed = with_types(df, {c: kind for c, (_, kind, _) in columns.items()})
+    assert [t for _, t in typed.dtypes] == [kind for _, kind, _ in columns.values()]
+    # No value gets lost.
+    assert typed.select([F.count(f"`{c}`") for c in columns]).first() == tuple(3 - v.count(None) for v, _, _ in columns.values())
+    empty = column_types(df.where("false"), ["small", "code"]).collect()
+    assert [tuple(r) for r in empty] == [("small", "string", 0, 0, 0), ("code", "string", 0, 0, 0)]
+
+
+def test_typed_load_stores_the_tables_it_reports(spark, tmp_path):
+    types = landing.landed_csv_typed_load(spark, data_dir("odd"), str(tmp_path)).collect()
+    for dataset in ("people", "retail"):
+        stored = latest(spark, str(tmp_path), dataset)
+        assert dict(stored.dtypes) == {r.column_name: r.type for r in types if r.dataset == dataset}
+        assert all(stored.where(F.col(r.column_name).isNotNull()).count() == r.filled for r in types if r.dataset == dataset)
