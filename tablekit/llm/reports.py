@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import (byte_pairs, near_texts, near_vectors, packing, quality_rules, sanitise, shards, source_mixing,
@@ -48,10 +48,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its counts and places of personal data."""
     spans = sanitise.personal_spans(read_table(spark, folder, "documents"))
     base = F.filter("spans", lambda s: s["kind"] < sanitise.KINDS.index("term"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(sanitise.KINDS) if name != "term"]
-    return spans.select("doc_id", *counts, F.sha2(sanitise.listed(base), 256).alias("base_sha256"),
-                        sanitise.listed(F.col("spans")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == sanitise.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return spans.select("doc_id", *[count(k) for k in sanitise.KINDS if k != "term"],
+                        F.sha2(sanitise.listed(base), 256).alias("base_sha256"), sanitise.listed(F.col("spans")).alias("spans"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
+from tablekit.llm.reports import personal_data_spans
 from tablekit.llm.sanitise import listed, personal_spans, sanitised
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -78,3 +80,16 @@ def test_short_names_and_clashing_columns(spark):
     df = spark.createDataFrame([(i, t, "a", "b", "c") for i, t in enumerate(texts)], "doc_id long, text string, _key string, spans string, row string")
     out = {r.doc_id: tuple(r)[1:] for r in sanitised(df).collect()}
     assert out[0] == ("[TERM] [TERM] wrote from [EMAIL] 0", "a", "b", "c") and out[9] == (texts[9], "a", "b", "c")
+
+
+def test_report_counts_each_kind(spark, tmp_path):
+    # The addresses and numbers are made up.
+    texts = ["a@b.example, c@d.example and e@f.example", "from 1.2.3.4 call +1 (555) 010-0199 or +44 20 7946 0018",
+             "4111 1111 1111 1111 of g@h.example", "nothing", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = personal_data_spans(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = plain_spans(texts[r.doc_id] or "")
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [spans.count(f"{kind}:") for kind in PLAIN]
+        assert r.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
