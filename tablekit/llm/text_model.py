@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from tablekit.llm.graph import saved
 from tablekit.llm.words import as_long, hashes_since, text_slices
 
-ORDERS, SLOT_BITS, BLOCKS = (1, 2, 3, 5), 19, 512
+ORDERS, ROW_BITS, BLOCKS = (1, 2, 3, 5), 16, 512
 PREDICTORS = len(ORDERS) + 2
 STOP = 32  # the byte after each word, and once more after each text
 BLOCK_BYTES = 1 << 14  # predicted at once
+LEVELS = 1 << 12  # of the weighted log-odds, from -12 to 12
 # Tables are handed on after so many bytes: single precision counts no further one by one.
 TABLE_BYTES = 1 << 24
 # Words whose counts every task holds; those of rarer ones are joined.
@@ -45,12 +46,17 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class BitPredictors:
-    """Bit predictors over hashed contexts of running text, and how to combine them."""
+    """Bit predictors over hashed contexts of running text, and how to combine them.
 
-    counts: np.ndarray = field(default_factory=lambda: np.zeros((PREDICTORS, 2 << SLOT_BITS), np.float32))
-    weights: np.ndarray = field(default_factory=lambda: np.full((8, PREDICTORS, PREDICTORS + 1), 0.3, np.float32))
+    A context has a row of 16 counts, one per value of the next half of a byte. What these say of the value's
+    four bits, each after those before it, is kept side by side, so that one lookup serves all four.
+    """
+
+    counts: np.ndarray = field(default_factory=lambda: np.zeros((PREDICTORS << ROW_BITS, 16), np.float32))
+    weights: np.ndarray = field(default_factory=lambda: np.full((8, PREDICTORS + 1, PREDICTORS), 0.3, np.float32))
     seen: np.ndarray = field(default_factory=lambda: np.zeros((8, 33, 2)))
-    odds: np.ndarray | None = None  # of all counts, made when first needed; 0 where nothing was seen
+    odds: np.ndarray | None = None  # of all counts, made when first needed
+    other_odds: np.ndarray | None = None  # the same, the bits in question themselves left out
 
     @staticmethod
     def contexts(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -58,73 +64,97 @@ class BitPredictors:
         at = np.arange(len(data))
         found, context = [], np.zeros(len(data), np.uint32)
         for back in range(1, max(ORDERS) + 1):
-            before = np.append(np.full(back, STOP, np.uint32), data)[: len(data)]
-            context = (context + np.where(at - begin >= back, before, STOP).astype(np.uint32) + np.uint32(1)) * np.uint32(0x2C1B3C6D)
+            before = np.full(len(data), STOP, np.uint32)
+            before[back:] = data[:-back]
+            before[at - begin < back] = STOP
+            context = (context + before + np.uint32(1)) * np.uint32(0x2C1B3C6D)
             if back in ORDERS:
                 found.append(context ^ context >> np.uint32(15))
         word = np.maximum(np.maximum.accumulate(np.where(np.append(True, data[:-1] == STOP), at, 0)), begin)
-        found += [hashes_since(data, since).astype(np.uint32) for since in (word, np.maximum(word[np.maximum(word - 1, 0)], begin))]
-        return np.stack(found)
+        since = np.stack([word, np.maximum(word[np.maximum(word - 1, 0)], begin)])
+        return np.concatenate([found, hashes_since(data, since).astype(np.uint32)])
 
     @classmethod
-    def bits(cls, texts: list[bytes]) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
-        """(bytes, place, slots per predictor, bits) for the eight bits of every byte of the texts and their stops."""
+    def halves(cls, texts: list[bytes]) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
+        """(bytes, place of the first bit, counts per predictor, values) for both halves of all bytes of the texts and their stops."""
         data = np.frombuffer(bytes([STOP]).join([*texts, b""]), np.uint8)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
         contexts = cls.contexts(data, np.repeat(np.cumsum(lengths) - lengths, lengths)) if texts else None
+        tables = np.arange(PREDICTORS)[:, None] << ROW_BITS + 4
         for at in range(0, len(data), BLOCK_BYTES):
             own = slice(at, min(at + BLOCK_BYTES, len(data)))
-            block, node = data[own].astype(np.uint32), np.ones(own.stop - at, np.uint32)
-            for place in range(8):
-                bit = block >> np.uint32(7 - place) & np.uint32(1)
-                slots = (contexts[:, own] + node * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B) >> np.uint32(32 - SLOT_BITS)
-                yield own, place, slots.astype(np.int64), bit.astype(np.int64)
-                node = node * np.uint32(2) + bit
+            known = contexts[:, own]
+            for place, half in ((0, data[own] >> 4), (4, data[own] & 15)):
+                row = known * np.uint32(0x85EBCA6B) >> np.uint32(32 - ROW_BITS)
+                yield own, place, (row << np.uint32(4) | half) + tables, half
+                known = known + (half + np.uint32(1)) * np.uint32(0x9E3779B1)
 
     def count(self, texts: list[bytes]) -> None:
-        self.odds = None
-        for _, _, slots, bit in self.bits(texts):
-            for k, slot in enumerate(slots):
-                np.add.at(self.counts[k], slot * 2 + bit, np.float32(1))
+        self.odds = self.other_odds = None
+        for _, _, at, _ in self.halves(texts):
+            np.add.at(self.counts.reshape(-1), at.ravel(), np.float32(1))
+
+    def _bit_odds(self, others: bool = False) -> np.ndarray:
+        """Per count, the log-odds of its four bits in 1024ths, as one number; 0 where nothing was seen."""
+        odds, counts = np.empty((len(self.counts), 16, 4), np.int16), self.counts
+        for place in (3, 2, 1, 0):
+            zeros, ones = counts[:, ::2], counts[:, 1::2]
+            by_bit = odds.reshape(len(odds), 1 << place, 2, -1, 4)[..., place]
+            for bit in (0, 1):
+                if others or not bit:
+                    no, yes = (np.maximum(n - np.float32(others and bit == k), 0) for k, n in enumerate((zeros, ones)))
+                    found = np.rint(np.log((yes + np.float32(0.3)) / (no + np.float32(0.3))) * 1024).astype(np.int16)
+                    found[(found == 0) & (yes > 0)] = 1
+                by_bit[:, :, bit] = found[:, :, None]
+            counts = zeros + ones
+        return odds.view(np.uint64).ravel()
 
-    def _mixed(self, place: int, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(np.einsum("kn,kn->n", odds, self.weights[place].take(gate, 1)), -12, 12)
+    @staticmethod
+    def _four(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The log-odds of four bits in turn, per predictor and half of a byte."""
+        odds = table.take(at).view(np.int16).reshape(*at.shape, 4).transpose(2, 0, 1).astype(np.float32, order="C")
+        odds /= 1024
+        return odds
+
+    def _mixed(self, place: int, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted log-odds, and by how many predictors have seen the like, which weights these are."""
+        gate = (odds != 0).view(np.uint8).sum(0, dtype=np.uint8) == np.arange(PREDICTORS + 1, dtype=np.uint8)[:, None]
+        gate = gate.astype(np.float32)
+        return np.clip((self.weights[place] @ odds * gate).sum(0), -12, 12), gate
 
     def learn(self, texts: list[bytes], step: float = 0.3) -> None:
         """Adapt weights and the last table to texts that have been counted."""
-        pairs = self.counts.view(np.uint64)
-        for _, place, slots, bit in self.bits(texts):
-            both = np.stack([pairs[k].take(slot) for k, slot in enumerate(slots)]).view(np.float32)
-            # The counts hold these very bits, which are not known beforehand.
-            zeros, ones = both[:, ::2] - (1 - bit).astype(np.float32), both[:, 1::2] - bit.astype(np.float32)
-            odds = np.log((ones + np.float32(0.3)) / (zeros + np.float32(0.3)))
-            gate = (zeros + ones > 0).sum(0)
-            total = self._mixed(place, odds, gate)
-            one = _unit(total)
-            miss, slope = (bit - one) * odds, one * (1 - one) * odds * odds
-            for k in range(PREDICTORS):
+        if self.other_odds is None:
+            # The counts hold the very bits to predict, which are not known beforehand.
+            self.other_odds = self._bit_odds(others=True)
+        for _, first, at, half in self.halves(texts):
+            for k, odds in enumerate(self._four(self.other_odds, at)):
+                place, bit = first + k, half >> 3 - k & 1
+                total, gate = self._mixed(place, odds)
+                one = _unit(total)
                 # Newton's step for one weight, shared among all that move at once.
-                self.weights[place, k] += step / PREDICTORS * np.bincount(gate, miss[k], PREDICTORS + 1) / (
-                    np.bincount(gate, slope[k], PREDICTORS + 1) + 20)
-            level = np.rint(total * 4 / 3).astype(np.int64) + 16
-            self.seen[place] += np.bincount(level * 2 + bit, minlength=66).reshape(33, 2)
+                self.weights[place] += step / PREDICTORS * (gate * (bit - one) @ odds.T) / (
+                    gate * (one * (1 - one)) @ (odds * odds).T + 20)
+                level = np.rint(total * np.float32(4 / 3)).astype(np.int64) + 16
+                self.seen[place] += np.bincount(level * 2 + bit, minlength=66).reshape(33, 2)
+
+    def _chances(self) -> np.ndarray:
+        """Per place, level of the weighted log-odds and bit, the bit's probability."""
+        total = (np.arange(LEVELS) + 0.5) * 24 / LEVELS - 12
+        refined = (self.seen[:, :, 1] + 20 * _unit((np.arange(33) - 16) * 3 / 4)) / (self.seen.sum(2) + 20)
+        one = np.stack([_unit(total) + np.interp(total * 4 / 3 + 16, np.arange(33), r) for r in refined]) / 2
+        return np.stack([1 - one, one], 2).reshape(8, -1)
 
     def log10_bytes(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each byte of the texts and their stops."""
         if self.odds is None:
-            zeros, ones = self.counts[:, ::2], self.counts[:, 1::2]
-            odds = np.log((ones + np.float32(0.3)) / (zeros + np.float32(0.3)))
-            self.odds = np.where((odds == 0) & (ones > 0), np.float32(1e-9), odds)
-        chance = np.ones(sum(map(len, texts)) + len(texts))
-        middle = _unit((np.arange(34) - 16) * 3 / 4)
-        refined = (np.pad(self.seen[:, :, 1], ((0, 0), (0, 1))) + 20 * middle) / (np.pad(self.seen.sum(2), ((0, 0), (0, 1))) + 20)
-        for own, place, slots, bit in self.bits(texts):
-            odds = np.stack([self.odds[k].take(slot) for k, slot in enumerate(slots)])
-            total = self._mixed(place, odds, np.count_nonzero(odds, 0)).astype(float)
-            level = total * 4 / 3 + 16
-            low = level.astype(np.int64)
-            one = (_unit(total) + refined[place][low] + (level - low) * np.diff(refined[place], append=0)[low]) / 2
-            chance[own] *= np.where(bit == 1, one, 1 - one)
+            self.odds = self._bit_odds()
+        chances, chance = self._chances(), np.ones(sum(map(len, texts)) + len(texts))
+        for own, first, at, half in self.halves(texts):
+            for k, odds in enumerate(self._four(self.odds, at)):
+                total, _ = self._mixed(first + k, odds)
+                level = np.minimum((total + 12) * np.float32(LEVELS / 24), LEVELS - 1).astype(np.int64)
+                chance[own] *= chances[first + k].take(level * 2 + (half >> 3 - k & 1))
         return np.log10(chance)
 
     def log10(self, texts: list[bytes]) -> np.ndarray:
@@ -137,7 +167,7 @@ class BitPredictors:
 def _running(texts) -> list[bytes]:
     """The lower-cased words of each text of a slice, each with its stop."""
     data = texts.data.tobytes().lower()
-    return [b"".join(w + b" " for w in data[a:b].split()) for a, b in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())]
+    return [b" ".join([*data[a:b].split(), b""]) for a, b in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())]
 
 
 def _vocabulary(rows: DataFrame, groups: int) -> DataFrame:
@@ -167,7 +197,7 @@ def _vocabulary(rows: DataFrame, groups: int) -> DataFrame:
 
 def _fit_predictors(rows: DataFrame) -> BitPredictors:
     """Counts, then weights, over all texts of ``rows``; every task learns on its own part."""
-    size = (PREDICTORS << SLOT_BITS + 1) // BLOCKS
+    size = (PREDICTORS << ROW_BITS + 4) // BLOCKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def table() -> pa.RecordBatch:

@@ -43,7 +43,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def hashes_since(data: np.ndarray, since: np.ndarray) -> np.ndarray:
-    """For each place in ``data``, a 64-bit hash of the bytes from ``since`` up to before it."""
+    """For each place in ``data``, a 64-bit hash of the bytes from ``since`` up to before it; per row of ``since``, if it has rows."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
     return mix((sums[:-1] - sums[since]) * _power_table(_INVERSE, len(data))[since])

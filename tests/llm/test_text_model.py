@@ -64,3 +64,18 @@ def test_rare_words_keep_their_counts(spark):
     all_held, few_held = [{r.doc_id: r for r in text_scores(df, "doc_id % 5 = 0", "lang", frequent_words=n).collect()} for n in (1 << 18, 5)]
     for i, r in all_held.items():
         assert abs(r.score - few_held[i].score) < 1e-6 * -r.score and r.n_known == few_held[i].n_known
+
+
+def test_odds_of_four_bits_match_their_counts():
+    speller = BitPredictors()
+    speller.count([b"abba cab", b"bad cab"] * 3)
+    rows = np.flatnonzero(speller.counts.sum(1))
+    for others in (False, True):
+        odds = speller._bit_odds(others).view(np.int16).reshape(-1, 16, 4)[rows] / 1024
+        for counts, found in zip(speller.counts[rows].tolist(), odds):
+            for value in np.flatnonzero(counts).tolist():
+                for place in range(4):
+                    alike = [v for v in range(16) if v >> 4 - place == value >> 4 - place]
+                    n = [sum(counts[v] for v in alike if v >> 3 - place & 1 == bit) for bit in (0, 1)]
+                    n[value >> 3 - place & 1] -= others
+                    assert abs(found[value, place] - math.log((n[1] + 0.3) / (n[0] + 0.3))) < 0.002
