@@ -8,8 +8,8 @@ mix of rooms has a place for nearly every later document.
 from __future__ import annotations
 
 import unicodedata
-from array import array
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -58,7 +58,10 @@ class WordTokenizer:
 
     def encoded(self, words: list[bytes]) -> list[bytes]:
         """The ids (32-bit, little-endian) of each word."""
-        return [np.array(self.ids(word), "<u4").tobytes() for word in words]
+        ids = [self.ids(word) for word in words]
+        every = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = [4 * n for n in accumulate(map(len, ids), initial=0)]
+        return [every[a:b] for a, b in pairwise(ends)]
 
 
 _known: dict[tuple[str, int], KnownWords] = {}

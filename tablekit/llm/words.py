@@ -131,25 +131,27 @@ def as_long(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-class KnownWords(dict):
+class KnownWords:
     """What ``make`` turns words into, kept for words seen lately, in at most twice ``room`` bytes or so."""
 
     ENTRY_BYTES = 200  # of a word and its value besides their contents
 
     def __init__(self, make: Callable[[list], list[bytes]], room: int = 128 << 20):
-        super().__init__()
-        self.make, self.room, self.size, self.older = make, room, 0, {}
+        # Plain dicts: a set's difference with one costs what the set holds, with a subclass what the dict does.
+        self.make, self.room, self.size, self.newer, self.older = make, room, 0, {}, {}
+
+    def __len__(self) -> int:
+        return len(self.newer)
 
     def joined(self, texts: list[Collection]) -> list[bytes]:
         """The values of each text's words, one after the other."""
         words = set().union(*texts)
         if self.size > self.room:
-            self.older, self.size = dict(self), 0
-            self.clear()
-        missing = words.difference(self)
+            self.newer, self.older, self.size = {}, self.newer, 0
+        missing = words.difference(self.newer)
         again = missing & self.older.keys()
         new = list(missing - again)
         found = {**{w: self.older[w] for w in again}, **dict(zip(new, self.make(new)))}
         self.size += sum(map(len, found)) + sum(map(len, found.values())) + self.ENTRY_BYTES * len(found)
-        self.update(found)
-        return [b"".join(map(self.__getitem__, text)) for text in texts]
+        self.newer.update(found)
+        return [b"".join(map(self.newer.__getitem__, text)) for text in texts]

@@ -58,3 +58,17 @@ def test_forgotten_words_are_made_again():
     for n in range(50):
         assert known.joined([[str(n), "a", str(n // 3)], []]) == [f"{n}a{n // 3}".encode(), b""]
         assert len(known) + len(known.older) < 20
+
+
+def test_a_lookup_does_not_walk_through_all_known_words():
+    class Word(bytes):
+        hashed = 0
+
+        def __hash__(self):
+            Word.hashed += 1
+            return super().__hash__()
+
+    known = KnownWords(lambda words: [bytes(w) for w in words])
+    known.joined([[Word(b"%d" % n) for n in range(1000)]])
+    Word.hashed = 0
+    assert known.joined([[Word(b"7"), Word(b"new")]]) == [b"7new"] and Word.hashed < 100
