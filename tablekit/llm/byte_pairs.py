@@ -115,12 +115,13 @@ class BytePairs:
 
     def encoded(self, chunks: list[str]) -> list[bytes]:
         """The ids (32-bit, little-endian) of each of some ``CHUNKS``."""
-        split = [self.split.findall(chunk) for chunk in chunks]
-        words = {w: w.encode() for w in set().union(*split)}
+        # A word of plain letters with or without a space before it is one stretch.
+        split = {c: self.split.findall(c) for c in chunks if not (c.isascii() and c.removeprefix(" ").isalpha())}
+        words = {w: w.encode() for w in {c for c in chunks if c not in split}.union(*split.values())}
         ids = {w: np.array([self.ranks[b]], "<i4").tobytes() for w, b in words.items() if b in self.ranks}
         rest = [w for w in words if w not in ids]
         ids.update(zip(rest, self.merged([words[w] for w in rest])))
-        return [ids[parts[0]] if len(parts) == 1 else b"".join(map(ids.__getitem__, parts)) for parts in split]
+        return [b"".join(map(ids.__getitem__, split[c])) if c in split else ids[c] for c in chunks]
 
     def merged(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, merged from single bytes; all words share one queue."""

@@ -72,3 +72,11 @@ def test_a_lookup_does_not_walk_through_all_known_words():
     known.joined([[Word(b"%d" % n) for n in range(1000)]])
     Word.hashed = 0
     assert known.joined([[Word(b"7"), Word(b"new")]]) == [b"7new"] and Word.hashed < 100
+
+
+def test_plain_words_are_not_split(tmp_path):
+    path = tmp_path / "ranks"
+    path.write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % i for i, t in enumerate([*(bytes([b]) for b in range(256)), b"ab", b" ab"])))
+    pairs = BytePairs(str(path))
+    pairs.split = None
+    assert [np.frombuffer(i, "<i4").tolist() for i in pairs.encoded([" ab", "abc"])] == [[257], [256, 99]]
