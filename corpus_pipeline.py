@@ -32,8 +32,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    # Python workers still hold memory of the stages before.
-    return packing.packed(packing.token_pieces(docs, tokenizer_file(), cache_bytes=48 << 20))
+    # Python workers live on between stages: they hold few words, and none once a task is over.
+    return packing.packed(packing.token_pieces(docs, tokenizer_file(), cache_bytes=16 << 20, keep_words=False))
 
 
 STAGES = [

@@ -68,19 +68,22 @@ _known: dict[tuple[str, int], KnownWords] = {}
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-                 cache_bytes: int = 128 << 20) -> DataFrame:
+                 cache_bytes: int = 128 << 20, keep_words: bool = True) -> DataFrame:
     """The token ids of ``documents`` (doc_id, text), cut into pieces of at most ``longest`` tokens.
 
     Columns: doc_id; piece, from 0; start, the document's tokens before it; length; ids, 32-bit
     little-endian. ``tokenizer`` is a file of the tokenizers library, on every executor, that
     lower-cases and never joins text across white space. Every document ends with
     ``end_id``; a missing or empty text is that id alone. Other columns are ignored. Each
-    Python worker remembers words in up to twice ``cache_bytes``.
+    Python worker remembers words in up to twice ``cache_bytes``; without ``keep_words`` only until its
+    task ends, which leaves the memory to the jobs that follow in the same session.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (tokenizer, cache_bytes) not in _known:
-            _known[tokenizer, cache_bytes] = KnownWords(WordTokenizer(tokenizer).encoded, cache_bytes)
-        known = _known[tokenizer, cache_bytes]
+        known = _known.get((tokenizer, cache_bytes)) if keep_words else None
+        if known is None:
+            known = KnownWords(WordTokenizer(tokenizer).encoded, cache_bytes)
+            if keep_words:
+                _known[tokenizer, cache_bytes] = known
         end = np.array([end_id], "<u4").tobytes()
         for texts in text_slices(batches):
             data, ends, rows = texts.data.tobytes().lower(), texts.offsets.tolist(), []
@@ -92,6 +95,9 @@ def token_pieces(documents: DataFrame, tokenizer: str, longest: int = SEQUENCE_T
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
                 pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "piece", "start", "length", "ids"])
+        if not keep_words:
+            del known
+            pa.default_memory_pool().release_unused()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids binary")

@@ -88,5 +88,6 @@ def domain_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, flo
 
 def mixed(documents: DataFrame, labels: DataFrame, targets: dict[str, float], least: float = 1.0) -> DataFrame:
     """``documents`` with each row as often as :func:`domain_rates` says, in its own columns."""
-    rows = domain_rates(documents.select(F.struct("*").alias("_row"), "doc_id", "text"), labels, targets, least)
+    # Read back from what was written, so that no task classifies texts once more, in further Python workers.
+    rows = domain_rates(documents.select(F.struct("*").alias("_row"), "doc_id", "text"), labels, targets, least, ["_row"])
     return rows.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")

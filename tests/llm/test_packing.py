@@ -7,9 +7,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from corpus_pipeline import pack_sequences
+from tablekit.llm import packing
 from tablekit.llm.packing import packed, token_pieces
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -49,3 +51,15 @@ def test_pipeline_packs_the_tokens_themselves(spark):
     df = spark.createDataFrame([(1, "the end of it"), (2, None)], "doc_id long, text string")
     rows = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pack_sequences(spark, df, "").collect()}
     assert rows == {1: Tokenizer.from_file(FILE).encode("the end of it", add_special_tokens=False).ids + [1], 2: [1]}
+
+
+def test_pipeline_leaves_no_words_in_workers(spark):
+    df = spark.createDataFrame([(i, "zyxwvu the end") for i in range(16)], "doc_id long, text string").repartition(4)
+    assert pack_sequences(spark, df, "").count() == 16
+
+    def remembered(batches):
+        for batch in batches:
+            held = any(b"zyxwvu" in known.newer for known in packing._known.values())
+            yield pa.RecordBatch.from_arrays([pa.array([held])], ["held"])
+
+    assert not any(r.held for r in df.mapInArrow(remembered, "held boolean").collect())

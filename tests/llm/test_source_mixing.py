@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tablekit.llm.source_mixing import solved_steps
+from tablekit.llm.source_mixing import mixed, solved_steps
 
 
 def test_what_steps_leave_open_is_told(spark, caplog):
@@ -27,3 +27,15 @@ def test_what_steps_leave_open_is_told(spark, caplog):
     gaps = [max(abs(t - goal * s) for t, s in zip(totals(steps[:k]), shares)) / goal for k in (0, 5, 15)]
     assert gaps[0] > gaps[1] > gaps[2] > 0.002
     assert f"still {100 * gaps[2]:.2f} % of all tokens off" in caplog.text
+
+
+def test_mixing_reads_back_what_it_knows_of_texts(spark):
+    words = {"a": ["ka", "to", "mi"], "b": ["ung", "der", "ein"]}  # made-up languages
+    rnd = random.Random(4)
+    rows = [(i, " ".join(rnd.choice(words["ab"[i % 4 == 0]]) for _ in range(20)), "ab"[i % 4 == 0]) for i in range(80)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3, "doc_id")
+    found = mixed(df, df.selectExpr("doc_id", "lang AS label"), {"a": 0.5, "b": 0.5})
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().executedPlan().toString()  # no text is classified again
+    got = [tuple(r) for r in found.collect()]
+    assert set(got) == set(rows) and found.columns == df.columns
+    assert len(got) > len(rows)
