@@ -38,6 +38,7 @@ TABLE_BYTES = 1 << 24
 FREQUENT_WORDS = 1 << 18
 GROUPS = 7
 DISCOUNT = 0.75
+BITS = (np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1).astype(np.uint8)  # of each half of a byte
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -59,35 +60,44 @@ class BitPredictors:
     other_odds: np.ndarray | None = None  # the same, the bits in question themselves left out
 
     @staticmethod
-    def contexts(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """What each predictor knows before each byte, hashed; ``begin`` is where the byte's text begins."""
-        at = np.arange(len(data))
-        found, context = [], np.zeros(len(data), np.uint32)
+    def contexts(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What each predictor knows before each byte, hashed; ``lengths`` are those of the texts, stops included."""
+        begin = np.cumsum(lengths) - lengths
+        found, context, codes = np.empty((PREDICTORS, len(data)), np.uint32), np.zeros(len(data), np.uint32), data + np.uint32(1)
         for back in range(1, max(ORDERS) + 1):
-            before = np.full(len(data), STOP, np.uint32)
-            before[back:] = data[:-back]
-            before[at - begin < back] = STOP
-            context = (context + before + np.uint32(1)) * np.uint32(0x2C1B3C6D)
+            before = np.empty_like(codes)
+            before[back:] = codes[:-back]
+            for k in range(back):  # nothing is known of the text before
+                before[begin[lengths > k] + k] = STOP + 1
+            context += before
+            context *= np.uint32(0x2C1B3C6D)
             if back in ORDERS:
-                found.append(context ^ context >> np.uint32(15))
-        word = np.maximum(np.maximum.accumulate(np.where(np.append(True, data[:-1] == STOP), at, 0)), begin)
-        since = np.stack([word, np.maximum(word[np.maximum(word - 1, 0)], begin)])
-        return np.concatenate([found, hashes_since(data, since).astype(np.uint32)])
+                found[ORDERS.index(back)] = context ^ context >> np.uint32(15)
+        word = np.append(0, np.flatnonzero(data[:-1] == STOP) + 1)
+        before, first = np.append(0, word[:-1]), np.searchsorted(word, begin)
+        before[first] = begin
+        found[len(ORDERS):] = hashes_since(data, np.stack([word, before]), np.diff(word, append=len(data)))
+        return found
 
     @classmethod
     def halves(cls, texts: list[bytes]) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
         """(bytes, place of the first bit, counts per predictor, values) for both halves of all bytes of the texts and their stops."""
         data = np.frombuffer(bytes([STOP]).join([*texts, b""]), np.uint8)
-        lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-        contexts = cls.contexts(data, np.repeat(np.cumsum(lengths) - lengths, lengths)) if texts else None
-        tables = np.arange(PREDICTORS)[:, None] << ROW_BITS + 4
+        contexts = cls.contexts(data, np.fromiter(map(len, texts), np.int64, len(texts)) + 1) if texts else None
+        tables = np.arange(PREDICTORS, dtype=np.uint32)[:, None] << np.uint32(ROW_BITS + 4)
         for at in range(0, len(data), BLOCK_BYTES):
             own = slice(at, min(at + BLOCK_BYTES, len(data)))
             known = contexts[:, own]
             for place, half in ((0, data[own] >> 4), (4, data[own] & 15)):
-                row = known * np.uint32(0x85EBCA6B) >> np.uint32(32 - ROW_BITS)
-                yield own, place, (row << np.uint32(4) | half) + tables, half
-                known = known + (half + np.uint32(1)) * np.uint32(0x9E3779B1)
+                half = half.astype(np.uint32)
+                row = known * np.uint32(0x85EBCA6B)
+                row >>= np.uint32(32 - ROW_BITS)
+                row <<= np.uint32(4)
+                row += half
+                row += tables
+                yield own, place, row.astype(np.intp), half
+                if not place:
+                    known = known + (half + np.uint32(1)) * np.uint32(0x9E3779B1)
 
     def count(self, texts: list[bytes]) -> None:
         self.odds = self.other_odds = None
@@ -109,18 +119,17 @@ class BitPredictors:
             counts = zeros + ones
         return odds.view(np.uint64).ravel()
 
-    @staticmethod
-    def _four(table: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The log-odds of four bits in turn, per predictor and half of a byte."""
-        odds = table.take(at).view(np.int16).reshape(*at.shape, 4).transpose(2, 0, 1).astype(np.float32, order="C")
-        odds /= 1024
-        return odds
-
-    def _mixed(self, place: int, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weighted log-odds, and by how many predictors have seen the like, which weights these are."""
-        gate = (odds != 0).view(np.uint8).sum(0, dtype=np.uint8) == np.arange(PREDICTORS + 1, dtype=np.uint8)[:, None]
-        gate = gate.astype(np.float32)
-        return np.clip((self.weights[place] @ odds * gate).sum(0), -12, 12), gate
+    def _mixed(self, place: int, odds: np.ndarray, even: np.ndarray, bits: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The weighted log-odds; which of them some predictor says nothing on; and how many do say something on these.
+
+        ``odds``, in 1024ths, has a row per predictor and in turn ``bits`` bits from ``place``; ``even`` is the sum with the weights for
+        when all predictors have seen the like, as most often.
+        """
+        partly = np.unique(np.flatnonzero(odds == 0) % odds.shape[1])
+        some = odds[:, partly]
+        seen = (some != 0).sum(0)
+        even[partly] = (some.T * self.weights[place + partly % bits, seen]).sum(1) / 1024
+        return np.clip(even, -12, 12, out=even), partly, seen
 
     def learn(self, texts: list[bytes], step: float = 0.3) -> None:
         """Adapt weights and the last table to texts that have been counted."""
@@ -128,13 +137,22 @@ class BitPredictors:
             # The counts hold the very bits to predict, which are not known beforehand.
             self.other_odds = self._bit_odds(others=True)
         for _, first, at, half in self.halves(texts):
-            for k, odds in enumerate(self._four(self.other_odds, at)):
+            four = np.ascontiguousarray(self.other_odds[at].view(np.int16).reshape(*at.shape, 4).transpose(2, 0, 1)).astype(np.float32)
+            for k, odds in enumerate(four):
                 place, bit = first + k, half >> 3 - k & 1
-                total, gate = self._mixed(place, odds)
-                one = _unit(total)
+                total, partly, seen = self._mixed(place, odds, self.weights[place, -1] / 1024 @ odds)
+                one, gate = _unit(total), (seen == np.arange(PREDICTORS + 1)[:, None]).astype(np.float32)
+
+                def summed(values: np.ndarray, by: np.ndarray) -> np.ndarray:
+                    """The sums of ``values`` times ``by`` for each number of predictors that have seen the like."""
+                    sums = gate * values[partly] @ by[:, partly].T
+                    values[partly] = 0
+                    sums[-1] += by @ values
+                    return sums
+
                 # Newton's step for one weight, shared among all that move at once.
-                self.weights[place] += step / PREDICTORS * (gate * (bit - one) @ odds.T) / (
-                    gate * (one * (1 - one)) @ (odds * odds).T + 20)
+                self.weights[place] += step / PREDICTORS * summed(bit.astype(np.float32) - one, odds) * 1024 / (
+                    summed(one * (1 - one), odds * odds) + 20 * 1024 ** 2)
                 level = np.rint(total * np.float32(4 / 3)).astype(np.int64) + 16
                 self.seen[place] += np.bincount(level * 2 + bit, minlength=66).reshape(33, 2)
 
@@ -150,11 +168,18 @@ class BitPredictors:
         if self.odds is None:
             self.odds = self._bit_odds()
         chances, chance = self._chances(), np.ones(sum(map(len, texts)) + len(texts))
+        even = np.tile(self.weights[:, -1].reshape(2, 4, PREDICTORS).transpose(0, 2, 1), BLOCK_BYTES) / 1024
         for own, first, at, half in self.halves(texts):
-            for k, odds in enumerate(self._four(self.odds, at)):
-                total, _ = self._mixed(first + k, odds)
-                level = np.minimum((total + 12) * np.float32(LEVELS / 24), LEVELS - 1).astype(np.int64)
-                chance[own] *= chances[first + k].take(level * 2 + (half >> 3 - k & 1))
+            odds = self.odds[at].view(np.int16).astype(np.float32)
+            total = np.einsum("pn,pn->n", odds, even[first // 4, :, : odds.shape[1]])
+            total = self._mixed(first, odds, total, 4)[0]
+            total += 12
+            total *= np.float32(LEVELS / 24)
+            level = np.minimum(total, LEVELS - 1, out=total).astype(np.int64).reshape(-1, 4)
+            level *= 2
+            level += BITS.take(half, 0)
+            for k in range(4):
+                chance[own] *= chances[first + k][level[:, k]]
         return np.log10(chance)
 
     def log10(self, texts: list[bytes]) -> np.ndarray:
@@ -311,6 +336,8 @@ def text_scores(documents: DataFrame, held_out: str, group: str | None = None, f
             stops = np.flatnonzero(np.frombuffer(b" ".join([*running, b""]), np.uint8) == STOP)
             bits = np.add.reduceat(model.log10_bytes(running), np.append(0, stops[:-1] + 1)) + np.log10(half)
 
+            odds = 10 ** np.maximum(bits, -300)
+
             def per_text(values: np.ndarray, last: float) -> np.ndarray:
                 column = np.full(len(inner), last)
                 column[inner] = np.where(hit, values[at], 0) if len(values) else 0
@@ -320,7 +347,7 @@ def text_scores(documents: DataFrame, held_out: str, group: str | None = None, f
                       np.add.reduceat(per_text(bases, end[0]), first[:-1])]
             for k in range(groups):
                 chance = half * per_text(chances[k], end[k + 1])
-                totals.append(np.add.reduceat(np.where(chance > 0, np.log10(chance + 10 ** np.maximum(bits, -300)), bits), first[:-1]))
+                totals.append(np.add.reduceat(np.where(chance > 0, np.log10(chance + odds), bits), first[:-1]))
             rare = np.append(0, np.cumsum(~hit))[texts_.first_word]
             yield pa.RecordBatch.from_arrays([
                 texts_.batch.column("row"), texts_.batch.column("doc_id"), texts_.batch.column("held_out"),

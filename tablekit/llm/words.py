@@ -37,16 +37,25 @@ def _power_table(base: np.uint64, n: int) -> np.ndarray:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all others."""
-    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return h ^ (h >> np.uint64(33))
+    h = h ^ (h >> np.uint64(33))
+    h *= np.uint64(0xFF51AFD7ED558CCD)
+    h ^= h >> np.uint64(33)
+    h *= np.uint64(0xC4CEB9FE1A85EC53)
+    h ^= h >> np.uint64(33)
+    return h
 
 
-def hashes_since(data: np.ndarray, since: np.ndarray) -> np.ndarray:
-    """For each place in ``data``, a 64-bit hash of the bytes from ``since`` up to before it; per row of ``since``, if it has rows."""
+def hashes_since(data: np.ndarray, since: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+    """For each place in ``data``, a 64-bit hash of the bytes from ``since`` up to before it; per row of ``since``, if it has rows.
+
+    ``places`` tells for how many places in turn each value of ``since`` holds, if not for one.
+    """
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
-    return mix((sums[:-1] - sums[since]) * _power_table(_INVERSE, len(data))[since])
+    before, back = sums[since], _power_table(_INVERSE, len(data))[since]
+    if places is not None:
+        before, back = np.repeat(before, places, -1), np.repeat(back, places, -1)
+    return mix((sums[:-1] - before) * back)
 
 
 @dataclass

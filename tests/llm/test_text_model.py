@@ -8,7 +8,8 @@ from collections import Counter
 
 import numpy as np
 
-from tablekit.llm.text_model import BitPredictors, text_scores
+from tablekit.llm.text_model import PREDICTORS, BitPredictors, text_scores
+from tablekit.llm.words import hashes_since
 
 
 def test_base_and_held_out_scores(spark):
@@ -79,3 +80,20 @@ def test_odds_of_four_bits_match_their_counts():
                     n = [sum(counts[v] for v in alike if v >> 3 - place & 1 == bit) for bit in (0, 1)]
                     n[value >> 3 - place & 1] -= others
                     assert abs(found[value, place] - math.log((n[1] + 0.3) / (n[0] + 0.3))) < 0.002
+
+
+def test_runs_of_places_hash_alike():
+    data, since, places = np.frombuffer(b"one two three", np.uint8), np.array([[0, 4, 8], [0, 0, 4]]), np.array([4, 4, 5])
+    assert (hashes_since(data, since, places) == hashes_since(data, np.repeat(since, places, 1))).all()
+
+
+def test_weights_follow_how_many_predictors_know():
+    speller, rnd = BitPredictors(), np.random.default_rng(3)
+    speller.weights = rnd.normal(size=speller.weights.shape).astype(np.float32)
+    odds = (rnd.integers(-3000, 3000, (PREDICTORS, 80)) * rnd.integers(0, 2, (PREDICTORS, 80))).astype(np.float32)
+    odds[:, :20] += 5000
+    even = np.array([odds[:, i] @ speller.weights[4 + i % 4, -1] / 1024 for i in range(80)], np.float32)
+    total, _, _ = speller._mixed(4, odds, even, 4)
+    for i in range(80):
+        expected = odds[:, i] @ speller.weights[4 + i % 4, np.count_nonzero(odds[:, i])] / 1024
+        assert abs(total[i] - np.clip(expected, -12, 12)) < 1e-3
