@@ -24,6 +24,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Pieces packed by one task at a time.
 GROUP_PIECES = 100_000
+# What may follow a word's letters without changing their ids.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _byte_letters() -> str:
@@ -52,10 +54,14 @@ class WordTokenizer:
         text = word.decode()
         if text.isalpha() and text == text.lower() and (text.isascii() or unicodedata.is_normalized("NFC", text)):
             return [t.id for t in self.merge(word.decode("latin-1").translate(self.letters))]
-        if word[-1:] in (b".", b",") and text[:-1].isalpha():
-            return self.ids(word[:-1]) + self.ids(word[-1:])
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    @staticmethod
+    def parts(word: bytes) -> tuple:
+        """The letters of a word and the marks behind them, which have ids of their own; nothing for other words."""
+        letters = word.rstrip(MARKS)
+        return (letters, word[len(letters):]) if len(letters) < len(word) and letters.decode().isalpha() else ()
+
     def encoded(self, words: list[bytes]) -> list[bytes]:
         """The ids (32-bit, little-endian) of each word."""
         ids = [self.ids(word) for word in words]
@@ -81,7 +87,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, longest: int = SEQUENCE_T
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _known.get((tokenizer, cache_bytes)) if keep_words else None
         if known is None:
-            known = KnownWords(WordTokenizer(tokenizer).encoded, cache_bytes)
+            words = WordTokenizer(tokenizer)
+            known = KnownWords(words.encoded, cache_bytes, words.parts)
             if keep_words:
                 _known[tokenizer, cache_bytes] = known
         end = np.array([end_id], "<u4").tobytes()

@@ -141,13 +141,17 @@ def as_long(values: np.ndarray) -> pa.Array:
 
 
 class KnownWords:
-    """What ``make`` turns words into, kept for words seen lately, in at most twice ``room`` bytes or so."""
+    """What ``make`` turns words into, kept for words seen lately, in at most twice ``room`` bytes or so.
+
+    ``parts`` may split a word into words whose values, one after the other, are its own; others have no parts.
+    """
 
     ENTRY_BYTES = 200  # of a word and its value besides their contents
 
-    def __init__(self, make: Callable[[list], list[bytes]], room: int = 128 << 20):
+    def __init__(self, make: Callable[[list], list[bytes]], room: int = 128 << 20,
+                 parts: Callable[[bytes], tuple] | None = None):
         # Plain dicts: a set's difference with one costs what the set holds, with a subclass what the dict does.
-        self.make, self.room, self.size, self.newer, self.older = make, room, 0, {}, {}
+        self.make, self.parts, self.room, self.size, self.newer, self.older = make, parts, room, 0, {}, {}
 
     def __len__(self) -> int:
         return len(self.newer)
@@ -159,8 +163,13 @@ class KnownWords:
             self.newer, self.older, self.size = {}, self.newer, 0
         missing = words.difference(self.newer)
         again = missing & self.older.keys()
-        new = list(missing - again)
-        found = {**{w: self.older[w] for w in again}, **dict(zip(new, self.make(new)))}
+        new, found = list(missing - again), {w: self.older[w] for w in again}
+        if self.parts:
+            split = {w: parts for w in new if (parts := self.parts(w))}
+            if split:
+                found.update(zip(split, self.joined(list(split.values()))))
+                new = [w for w in new if w not in split and w not in self.newer]
+        found.update(zip(new, self.make(new)))
         self.size += sum(map(len, found)) + sum(map(len, found.values())) + self.ENTRY_BYTES * len(found)
         self.newer.update(found)
         return [b"".join(map(self.newer.__getitem__, text)) for text in texts]

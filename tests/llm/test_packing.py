@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import pack_sequences
 from tablekit.llm import packing
 from tablekit.llm.packing import packed, token_pieces
+from tablekit.llm.words import KnownWords
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -63,3 +64,13 @@ def test_pipeline_leaves_no_words_in_workers(spark):
             yield pa.RecordBatch.from_arrays([pa.array([held])], ["held"])
 
     assert not any(r.held for r in df.mapInArrow(remembered, "held boolean").collect())
+
+
+def test_marks_behind_a_word_leave_its_letters_known():
+    words, made = packing.WordTokenizer(FILE), []
+    known = KnownWords(lambda new: made.extend(new) or words.encoded(new), parts=words.parts)
+    texts = [[b"zyxwvu", b"zyxwvu.", b"zyxwvu***"], [b"zyxwvu***,", "\u00e9col\u00e9,".encode(), b"don't.", b"..."], [b"zyxwvu!", b"."]]
+    for text in texts:
+        expected = Tokenizer.from_file(FILE).encode(b" ".join(text).decode(), add_special_tokens=False).ids
+        assert np.frombuffer(known.joined([text])[0], "<u4").tolist() == expected
+    assert made.count(b"zyxwvu") == 1 and b"zyxwvu." not in made and len(made) == len(set(made))
