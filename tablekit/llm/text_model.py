@@ -31,14 +31,16 @@ ORDERS, ROW_BITS, BLOCKS = (1, 2, 3, 5), 16, 512
 PREDICTORS = len(ORDERS) + 2
 STOP = 32  # the byte after each word, and once more after each text
 BLOCK_BYTES = 1 << 14  # predicted at once
-LEVELS = 1 << 12  # of the weighted log-odds, from -12 to 12
+STEP_BYTES = 1 << 15  # learned from before weights move
+PART_BYTES = 1 << 16  # of texts handled together: what is worked out for them stays small enough to reuse its memory
+LEVELS = 1 << 13  # of the weighted log-odds
 # Tables are handed on after so many bytes: single precision counts no further one by one.
 TABLE_BYTES = 1 << 24
 # Words whose counts every task holds; those of rarer ones are joined.
 FREQUENT_WORDS = 1 << 18
 GROUPS = 7
 DISCOUNT = 0.75
-BITS = (np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1).astype(np.uint8)  # of each half of a byte
+BITS = np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1  # of each half of a byte
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -56,8 +58,8 @@ class BitPredictors:
     counts: np.ndarray = field(default_factory=lambda: np.zeros((PREDICTORS << ROW_BITS, 16), np.float32))
     weights: np.ndarray = field(default_factory=lambda: np.full((8, PREDICTORS + 1, PREDICTORS), 0.3, np.float32))
     seen: np.ndarray = field(default_factory=lambda: np.zeros((8, 33, 2)))
-    odds: np.ndarray | None = None  # of all counts, made when first needed
-    other_odds: np.ndarray | None = None  # the same, the bits in question themselves left out
+    weighted: tuple[list[np.ndarray], np.ndarray] | None = None  # see _weighted_odds; made when first needed
+    other_odds: np.ndarray | None = None  # the log-odds of all counts, the bits in question themselves left out
 
     @staticmethod
     def contexts(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -76,7 +78,7 @@ class BitPredictors:
         word = np.append(0, np.flatnonzero(data[:-1] == STOP) + 1)
         before, first = np.append(0, word[:-1]), np.searchsorted(word, begin)
         before[first] = begin
-        found[len(ORDERS):] = hashes_since(data, np.stack([word, before]), np.diff(word, append=len(data)))
+        found[len(ORDERS):] = hashes_since(data, np.stack([word, before]), np.diff(word, append=len(data)), np.uint32)
         return found
 
     @classmethod
@@ -87,38 +89,60 @@ class BitPredictors:
         tables = np.arange(PREDICTORS, dtype=np.uint32)[:, None] << np.uint32(ROW_BITS + 4)
         for at in range(0, len(data), BLOCK_BYTES):
             own = slice(at, min(at + BLOCK_BYTES, len(data)))
-            known = contexts[:, own]
-            for place, half in ((0, data[own] >> 4), (4, data[own] & 15)):
-                half = half.astype(np.uint32)
-                row = known * np.uint32(0x85EBCA6B)
-                row >>= np.uint32(32 - ROW_BITS)
-                row <<= np.uint32(4)
+            known = contexts[:, own] * np.uint32(0x85EBCA6B)
+            high, low = (data[own] >> 4).astype(np.uint32), (data[own] & 15).astype(np.uint32)
+            # The second half's context is the first one's and the first half.
+            after = known + (high + np.uint32(1)) * np.uint32(0x9E3779B1 * 0x85EBCA6B & 0xFFFFFFFF)
+            for place, half, row in ((0, high, known), (4, low, after)):
+                row >>= np.uint32(28 - ROW_BITS)
+                row &= np.uint32((1 << ROW_BITS) - 1 << 4)
                 row += half
                 row += tables
                 yield own, place, row.astype(np.intp), half
-                if not place:
-                    known = known + (half + np.uint32(1)) * np.uint32(0x9E3779B1)
 
     def count(self, texts: list[bytes]) -> None:
-        self.odds = self.other_odds = None
+        self.weighted = self.other_odds = None
         for _, _, at, _ in self.halves(texts):
             np.add.at(self.counts.reshape(-1), at.ravel(), np.float32(1))
 
-    def _bit_odds(self, others: bool = False) -> np.ndarray:
-        """Per count, the log-odds of its four bits in 1024ths, as one number; 0 where nothing was seen."""
-        odds, counts = np.empty((len(self.counts), 16, 4), np.int16), self.counts
-        for place in (3, 2, 1, 0):
-            zeros, ones = counts[:, ::2], counts[:, 1::2]
-            by_bit = odds.reshape(len(odds), 1 << place, 2, -1, 4)[..., place]
-            for bit in (0, 1):
-                if others or not bit:
-                    no, yes = (np.maximum(n - np.float32(others and bit == k), 0) for k, n in enumerate((zeros, ones)))
-                    found = np.rint(np.log((yes + np.float32(0.3)) / (no + np.float32(0.3))) * 1024).astype(np.int16)
-                    found[(found == 0) & (yes > 0)] = 1
-                by_bit[:, :, bit] = found[:, :, None]
-            counts = zeros + ones
+    def _bit_odds(self, others: bool = False, rows: slice | np.ndarray = slice(None), units=(1024,) * 4) -> np.ndarray:
+        """Per count of the given rows, the log-odds of its four bits in 1024ths or other units, as one number; 0 where nothing was seen."""
+        every = self.counts[rows]
+        odds = np.empty((len(every), 16, 4), np.int16)
+        for at in range(0, len(every), 1 << 11):
+            counts = every[at: at + (1 << 11)]
+            for place in (3, 2, 1, 0):
+                zeros, ones = counts[:, ::2], counts[:, 1::2]
+                by_bit = odds[at: at + len(counts)].reshape(len(counts), 1 << place, 2, -1, 4)[..., place]
+                for bit in (0, 1):
+                    if others or not bit:
+                        no, yes = (np.maximum(n - np.float32(others and bit == k), 0) for k, n in enumerate((zeros, ones)))
+                        found = np.log((yes + np.float32(0.3)) / (no + np.float32(0.3)))
+                        found = np.rint(found * np.float32(units[place])).astype(np.int16)
+                        found[(found == 0) & (yes + no > 0)] = 1
+                    by_bit[:, :, bit] = found[:, :, None]
+                counts = zeros + ones
         return odds.view(np.uint64).ravel()
 
+    def _weighted_odds(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """For each half of a byte, the log-odds times the weights for when all predictors have seen the like; and their unit.
+
+        Kept like the log-odds themselves, in such units that the predictors' sum fits into 16 bits.
+        """
+        weights = self.weights[:, -1].reshape(2, 4, PREDICTORS)
+        largest = np.log(self.counts.sum(1).reshape(PREDICTORS, -1).max(1) / 0.3 + 1)
+        units = 32000 / np.maximum((np.abs(weights) * largest).sum(2).max(1), 12)
+        tables = [np.empty(self.counts.size, np.uint64) for _ in units]
+        for table, weight, unit in zip(tables, weights, units):
+            for k, part in enumerate(table.reshape(PREDICTORS, -1)):
+                part[:] = self._bit_odds(rows=slice(k << ROW_BITS, k + 1 << ROW_BITS), units=weight[:, k] * unit)
+        return tables, units
+
+    @staticmethod
+    def _partly(odds: np.ndarray) -> np.ndarray:
+        """The columns of fourfold log-odds in which some predictor has not seen the like of some bit."""
+        return np.flatnonzero((odds.view(np.int16) == 0).any(0).view(np.uint32) != 0)
+
     def _mixed(self, place: int, odds: np.ndarray, even: np.ndarray, bits: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The weighted log-odds; which of them some predictor says nothing on; and how many do say something on these.
 
@@ -131,56 +155,80 @@ class BitPredictors:
         even[partly] = (some.T * self.weights[place + partly % bits, seen]).sum(1) / 1024
         return np.clip(even, -12, 12, out=even), partly, seen
 
+    def _mixed_fourfold(self, first: int, odds: np.ndarray) -> np.ndarray:
+        """The weighted log-odds of the four bits from place ``first``, a row each, by those of the predictors."""
+        even = np.einsum("pnk,kp->nk", odds.reshape(PREDICTORS, -1, 4), self.weights[first: first + 4, -1] / 1024)
+        return self._mixed(first, odds, even.ravel(), 4)[0].reshape(-1, 4).T
+
     def learn(self, texts: list[bytes], step: float = 0.3) -> None:
         """Adapt weights and the last table to texts that have been counted."""
         if self.other_odds is None:
             # The counts hold the very bits to predict, which are not known beforehand.
             self.other_odds = self._bit_odds(others=True)
-        for _, first, at, half in self.halves(texts):
-            four = np.ascontiguousarray(self.other_odds[at].view(np.int16).reshape(*at.shape, 4).transpose(2, 0, 1)).astype(np.float32)
+        slopes, curves = np.zeros((2, *self.weights.shape))
+        size = sum(map(len, texts)) + len(texts)
+        for own, first, at, half in self.halves(texts):
+            found, places = self.other_odds[at], slice(first, first + 4)
+            partly = self._partly(found)
+            some = found.take(partly, 1).view(np.int16).astype(np.float32)
+            mixed = self._mixed_fourfold(first, some)
+            four = np.ascontiguousarray(found.view(np.int16).reshape(*at.shape, 4).transpose(2, 0, 1))
             for k, odds in enumerate(four):
-                place, bit = first + k, half >> 3 - k & 1
-                total, partly, seen = self._mixed(place, odds, self.weights[place, -1] / 1024 @ odds)
-                one, gate = _unit(total), (seen == np.arange(PREDICTORS + 1)[:, None]).astype(np.float32)
+                place, bit, odds, few = first + k, half >> np.uint32(3 - k) & np.uint32(1), odds.astype(np.float32), some[:, k::4]
+                total = self.weights[place, -1] / 1024 @ odds
+                total[partly] = mixed[k]
+                np.clip(total, -12, 12, out=total)
+                one, gate = _unit(total), ((few != 0).sum(0) == np.arange(PREDICTORS + 1)[:, None]).astype(np.float32)
 
-                def summed(values: np.ndarray, by: np.ndarray) -> np.ndarray:
+                def summed(values: np.ndarray, by: np.ndarray, few: np.ndarray) -> np.ndarray:
                     """The sums of ``values`` times ``by`` for each number of predictors that have seen the like."""
-                    sums = gate * values[partly] @ by[:, partly].T
+                    sums = gate * values[partly] @ few.T
                     values[partly] = 0
                     sums[-1] += by @ values
                     return sums
 
+                slopes[place] += summed(bit.astype(np.float32) - one, odds, few)
+                odds *= odds
+                curves[place] += summed(one * (1 - one), odds, few * few)
+                total *= np.float32(4 / 3)
+                total += np.float32(16.5)
+                level = total.astype(np.uint32)
+                level += level
+                level += bit
+                self.seen[place] += np.bincount(level, minlength=66).reshape(33, 2)
+            if own.stop % STEP_BYTES == 0 or own.stop == size:
                 # Newton's step for one weight, shared among all that move at once.
-                self.weights[place] += step / PREDICTORS * summed(bit.astype(np.float32) - one, odds) * 1024 / (
-                    summed(one * (1 - one), odds * odds) + 20 * 1024 ** 2)
-                level = np.rint(total * np.float32(4 / 3)).astype(np.int64) + 16
-                self.seen[place] += np.bincount(level * 2 + bit, minlength=66).reshape(33, 2)
-
-    def _chances(self) -> np.ndarray:
-        """Per place, level of the weighted log-odds and bit, the bit's probability."""
-        total = (np.arange(LEVELS) + 0.5) * 24 / LEVELS - 12
+                self.weights[places] += step / PREDICTORS * slopes[places] * 1024 / (curves[places] + 20 * 1024 ** 2)
+                slopes[places] = curves[places] = 0
+
+    def _chances(self, units: np.ndarray) -> np.ndarray:
+        """Per place, bit and level of the weighted log-odds in 16 bits, the log10 of the bit's probability."""
+        total = np.clip((np.arange(LEVELS) + 0.5 - LEVELS / 2) * (65536 / LEVELS) / np.repeat(units, 4)[:, None], -12, 12)
         refined = (self.seen[:, :, 1] + 20 * _unit((np.arange(33) - 16) * 3 / 4)) / (self.seen.sum(2) + 20)
-        one = np.stack([_unit(total) + np.interp(total * 4 / 3 + 16, np.arange(33), r) for r in refined]) / 2
-        return np.stack([1 - one, one], 2).reshape(8, -1)
+        one = np.stack([_unit(t) + np.interp(t * 4 / 3 + 16, np.arange(33), r) for t, r in zip(total, refined)]) / 2
+        return np.log10(np.stack([1 - one, one], 1)).astype(np.float32)
 
     def log10_bytes(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each byte of the texts and their stops."""
-        if self.odds is None:
-            self.odds = self._bit_odds()
-        chances, chance = self._chances(), np.ones(sum(map(len, texts)) + len(texts))
-        even = np.tile(self.weights[:, -1].reshape(2, 4, PREDICTORS).transpose(0, 2, 1), BLOCK_BYTES) / 1024
+        if self.weighted is None:
+            tables, units = self._weighted_odds()
+            self.weighted = tables, units, self._chances(units).reshape(2, -1)
+        tables, units, chances = self.weighted
+        found = np.zeros(sum(map(len, texts)) + len(texts))
+        level_of = (np.arange(4) * 2 + BITS) * LEVELS + LEVELS // 2  # where the levels of each value's bits are
         for own, first, at, half in self.halves(texts):
-            odds = self.odds[at].view(np.int16).astype(np.float32)
-            total = np.einsum("pn,pn->n", odds, even[first // 4, :, : odds.shape[1]])
-            total = self._mixed(first, odds, total, 4)[0]
-            total += 12
-            total *= np.float32(LEVELS / 24)
-            level = np.minimum(total, LEVELS - 1, out=total).astype(np.int64).reshape(-1, 4)
-            level *= 2
-            level += BITS.take(half, 0)
-            for k in range(4):
-                chance[own] *= chances[first + k][level[:, k]]
-        return np.log10(chance)
+            odds = tables[first // 4][at]
+            total = np.add.reduce(odds.view(np.int16), 0, np.int16).reshape(-1, 4)
+            partly = self._partly(odds)
+            if len(partly):
+                rows, back = np.unique(at[:, partly] >> 4, return_inverse=True)
+                own_odds = self._bit_odds(rows=rows).reshape(-1, 16)[back.reshape(-1, len(partly)), at[:, partly] & 15]
+                own_odds = own_odds.view(np.int16).astype(np.float32)
+                total[partly] = np.rint(self._mixed_fourfold(first, own_odds).T * units[first // 4])
+            level = level_of.take(half, 0)
+            level += total >> (65536 // LEVELS).bit_length() - 1
+            found[own] += chances[first // 4].take(level) @ np.ones(4, np.float32)
+        return found
 
     def log10(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each text with its stop."""
@@ -230,7 +278,7 @@ def _fit_predictors(rows: DataFrame) -> BitPredictors:
                 [b.tobytes() for b in own.counts.reshape(BLOCKS, size)])], ["block", "counts"])
 
         own, n = BitPredictors(), 0
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, size=PART_BYTES):
             if n and n + len(texts.data) > TABLE_BYTES:
                 yield table()
                 own, n = BitPredictors(), 0
@@ -252,7 +300,7 @@ def _fit_predictors(rows: DataFrame) -> BitPredictors:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, n = BitPredictors(model.counts), 0
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, size=PART_BYTES):
             own.learn(_running(texts))
             n += len(texts.data)
         values = np.concatenate([own.weights.ravel() * float(n), own.seen.ravel(), [n]])
@@ -324,7 +372,7 @@ def text_scores(documents: DataFrame, held_out: str, group: str | None = None, f
     half = 0.5 if tokens else 1.0  # without counts, all is left to the bits
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts_ in text_slices(batches):
+        for texts_ in text_slices(batches, size=PART_BYTES):
             found = texts_.word_hashes()
             at = np.minimum(np.searchsorted(hashes, found), max(0, len(hashes) - 1))
             hit = hashes[at] == found if len(hashes) else np.zeros(len(found), bool)

@@ -22,16 +22,16 @@ LOWER[65:91] += 32
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_powers: dict[int, np.ndarray] = {}
+_powers: dict[tuple, np.ndarray] = {}
 
 
-def _power_table(base: np.uint64, n: int) -> np.ndarray:
-    """1, base, base**2, ... modulo 2**64; at least n of them, kept between calls."""
-    table = _powers.get(int(base))
+def _power_table(base: np.uint64, n: int, kind: type = np.uint64) -> np.ndarray:
+    """1, base, base**2, ... modulo 2**64, or what ``kind`` holds; at least n of them, kept between calls."""
+    table = _powers.get((int(base), kind))
     if table is None or len(table) < n:
-        table = np.full(max(n, SLICE_BYTES * 2), base, np.uint64)
+        table = np.full(max(n, SLICE_BYTES * 2), base).astype(kind)
         table[0] = 1
-        table = _powers[int(base)] = np.multiply.accumulate(table)
+        table = _powers[int(base), kind] = np.multiply.accumulate(table, dtype=kind)
     return table
 
 
@@ -45,17 +45,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def hashes_since(data: np.ndarray, since: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+def hashes_since(data: np.ndarray, since: np.ndarray, places: np.ndarray | None = None, kind: type = np.uint64) -> np.ndarray:
     """For each place in ``data``, a 64-bit hash of the bytes from ``since`` up to before it; per row of ``since``, if it has rows.
 
-    ``places`` tells for how many places in turn each value of ``since`` holds, if not for one.
+    ``places`` tells for how many places in turn each value of ``since`` holds, if not for one. With ``kind`` uint32, hashes
+    have 32 bits, of which the upper ones are the better spread.
     """
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
-    before, back = sums[since], _power_table(_INVERSE, len(data))[since]
+    sums = np.zeros(len(data) + 1, kind)
+    np.cumsum((data.astype(kind) + kind(1)) * _power_table(_BASE, len(data), kind)[: len(data)], dtype=kind, out=sums[1:])
+    before, back = sums[since], _power_table(_INVERSE, len(data), kind)[since]
     if places is not None:
         before, back = np.repeat(before, places, -1), np.repeat(back, places, -1)
-    return mix((sums[:-1] - before) * back)
+    found = (sums[:-1] - before) * back
+    return mix(found) if kind is np.uint64 else found ^ found >> kind(15)
 
 
 @dataclass

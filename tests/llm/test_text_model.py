@@ -97,3 +97,28 @@ def test_weights_follow_how_many_predictors_know():
     for i in range(80):
         expected = odds[:, i] @ speller.weights[4 + i % 4, np.count_nonzero(odds[:, i])] / 1024
         assert abs(total[i] - np.clip(expected, -12, 12)) < 1e-3
+
+
+def test_bytes_have_the_odds_that_weights_and_counts_give():
+    rnd = random.Random(4)
+    texts = [" ".join(rnd.choice(["bad", "cab", "dab", "abba", "cabbage"]) for _ in range(40)).encode() + b" " for _ in range(30)]
+    speller = BitPredictors()
+    speller.count(texts[:20])
+    speller.learn(texts[:20])
+    refined = (speller.seen[:, :, 1] + 20 / (1 + np.exp(-(np.arange(33) - 16) * 0.75))) / (speller.seen.sum(2) + 20)
+    expected, every = np.zeros(sum(map(len, texts)) + len(texts)), speller._bit_odds()
+    for own, first, at, half in speller.halves(texts):
+        odds = every[at].view(np.int16).reshape(*at.shape, 4) / 1024
+        for k in range(4):
+            weights = speller.weights[first + k, (odds[:, :, k] != 0).sum(0)]
+            total = np.clip((odds[:, :, k].T * weights).sum(1), -12, 12)
+            one = (1 / (1 + np.exp(-total)) + np.interp(total * 4 / 3 + 16, np.arange(33), refined[first + k])) / 2
+            expected[own] += np.log10(np.where(half >> 3 - k & 1, one, 1 - one))
+    assert abs(speller.log10_bytes(texts) - expected).max() < 0.01
+
+
+def test_short_hashes_tell_the_bytes_since():
+    data, since, places = np.frombuffer(b"one two one one two", np.uint8), np.array([0, 4, 8, 12, 16]), np.array([4, 4, 4, 4, 3])
+    found = hashes_since(data, since, places, np.uint32)
+    assert found.dtype == np.uint32 and (found[:4] == found[8:12]).all() and (found[4:7] == found[16:]).all()
+    assert len(set(found.tolist())) == 7  # nothing, o, on, one, t, tw, two
